@@ -30,10 +30,10 @@ class Context:
     def plan(self) -> ParsePlan:
         return ParsePlan(self.layouts.values())
 
-    def file_layouts(self) -> DataFrame:
+    def file_layouts(self, files: DataFrame | None = None) -> DataFrame:
         """Distinct files with a usable layout: file_id, schedule_id, side, path,
         relative, filename, modified_at, layout_id, layout_idx."""
-        return file_layouts(self.t.landed_files, self.t.schedules, self.plan)
+        return file_layouts(self.t.landed_files if files is None else files, self.t.schedules, self.plan)
 
     def parsed(self, file_ids=None, raw: bool = False, files: DataFrame | None = None, carry=()) -> DataFrame:
         """Parsed records (accepted and rejected) of the files with a usable layout."""

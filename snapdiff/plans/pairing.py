@@ -12,9 +12,10 @@ from snapdiff.sources.tables import Landing
 GROUP = ["scheduled_id"]
 
 
-def _files(t: Landing) -> DataFrame:
+def _files(t: Landing | DataFrame) -> DataFrame:
     """Distinct landed files: scheduled_id, side, file_id, path, relative, filename, modified_at."""
-    return t.files.select(
+    files = t.files if isinstance(t, Landing) else t.dropDuplicates(["file_id"])
+    return files.select(
         F.col("schedule_id").alias("scheduled_id"), "side", "file_id", "path", "relative", "filename", "modified_at"
     )
 
@@ -57,20 +58,21 @@ def filename_resemblance_scores(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def pairing_candidates(t: Landing) -> DataFrame:
+def pairing_candidates(t: Landing, files: DataFrame | None = None, ledger: DataFrame | None = None) -> DataFrame:
     """Scored pairs less those the schedule has already processed."""
-    files = _files(t)
+    files = _files(t if files is None else files)
+    ledger = t.processed_pairs if ledger is None else ledger
     scores = P.resemblance_scores(files.where("side = 'old'"), files.where("side = 'new'"), GROUP)
-    done = t.processed_pairs.select(
+    done = ledger.select(
         F.col("scheduled_id"), F.col("old_filename").alias("old_relative"), F.col("new_filename").alias("new_relative")
     )
     return scores.join(done, [*GROUP, "old_relative", "new_relative"], "left_anti")
 
 
-def accepted_pairs(t: Landing) -> DataFrame:
+def accepted_pairs(t: Landing, files: DataFrame | None = None, ledger: DataFrame | None = None) -> DataFrame:
     """scheduled_id, step, old_relative, new_relative, score of the greedy
     one-to-one pairing."""
-    return P.greedy_pairs(pairing_candidates(t), GROUP, "old_relative", "new_relative").select(
+    return P.greedy_pairs(pairing_candidates(t, files, ledger), GROUP, "old_relative", "new_relative").select(
         *GROUP, "step", "old_relative", "new_relative", "score"
     )
 
@@ -80,7 +82,8 @@ def filename_pairing(spark: SparkSession, base: str) -> DataFrame:
     return accepted_pairs(Landing(spark, base))
 
 
-def _with_names(t: Landing, pairs: DataFrame) -> DataFrame:
+def _with_names(t: Landing | DataFrame, pairs: DataFrame) -> DataFrame:
+    """Accepted pairs with both files' names, paths and ids."""
     files = _files(t)
     o = files.where("side = 'old'").select(*GROUP, F.col("relative").alias("old_relative"), F.col("filename").alias("old_filename"), F.col("path").alias("old_path"), F.col("file_id").alias("old_file_id"))
     n = files.where("side = 'new'").select(*GROUP, F.col("relative").alias("new_relative"), F.col("filename").alias("new_filename"), F.col("path").alias("new_path"), F.col("file_id").alias("new_file_id"), F.col("modified_at").alias("new_modified_at"))
@@ -192,3 +195,50 @@ def stale_landed_files(spark: SparkSession, base: str) -> DataFrame:
             F.max("processed_at").alias("last_processed_at"),
         )
     )
+
+
+def approx_pair_candidates(
+    spark: SparkSession, base: str, max_block_pairs: int = 10_000, min_token_bytes: int = 3
+) -> DataFrame:
+    """Candidate old/new pairs for schedules too large to score every pair.
+
+    Blocking key: lower-cased alphanumeric tokens of a filename (at least
+    min_token_bytes long).  Pairs sharing a token whose block holds at most
+    max_block_pairs old x new pairs are scored exactly; tokens shared by most
+    files (an extension, a prefix) form no block.  A file left without any
+    candidate is scored against every file of the other side, so no file loses
+    its best partner because of the blocking.  via tells which path produced
+    the pair."""
+    t = Landing(spark, base)
+    files = _files(t)
+    tokens = files.select(
+        *GROUP, "side", "relative", "filename",
+        F.explode(F.array_distinct(F.split(F.lower("filename"), "[^0-9a-z]+"))).alias("token"),
+    ).where(F.octet_length("token") >= min_token_bytes)
+    sizes = tokens.groupBy(*GROUP, "token").agg(
+        F.count_if(F.col("side") == "old").alias("n_old"), F.count_if(F.col("side") == "new").alias("n_new")
+    ).where((F.col("n_old") * F.col("n_new") <= max_block_pairs) & (F.col("n_old") > 0) & (F.col("n_new") > 0))
+    blocked = tokens.join(sizes.select(*GROUP, "token"), [*GROUP, "token"], "left_semi")
+    o = blocked.where("side = 'old'").select(*GROUP, "token", F.col("relative").alias("old_relative"))
+    n = blocked.where("side = 'new'").select(*GROUP, "token", F.col("relative").alias("new_relative"))
+    cand = o.join(n, [*GROUP, "token"]).select(*GROUP, "old_relative", "new_relative").distinct()
+
+    old = files.where("side = 'old'")
+    new = files.where("side = 'new'")
+    o_bytes = P.byte_counts(old, GROUP, "relative", "filename").withColumnRenamed("relative", "old_relative").withColumnRenamed("m", "m_old")
+    n_bytes = P.byte_counts(new, GROUP, "relative", "filename").withColumnRenamed("relative", "new_relative").withColumnRenamed("m", "m_new")
+    blocked_scores = (
+        cand.join(o_bytes, [*GROUP, "old_relative"])
+        .join(n_bytes, [*GROUP, "new_relative", "byte"])
+        .groupBy(*GROUP, "old_relative", "new_relative")
+        .agg(F.sum(F.least("m_old", "m_new")).cast("bigint").alias("score"))
+        .withColumn("via", F.lit("block"))
+    )
+    covered_old = blocked_scores.select(*GROUP, F.col("old_relative").alias("relative")).distinct()
+    covered_new = blocked_scores.select(*GROUP, F.col("new_relative").alias("relative")).distinct()
+    rest_old = old.join(covered_old, [*GROUP, "relative"], "left_anti")
+    rest_new = new.join(covered_new, [*GROUP, "relative"], "left_anti")
+    rest = P.resemblance_scores(rest_old, new, GROUP).unionByName(P.resemblance_scores(old, rest_new, GROUP))
+    rest = rest.join(blocked_scores.select(*GROUP, "old_relative", "new_relative"), [*GROUP, "old_relative", "new_relative"], "left_anti")
+    rest = rest.dropDuplicates([*GROUP, "old_relative", "new_relative"]).withColumn("via", F.lit("exhaustive"))
+    return blocked_scores.unionByName(rest).where("score > 0")

@@ -119,13 +119,14 @@ def lit(text: str) -> str:
     return lit_sql(text)
 
 
-def landing_zone_delta(ctx: Context, pairs: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def landing_zone_delta(ctx: Context, pairs: DataFrame | None = None, files: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(pairs with file ids, delta keyed by pair) for every accepted pair whose
-    two files have a usable layout; one scan of the lines and one aggregation."""
+    two files have a usable layout; one scan of the lines and one aggregation.
+    files defaults to the landed files table."""
     if pairs is None:
-        pairs = accepted_pairs(ctx.t)
-    named = _with_names(ctx.t, pairs)
-    fl = ctx.file_layouts().select("file_id", "layout_idx")
+        pairs = accepted_pairs(ctx.t, files)
+    named = _with_names(ctx.t if files is None else files, pairs)
+    fl = ctx.file_layouts(files).select("file_id", "layout_idx")
     usable = (
         named.join(fl.withColumnRenamed("file_id", "old_file_id").drop("layout_idx"), "old_file_id", "left_semi")
         .join(fl.withColumnRenamed("file_id", "new_file_id").drop("layout_idx"), "new_file_id", "left_semi")
@@ -141,8 +142,8 @@ def landing_zone_delta(ctx: Context, pairs: DataFrame | None = None) -> tuple[Da
     return usable, delta
 
 
-def _landing_rows(ctx: Context, pairs: DataFrame | None = None) -> DataFrame:
-    usable, delta = landing_zone_delta(ctx, pairs)
+def _landing_rows(ctx: Context, pairs: DataFrame | None = None, files: DataFrame | None = None) -> DataFrame:
+    usable, delta = landing_zone_delta(ctx, pairs, files)
     info = broadcast_if_small(usable.select("pair_key", "scheduled_id", "old_relative", "new_relative", "score"))
     return delta.join(info, "pair_key")
 
