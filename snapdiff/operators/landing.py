@@ -12,7 +12,7 @@ from snapdiff.operators.records import ParsePlan, frame_records
 from snapdiff.session import broadcast_if_small
 
 
-def file_layouts(files: DataFrame, schedules: DataFrame, plan: ParsePlan) -> DataFrame:
+def file_layouts(files: DataFrame, schedules: DataFrame, plan: ParsePlan, schedules_bound: int | None = None) -> DataFrame:
     """Distinct files with their schedule's layout for their side (old_layout_id
     or new_layout_id); files whose schedule or layout is unknown drop out."""
     sched = schedules.select(
@@ -23,7 +23,7 @@ def file_layouts(files: DataFrame, schedules: DataFrame, plan: ParsePlan) -> Dat
     )
     return (
         files.dropDuplicates(["file_id"])
-        .join(broadcast_if_small(sched), "schedule_id")
+        .join(broadcast_if_small(sched, bound=schedules_bound), "schedule_id")
         .withColumn("layout_id", layout_id)
         .withColumn("layout_idx", plan.layout_index(F.col("layout_id")))
         .where(F.col("layout_idx").isNotNull())
@@ -38,13 +38,16 @@ def parse_files(
     carry: Sequence[str] = (),
     file_ids: Sequence[int] | None = None,
     raw: bool = False,
+    tags_bound: int | None = None,
 ) -> DataFrame:
     """Frame and parse the lines of the files in tagged_files (file_id,
     layout_idx and the carry columns).  Explicit file_ids are pushed to the
-    scan as a filter."""
+    scan as a filter.  tags_bound is a known upper limit of tagged_files'
+    rows (one row per file, and at most two per file when files are tagged
+    by pair side)."""
     if file_ids is not None:
         lines = lines.where(F.col("file_id").isin(list(file_ids)))
     recs = frame_records(lines)
     tags = tagged_files.select("file_id", "layout_idx", *carry)
-    recs = recs.join(broadcast_if_small(tags), "file_id")
+    recs = recs.join(broadcast_if_small(tags, bound=None if tags_bound is None else 2 * tags_bound), "file_id")
     return plan.parse(recs, raw=raw)

@@ -73,26 +73,30 @@ def greedy_pairs(
     then ascending left and right; returns the accepted pairs with step, the
     acceptance order within the group (from 1).
 
-    Each round's remaining candidates are checkpointed to the shared
-    checkpoint folder, so lineage stays short and lost executors recompute at
-    most one round."""
-    cands = checkpoint(candidates.select(*group, left, right, score))
-    by_left = Window.partitionBy(*group, left).orderBy(F.col(score).desc(), F.col(right).asc())
-    by_right = Window.partitionBy(*group, right).orderBy(F.col(score).desc(), F.col(left).asc())
+    A round marks every candidate: accepted when it is the first choice of its
+    left and of its right item, dropped when it touches an accepted item, and
+    kept otherwise.  One checkpoint per round (to the shared checkpoint
+    folder) keeps lineage short, so a lost executor recomputes at most one
+    round."""
+    by_left = Window.partitionBy(*group, left)
+    by_right = Window.partitionBy(*group, right)
+    first_left = F.row_number().over(by_left.orderBy(F.col(score).desc(), F.col(right).asc())) == 1
+    first_right = F.row_number().over(by_right.orderBy(F.col(score).desc(), F.col(left).asc())) == 1
+    cands = candidates.select(*group, left, right, score)
     accepted: list[DataFrame] = []
-    while not cands.isEmpty():
-        # A pair is mutually best when it is first for its left file among all
-        # candidates and first for its right file among all candidates.
-        best_right = cands.withColumn("_r", F.row_number().over(by_right)).where("_r = 1").select(*group, left, right)
-        round_pairs = checkpoint(
-            cands.withColumn("_l", F.row_number().over(by_left)).where("_l = 1").select(*group, left, right, score)
-            .join(best_right, [*group, left, right], "left_semi")
+    while True:
+        marked = checkpoint(
+            cands.withColumn("_fl", first_left)
+            .withColumn("_acc", F.col("_fl") & first_right)
+            .withColumn("_touch_r", F.max(F.col("_acc").cast("int")).over(by_right))
+            .withColumn("_touch_l", F.max(F.col("_acc").cast("int")).over(by_left))
+            .drop("_fl")
         )
+        round_pairs = marked.where("_acc").select(*group, left, right, score)
+        if round_pairs.isEmpty():
+            break
         accepted.append(round_pairs)
-        cands = checkpoint(
-            cands.join(round_pairs.select(*group, left), [*group, left], "left_anti")
-            .join(round_pairs.select(*group, right), [*group, right], "left_anti")
-        )
+        cands = marked.where("_touch_l = 0 AND _touch_r = 0").select(*group, left, right, score)
     if not accepted:
         out = candidates.select(*group, left, right, score).limit(0)
     else:

@@ -14,6 +14,10 @@ from snapdiff.operators.records import ParsePlan
 from snapdiff.sources.tables import Landing
 
 
+# Schedules read to plan one job; a job over more is split by schedule.
+MAX_SCHEDULES = 100_000
+
+
 class Context:
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
@@ -21,23 +25,39 @@ class Context:
 
     @cached_property
     def layouts(self):
-        """Usable layouts that some schedule refers to."""
-        s = self.t.schedules
-        used = s.select(F.col("old_layout_id").alias("id")).union(s.select(F.col("new_layout_id").alias("id")))
-        return collect_layouts(self.t.layouts.join(used.distinct(), "id", "left_semi"))
+        """Usable layouts that some schedule refers to.  Schedules are
+        configuration; their number is checked before their ids are read."""
+        rows = self.t.schedules.select("old_layout_id", "new_layout_id").limit(MAX_SCHEDULES + 1).collect()
+        if len(rows) > MAX_SCHEDULES:
+            raise ValueError(f"more than {MAX_SCHEDULES} schedules to plan at once")
+        used = sorted({i for r in rows for i in r if i is not None})
+        return collect_layouts(self.t.layouts.where(F.col("id").isin(used)))
 
     @cached_property
     def plan(self) -> ParsePlan:
         return ParsePlan(self.layouts.values())
 
+    @cached_property
+    def files_bound(self) -> int:
+        """Rows of landed_files: an upper bound of every per-file table."""
+        return self.t.landed_files.count()
+
+    @cached_property
+    def schedules_bound(self) -> int:
+        return self.t.schedules.count()
+
     def file_layouts(self, files: DataFrame | None = None) -> DataFrame:
         """Distinct files with a usable layout: file_id, schedule_id, side, path,
         relative, filename, modified_at, layout_id, layout_idx."""
-        return file_layouts(self.t.landed_files if files is None else files, self.t.schedules, self.plan)
+        return file_layouts(
+            self.t.landed_files if files is None else files, self.t.schedules, self.plan, schedules_bound=self.schedules_bound
+        )
 
     def parsed(self, file_ids=None, raw: bool = False, files: DataFrame | None = None, carry=()) -> DataFrame:
         """Parsed records (accepted and rejected) of the files with a usable layout."""
         tagged = self.file_layouts() if files is None else files
         if file_ids is not None:
             tagged = tagged.where(F.col("file_id").isin(list(file_ids)))
-        return parse_files(self.t.landed_lines, tagged, self.plan, carry=carry, file_ids=file_ids, raw=raw)
+        return parse_files(
+            self.t.landed_lines, tagged, self.plan, carry=carry, file_ids=file_ids, raw=raw, tags_bound=self.files_bound
+        )

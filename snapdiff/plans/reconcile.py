@@ -119,32 +119,44 @@ def lit(text: str) -> str:
     return lit_sql(text)
 
 
-def landing_zone_delta(ctx: Context, pairs: DataFrame | None = None, files: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """(pairs with file ids, delta keyed by pair) for every accepted pair whose
-    two files have a usable layout; one scan of the lines and one aggregation.
-    files defaults to the landed files table."""
-    if pairs is None:
-        pairs = accepted_pairs(ctx.t, files)
+def usable_pairs(ctx: Context, pairs: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """Accepted pairs whose two files have a usable layout, with names, file
+    ids and pair_key (the old file id: a file is in at most one pair)."""
     named = _with_names(ctx.t if files is None else files, pairs)
-    fl = ctx.file_layouts(files).select("file_id", "layout_idx")
-    usable = (
-        named.join(fl.withColumnRenamed("file_id", "old_file_id").drop("layout_idx"), "old_file_id", "left_semi")
-        .join(fl.withColumnRenamed("file_id", "new_file_id").drop("layout_idx"), "new_file_id", "left_semi")
+    fl = ctx.file_layouts(files).select("file_id")
+    return (
+        named.join(fl.withColumnRenamed("file_id", "old_file_id"), "old_file_id", "left_semi")
+        .join(fl.withColumnRenamed("file_id", "new_file_id"), "new_file_id", "left_semi")
         .withColumn("pair_key", F.col("old_file_id"))
     )
+
+
+def parsed_pairs(ctx: Context, usable: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """Accepted records of both files of every usable pair, tagged with
+    pair_key and side; one scan of the lines."""
+    fl = ctx.file_layouts(files).select("file_id", "layout_idx")
     tags = (
         usable.select(F.col("old_file_id").alias("file_id"), "pair_key", F.lit("old").alias("side"))
         .unionByName(usable.select(F.col("new_file_id").alias("file_id"), "pair_key", F.lit("new").alias("side")))
         .join(fl, "file_id")
     )
-    parsed = accepted(ctx.parsed(files=tags, carry=("pair_key", "side")))
-    delta = classify(side_counts(parsed, ["pair_key"]))
-    return usable, delta
+    return accepted(ctx.parsed(files=tags, carry=("pair_key", "side")))
+
+
+def landing_zone_delta(ctx: Context, pairs: DataFrame | None = None, files: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """(usable pairs, delta keyed by pair_key) for accepted pairs (default: the
+    greedy pairing of the landed files); one scan and one aggregation."""
+    if pairs is None:
+        pairs = accepted_pairs(ctx.t, files)
+    usable = usable_pairs(ctx, pairs, files)
+    return usable, classify(side_counts(parsed_pairs(ctx, usable, files), ["pair_key"]))
 
 
 def _landing_rows(ctx: Context, pairs: DataFrame | None = None, files: DataFrame | None = None) -> DataFrame:
     usable, delta = landing_zone_delta(ctx, pairs, files)
-    info = broadcast_if_small(usable.select("pair_key", "scheduled_id", "old_relative", "new_relative", "score"))
+    info = broadcast_if_small(
+        usable.select("pair_key", "scheduled_id", "old_relative", "new_relative", "score"), bound=ctx.files_bound
+    )
     return delta.join(info, "pair_key")
 
 
@@ -185,12 +197,12 @@ def feed_change_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per schedule and delivery day (UTC date of the new file), accepted pairs
     and their added, removed and modified records."""
     ctx = Context(spark, base)
-    usable, delta = landing_zone_delta(ctx)
-    all_pairs = _with_names(ctx.t, accepted_pairs(ctx.t))
+    pairs = accepted_pairs(ctx.t)
+    usable, delta = landing_zone_delta(ctx, pairs)
     counts = delta.groupBy("pair_key").agg(
         *[F.count_if(F.col("change_type") == t).alias(t) for t in ("added", "removed", "modified")]
     )
-    per_pair = all_pairs.withColumn("pair_key", F.col("old_file_id")).join(counts, "pair_key", "left")
+    per_pair = _with_names(ctx.t, pairs).withColumn("pair_key", F.col("old_file_id")).join(counts, "pair_key", "left")
     return per_pair.groupBy("scheduled_id", F.to_date("new_modified_at").alias("day")).agg(
         F.count(F.lit(1)).alias("pairs"),
         *[F.coalesce(F.sum(t), F.lit(0)).cast("bigint").alias(t) for t in ("added", "removed", "modified")],
@@ -220,14 +232,8 @@ def approx_delta_counts(spark: SparkSession, base: str) -> DataFrame:
     and 64-bit value hashes only (late materialisation): the delta itself and
     its payloads are never built.  Exact up to hash collisions."""
     ctx = Context(spark, base)
-    usable, _ = landing_zone_delta(ctx)
-    fl = ctx.file_layouts().select("file_id", "layout_idx")
-    tags = (
-        usable.select(F.col("old_file_id").alias("file_id"), "pair_key", F.lit("old").alias("side"))
-        .unionByName(usable.select(F.col("new_file_id").alias("file_id"), "pair_key", F.lit("new").alias("side")))
-        .join(fl, "file_id")
-    )
-    parsed = accepted(ctx.parsed(files=tags, carry=("pair_key", "side"))).withColumn("vals", F.xxhash64("vals"))
+    usable = usable_pairs(ctx, accepted_pairs(ctx.t))
+    parsed = parsed_pairs(ctx, usable).withColumn("vals", F.xxhash64("vals"))
     c = side_counts(parsed, ["pair_key"])
     ok = (F.col("o_n") <= 1) & (F.col("n_n") <= 1)
     counts = c.groupBy("pair_key").agg(

@@ -69,7 +69,7 @@ def load_row_counts(spark: SparkSession, base: str) -> DataFrame:
     # Parse every line; empty records are flagged instead of dropped so the
     # same scan also counts lines.
     recs = lines.select("file_id", "line_no", strip_one_cr(F.col("value")).alias("record")).join(
-        broadcast_if_small(files.select("file_id", "layout_idx")), "file_id"
+        broadcast_if_small(files.select("file_id", "layout_idx"), bound=ctx.files_bound), "file_id"
     )
     p = ctx.plan.parse(recs).withColumn("is_record", F.octet_length("record") > 0)
     ok = F.col("is_record") & F.col("error").isNull()

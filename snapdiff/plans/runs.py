@@ -64,7 +64,10 @@ def run_count_consistency(spark: SparkSession, base: str) -> DataFrame:
 def _runs_for_delta(t: Landing, cols) -> DataFrame:
     """Run states (only the needed columns), broadcast when proven small so
     the skewed delta rows never shuffle by run."""
-    return broadcast_if_small(L.latest_state(t.comparison_runs).select(F.col("id").alias("comparison_id"), *cols))
+    runs = t.comparison_runs
+    return broadcast_if_small(
+        L.latest_state(runs).select(F.col("id").alias("comparison_id"), *cols), bound=runs.count()
+    )
 
 
 def field_change_frequency(spark: SparkSession, base: str) -> DataFrame:
@@ -112,7 +115,7 @@ def run_history(spark: SparkSession, base: str) -> DataFrame:
     """Every run with layout names, counts and duration, newest first."""
     t = Landing(spark, base)
     s = L.latest_state(t.comparison_runs)
-    lay = broadcast_if_small(t.layouts.select("id", "name"))
+    lay = broadcast_if_small(t.layouts.select("id", "name"), bound=t.layouts.count())
     s = (
         s.join(lay.select(F.col("id").alias("old_layout_id"), F.col("name").alias("old_layout_name")), "old_layout_id")
         .join(lay.select(F.col("id").alias("new_layout_id"), F.col("name").alias("new_layout_name")), "new_layout_id")

@@ -47,8 +47,11 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/snapdiff/{purpose}-{uuid.uuid4().hex}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only when the side is proven small; the count reads at
-    most max_rows + 1 rows."""
-    n = df.limit(max_rows + 1).count()
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound: int | None = None) -> DataFrame:
+    """Hint a broadcast only when the side is proven small.
+
+    bound, when given, is a known upper limit of df's rows (such as the row
+    count of the table it derives from, read from file metadata); otherwise
+    df itself is counted, reading at most max_rows + 1 rows."""
+    n = bound if bound is not None else df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

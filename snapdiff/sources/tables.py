@@ -23,6 +23,20 @@ COMPARISON_RUNS_SCHEMA = (
     "processing_started_at TIMESTAMP, processing_duration_ms BIGINT, old_row_count BIGINT, "
     "new_row_count BIGINT, recorded_at TIMESTAMP"
 )
+LAYOUTS_SCHEMA = (
+    "id STRING, name STRING, "
+    "fields ARRAY<STRUCT<name: STRING, start: INT, end: INT, is_primary_key: BOOLEAN>>, created_at TIMESTAMP"
+)
+SCHEDULES_SCHEMA = (
+    "id BIGINT, name STRING, frequency STRING, run_at TIMESTAMP, old_path STRING, new_path STRING, "
+    "old_layout_id STRING, new_layout_id STRING, archive_path STRING, status STRING, created_at TIMESTAMP, "
+    "last_run_at TIMESTAMP, error_message STRING"
+)
+PROCESSED_PAIRS_SCHEMA = (
+    "id BIGINT, scheduled_id BIGINT, comparison_id STRING, old_filename STRING, new_filename STRING, "
+    "processed_at TIMESTAMP"
+)
+HEADER_SAMPLES_SCHEMA = "sample_id BIGINT, header STRING"
 DELTA_ROWS_SCHEMA = (
     "id BIGINT, comparison_id STRING, composite_primary_key STRING, change_type STRING, "
     "old_data STRING, new_data STRING, changed_fields STRING"
@@ -40,8 +54,23 @@ def stream_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """A table with its declared schema (no schema inference pass)."""
     use_utc(spark)
-    return spark.read.parquet(table_path(base, name))
+    schema = SCHEMAS.get(name)
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(table_path(base, name))
+
+
+SCHEMAS = {
+    "layouts": LAYOUTS_SCHEMA,
+    "schedules": SCHEDULES_SCHEMA,
+    "landed_files": LANDED_FILES_SCHEMA,
+    "landed_lines": LANDED_LINES_SCHEMA,
+    "comparison_runs": COMPARISON_RUNS_SCHEMA,
+    "delta_rows": DELTA_ROWS_SCHEMA,
+    "processed_pairs": PROCESSED_PAIRS_SCHEMA,
+    "header_samples": HEADER_SAMPLES_SCHEMA,
+}
 
 
 class Landing:
@@ -50,9 +79,12 @@ class Landing:
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base
+        self._cache: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.base, name)
+        if name not in self._cache:
+            self._cache[name] = read_table(self.spark, self.base, name)
+        return self._cache[name]
 
     @property
     def layouts(self) -> DataFrame:
@@ -94,12 +126,3 @@ class Landing:
 
 def landing(spark: SparkSession, base: str) -> Landing:
     return Landing(spark, base)
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Exact repeats removed."""
-    return df.dropDuplicates()
-
-
-def nonempty(col_name: str):
-    return F.length(F.col(col_name)) > 0
