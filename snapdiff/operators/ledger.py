@@ -79,13 +79,13 @@ def with_counts(runs: DataFrame, counts: DataFrame, key: str = "id", counts_key:
 
 
 def duration_label(ms: Column) -> Column:
-    """'<h>h <m>m <s>s' when at least an hour, else '<m>m <s>s'; '—' for null."""
+    """'<h>h <m>m <s>s' when at least an hour, else '<m>m <s>s'; an em dash for null."""
     s = F.floor(ms / 1000)
     h = F.floor(s / 3600)
     m = F.floor((s % 3600) / 60)
     r = s % 60
     return (
-        F.when(ms.isNull(), F.lit("—"))
+        F.when(ms.isNull(), F.lit("\u2014"))
         .when(h > 0, F.format_string("%dh %dm %ds", h, m, r))
         .otherwise(F.format_string("%dm %ds", m, r))
     )
