@@ -242,3 +242,39 @@ def approx_pair_candidates(
     rest = rest.join(blocked_scores.select(*GROUP, "old_relative", "new_relative"), [*GROUP, "old_relative", "new_relative"], "left_anti")
     rest = rest.dropDuplicates([*GROUP, "old_relative", "new_relative"]).withColumn("via", F.lit("exhaustive"))
     return blocked_scores.unionByName(rest).where("score > 0")
+
+
+# Reference SQL (DuckDB) for the ledger and listing queries.
+PROCESSED_PAIR_SET_SQL = """
+SELECT scheduled_id, old_filename, new_filename, min(processed_at) AS first_processed_at, count(*) AS copies,
+       count(DISTINCT comparison_id) AS runs
+FROM processed_pairs GROUP BY 1, 2, 3"""
+
+LANDED_FILE_LISTING_SQL = """
+WITH f AS (SELECT DISTINCT ON (file_id) * FROM landed_files ORDER BY file_id),
+r AS (SELECT f.file_id, f.schedule_id AS scheduled_id, f.side, f.path,
+             CASE f.side WHEN 'old' THEN s.old_path WHEN 'new' THEN s.new_path END AS root
+      FROM f JOIN schedules s ON s.id = f.schedule_id)
+SELECT file_id, scheduled_id, side, root,
+  CASE WHEN starts_with(path, root || '/') THEN substr(path, length(root) + 2) END AS relative,
+  string_split(path, '/')[-1] AS filename
+FROM r"""
+
+FILENAME_RESEMBLANCE_SCORES_SQL = """
+WITH f AS (SELECT DISTINCT ON (file_id) * FROM landed_files ORDER BY file_id),
+b AS (SELECT schedule_id, side, relative, filename, substr(hex(encode(filename)), 2 * i + 1, 2) AS byte
+      FROM f, range(0, octet_length(encode(filename))) t(i)),
+c AS (SELECT schedule_id, side, relative, filename, byte, count(*) AS m FROM b GROUP BY ALL)
+SELECT o.schedule_id AS scheduled_id, o.relative AS old_relative, n.relative AS new_relative,
+       o.filename AS old_filename, n.filename AS new_filename, sum(least(o.m, n.m))::BIGINT AS score
+FROM c o JOIN c n ON o.schedule_id = n.schedule_id AND o.byte = n.byte AND o.side = 'old' AND n.side = 'new'
+GROUP BY ALL"""
+
+STALE_LANDED_FILES_SQL = """
+WITH f AS (SELECT DISTINCT ON (file_id) * FROM landed_files ORDER BY file_id),
+e AS (SELECT scheduled_id, 'old' AS side, old_filename AS relative, old_filename, new_filename, processed_at FROM processed_pairs
+      UNION ALL SELECT scheduled_id, 'new', new_filename, old_filename, new_filename, processed_at FROM processed_pairs)
+SELECT f.file_id, f.schedule_id AS scheduled_id, f.side, f.relative,
+       count(DISTINCT (e.old_filename, e.new_filename)) AS pairs, max(e.processed_at) AS last_processed_at
+FROM f JOIN e ON e.scheduled_id = f.schedule_id AND e.side = f.side AND e.relative = f.relative
+GROUP BY ALL"""

@@ -188,3 +188,105 @@ def delta_long_form(spark: SparkSession, base: str) -> DataFrame:
     return d.select(
         F.col("id").alias("delta_id"), "comparison_id", "composite_primary_key", "change_type", F.explode(rows).alias("r")
     ).select("delta_id", "comparison_id", "composite_primary_key", "change_type", "r.field", "r.old_value", "r.new_value")
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# run-ledger queries return; tests compare the Spark jobs with it.
+_STATE_CTE = """
+state AS (
+  SELECT id,
+    arg_max(run_index, recorded_at) FILTER (WHERE run_index IS NOT NULL) AS run_index,
+    arg_max(run_name, recorded_at) FILTER (WHERE run_name IS NOT NULL) AS run_name,
+    arg_max(old_layout_id, recorded_at) FILTER (WHERE old_layout_id IS NOT NULL) AS old_layout_id,
+    arg_max(new_layout_id, recorded_at) FILTER (WHERE new_layout_id IS NOT NULL) AS new_layout_id,
+    arg_max(old_date_of_download, recorded_at) FILTER (WHERE old_date_of_download IS NOT NULL) AS old_date_of_download,
+    arg_max(new_date_of_download, recorded_at) FILTER (WHERE new_date_of_download IS NOT NULL) AS new_date_of_download,
+    arg_max(old_origin_file_name, recorded_at) FILTER (WHERE old_origin_file_name IS NOT NULL) AS old_origin_file_name,
+    arg_max(new_origin_file_name, recorded_at) FILTER (WHERE new_origin_file_name IS NOT NULL) AS new_origin_file_name,
+    arg_max(processing_started_at, recorded_at) FILTER (WHERE processing_started_at IS NOT NULL) AS processing_started_at,
+    arg_max(processing_duration_ms, recorded_at) FILTER (WHERE processing_duration_ms IS NOT NULL) AS processing_duration_ms,
+    arg_max(old_row_count, recorded_at) FILTER (WHERE old_row_count IS NOT NULL) AS old_row_count,
+    arg_max(new_row_count, recorded_at) FILTER (WHERE new_row_count IS NOT NULL) AS new_row_count,
+    max(recorded_at) AS last_recorded_at
+  FROM comparison_runs GROUP BY id
+),
+counts AS (
+  SELECT comparison_id,
+    count(*) FILTER (WHERE change_type = 'added') AS added,
+    count(*) FILTER (WHERE change_type = 'removed') AS removed,
+    count(*) FILTER (WHERE change_type = 'modified') AS modified
+  FROM delta_rows GROUP BY comparison_id
+)"""
+
+RUN_LATEST_STATE_SQL = f"WITH {_STATE_CTE} SELECT * FROM state"
+
+RUN_DELTA_COUNTS_SQL = f"""WITH {_STATE_CTE}
+SELECT s.id, coalesce(c.added, 0) AS added, coalesce(c.removed, 0) AS removed, coalesce(c.modified, 0) AS modified,
+       coalesce(c.added, 0) + coalesce(c.removed, 0) + coalesce(c.modified, 0) AS total
+FROM state s LEFT JOIN counts c ON c.comparison_id = s.id"""
+
+DURATION_LABELS_SQL = f"""WITH {_STATE_CTE},
+d AS (SELECT id, processing_duration_ms, floor(processing_duration_ms / 1000)::BIGINT AS s FROM state)
+SELECT id, processing_duration_ms,
+  CASE WHEN processing_duration_ms IS NULL THEN '\u2014'
+       WHEN floor(s / 3600) > 0 THEN printf('%dh %dm %ds', floor(s / 3600)::BIGINT, floor((s % 3600) / 60)::BIGINT, s % 60)
+       ELSE printf('%dm %ds', floor((s % 3600) / 60)::BIGINT, s % 60) END AS label
+FROM d"""
+
+UNFINISHED_RUNS_SQL = f"""WITH {_STATE_CTE}
+SELECT id, run_index, run_name, processing_started_at,
+  CASE WHEN old_row_count IS NOT NULL AND new_row_count IS NOT NULL THEN 'loaded' ELSE 'created' END AS stage,
+  last_recorded_at
+FROM state WHERE processing_duration_ms IS NULL"""
+
+RUN_COUNT_CONSISTENCY_SQL = f"""WITH {_STATE_CTE}
+SELECT s.id, old_row_count, new_row_count, coalesce(added, 0) AS added, coalesce(removed, 0) AS removed,
+  coalesce(modified, 0) AS modified, old_row_count - coalesce(removed, 0) + coalesce(added, 0) AS expected_new_rows,
+  old_row_count - coalesce(removed, 0) + coalesce(added, 0) = new_row_count AS consistent
+FROM state s LEFT JOIN counts c ON c.comparison_id = s.id
+WHERE old_row_count IS NOT NULL AND new_row_count IS NOT NULL"""
+
+MONTHLY_CHANGE_VOLUME_SQL = f"""WITH {_STATE_CTE}
+SELECT strftime(processing_started_at AT TIME ZONE 'UTC', '%Y-%m') AS month, count(*) AS runs,
+  count(processing_duration_ms) AS finished, coalesce(sum(processing_duration_ms), 0)::BIGINT AS total_duration_ms,
+  sum(coalesce(added, 0))::BIGINT AS added, sum(coalesce(removed, 0))::BIGINT AS removed,
+  sum(coalesce(modified, 0))::BIGINT AS modified
+FROM state s LEFT JOIN counts c ON c.comparison_id = s.id GROUP BY 1"""
+
+RUN_HISTORY_SQL = f"""WITH {_STATE_CTE}
+SELECT s.id, run_index, run_name, processing_started_at, processing_duration_ms, lo.name AS old_layout_name,
+  ln.name AS new_layout_name, old_date_of_download, new_date_of_download, old_origin_file_name,
+  new_origin_file_name, old_row_count, new_row_count, coalesce(added, 0) AS added, coalesce(removed, 0) AS removed,
+  coalesce(modified, 0) AS modified
+FROM state s JOIN layouts lo ON lo.id = s.old_layout_id JOIN layouts ln ON ln.id = s.new_layout_id
+LEFT JOIN counts c ON c.comparison_id = s.id
+ORDER BY processing_started_at DESC, run_index DESC"""
+
+COMPARISON_SUMMARY_SQL = f"""WITH {_STATE_CTE},
+j AS (SELECT s.id, old_row_count, new_row_count, coalesce(added, 0) AS added, coalesce(removed, 0) AS removed,
+             coalesce(modified, 0) AS modified FROM state s LEFT JOIN counts c ON c.comparison_id = s.id)
+SELECT id, 1 AS ordinal, 'Old file rows' AS label, old_row_count AS value FROM j
+UNION ALL SELECT id, 2, 'New file rows', new_row_count FROM j
+UNION ALL SELECT id, 3, 'Deleted', removed FROM j
+UNION ALL SELECT id, 4, 'Changed', modified FROM j
+UNION ALL SELECT id, 5, 'Added', added FROM j"""
+
+FIELD_CHANGE_FREQUENCY_SQL = f"""WITH {_STATE_CTE},
+m AS (SELECT s.old_layout_id, d.comparison_id, unnest(json_keys(d.changed_fields::JSON)) AS field
+      FROM delta_rows d JOIN state s ON s.id = d.comparison_id WHERE d.change_type = 'modified')
+SELECT old_layout_id, field, count(*) AS modified_records, count(DISTINCT comparison_id) AS runs
+FROM m GROUP BY 1, 2"""
+
+KEY_CHANGE_HISTORY_SQL = f"""WITH {_STATE_CTE}
+SELECT s.old_layout_id, d.composite_primary_key, count(DISTINCT d.comparison_id) AS runs,
+  count(*) FILTER (WHERE change_type = 'modified') AS modified, count(*) FILTER (WHERE change_type = 'added') AS added,
+  count(*) FILTER (WHERE change_type = 'removed') AS removed, min(s.processing_started_at) AS first_run_at,
+  max(s.processing_started_at) AS last_run_at
+FROM delta_rows d JOIN state s ON s.id = d.comparison_id GROUP BY 1, 2"""
+
+NEXT_RUN_AT_SQL = """
+SELECT id, frequency, run_at,
+  CASE frequency WHEN 'daily' THEN run_at + INTERVAL 1 DAY WHEN 'weekly' THEN run_at + INTERVAL 7 DAY
+                 WHEN 'monthly' THEN run_at + INTERVAL 1 MONTH ELSE run_at END AS next_run_at,
+  CASE WHEN frequency = 'one_time' THEN 'completed' ELSE 'pending' END AS next_status
+FROM schedules"""
