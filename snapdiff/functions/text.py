@@ -18,8 +18,9 @@ KEY_SEPARATOR = "\u001f"
 
 
 def unicode_trim(col: Column) -> Column:
-    """Remove Unicode White_Space from both ends of a string column."""
-    return F.btrim(col, F.lit(UNICODE_WHITE_SPACE))
+    """Remove Unicode White_Space from both ends of a string column (spaces
+    first with the fast byte-level trim, then the full set)."""
+    return F.btrim(F.trim(col), F.lit(UNICODE_WHITE_SPACE))
 
 
 def strip_one_cr(record: Column) -> Column:

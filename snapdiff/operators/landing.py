@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapdiff.operators.records import ParsePlan, frame_records
-from snapdiff.session import broadcast_if_small
+from snapdiff.session import broadcast_if_small, spread
 
 
 def file_layouts(files: DataFrame, schedules: DataFrame, plan: ParsePlan, schedules_bound: int | None = None) -> DataFrame:
@@ -47,7 +47,7 @@ def parse_files(
     by pair side)."""
     if file_ids is not None:
         lines = lines.where(F.col("file_id").isin(list(file_ids)))
-    recs = frame_records(lines)
+    recs = spread(frame_records(lines))
     tags = tagged_files.select("file_id", "layout_idx", *carry)
     recs = recs.join(broadcast_if_small(tags, bound=None if tags_bound is None else 2 * tags_bound), "file_id")
     return plan.parse(recs, raw=raw)

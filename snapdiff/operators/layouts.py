@@ -168,19 +168,20 @@ def collect_layouts(layouts: DataFrame, max_layouts: int = MAX_PLANNED_LAYOUTS)
     """Valid layouts of a catalog, keyed by id, for planning parse projections.
 
     A layout that fails validation is not usable, as when it is fetched for a
-    run.  The catalog is configuration; its size is checked before collecting."""
-    valid = layouts.where(layout_error(F.col("fields"), F.col("name")).isNull()).select(
-        "id", "name", "fields"
-    )
-    rows = valid.limit(max_layouts + 1).collect()
+    run.  The catalog is configuration; its size is checked before it is
+    collected, and the collected rows are validated with Layout.error (the
+    same rules as layout_error)."""
+    rows = layouts.select("id", "name", "fields").limit(max_layouts + 1).collect()
     if len(rows) > max_layouts:
         raise ValueError(f"layout catalog exceeds {max_layouts} layouts")
     out = {}
     for r in rows:
         fields = tuple(
-            Field(f["name"], f["start"], f["end"], bool(f["is_primary_key"])) for f in r["fields"]
+            Field(f["name"], f["start"], f["end"], bool(f["is_primary_key"])) for f in (r["fields"] or [])
         )
-        out[r["id"]] = Layout(r["id"], r["name"], fields)
+        layout = Layout(r["id"], r["name"], fields)
+        if layout.error() is None:
+            out[r["id"]] = layout
     return out
 
 

@@ -84,7 +84,9 @@ class ParsePlan:
                 f"WHEN NOT is_valid_utf8({text}) THEN named_struct('error', '{INVALID_UTF8}', 'field', {name}, 'field_end', {f.end})"
             )
         err = "CASE " + " ".join(checks) + " END"
-        trimmed = {k: f"btrim({v}, {WS_SQL})" for k, v in texts.items()}
+        # Spaces go first with the byte-level trim; the set trim then looks
+        # at one character per end instead of every padding byte.
+        trimmed = {k: f"btrim(trim({v}), {WS_SQL})" for k, v in texts.items()}
         key = f"concat_ws({lit_sql(KEY_SEPARATOR)}, " + ", ".join(trimmed[f.name] for f in layout.key_fields) + ")"
         none = "cast(null as string)"
         vals = array_sql([trimmed.get(name, none) for name in self.names])
@@ -108,9 +110,19 @@ class ParsePlan:
         return records.withColumn("_p", F.expr(f"CASE {branches} END")).select(*records.columns, *cols)
 
     def data_map(self, vals: Column) -> Column:
-        """Field name -> value map of the fields a record's layout has."""
+        """Field name -> value map of the fields a record's layout has (any
+        layout: entries with a null value are left out)."""
         return F.map_filter(F.map_from_arrays(self.names_column(), vals), lambda k, v: v.isNotNull())
 
+    def layout_map(self, vals: str = "vals", layout_idx: str = "layout_idx") -> Column:
+        """Field name -> value map built from the record's own layout: one
+        plain map() per layout, no lambda."""
+        branches = []
+        for i, layout in enumerate(self.layouts):
+            entries = ", ".join(f"{lit_sql(f.name)}, {ident(vals)}[{self.position[f.name]}]" for f in layout.fields)
+            branches.append(f"WHEN {ident(layout_idx)} = {i} THEN map({entries})")
+        return F.expr("CASE " + " ".join(branches) + " END")
+
     def value(self, vals: Column, name: str) -> Column:
         return vals[self.position[name]]
 

@@ -24,7 +24,7 @@ def parse_records(spark: SparkSession, base: str) -> DataFrame:
     """Every accepted record parsed by its file's layout: key and field map."""
     ctx = Context(spark, base)
     p = accepted(ctx.parsed())
-    return p.select("file_id", "line_no", "composite_primary_key", ctx.plan.data_map(F.col("vals")).alias("data"))
+    return p.select("file_id", "line_no", "composite_primary_key", ctx.plan.layout_map().alias("data"))
 
 
 def record_rejects(spark: SparkSession, base: str) -> DataFrame:

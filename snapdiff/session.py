@@ -55,3 +55,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound:
     df itself is counted, reading at most max_rows + 1 rows."""
     n = bound if bound is not None else df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows round-robin over all task slots when the input has fewer
+    splits than slots (a few large files or row groups), before CPU-heavy
+    per-row work.  Inputs with enough splits are left as they are."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df

@@ -43,7 +43,7 @@ def start_ingest(
         batch.persist()
         try:
             ok = batch.where(F.col("error").isNull()).select(
-                "file_id", "line_no", "composite_primary_key", plan.data_map(F.col("vals")).alias("data")
+                "file_id", "line_no", "composite_primary_key", plan.layout_map().alias("data")
             )
             write_batch(ok, f"{out_dir}/source", batch_id, partition_by=("file_id",))
             write_batch(rejected(batch).drop("layout_idx"), f"{out_dir}/quarantine", batch_id)
