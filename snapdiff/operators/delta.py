@@ -27,31 +27,23 @@ def side_counts(tagged: DataFrame, by: Sequence[str], side: str = "side", extra:
     """One row per (by, key) of records tagged 'old' or 'new' in the side column:
     o_n, n_n (records per side) and old_vals/new_vals (plus old_/new_ extra
     columns) taken from a record of each side."""
-    is_old, is_new = F.col(side) == "old", F.col(side) == "new"
-    aggs = [
-        F.count_if(is_old).alias("o_n"),
-        F.count_if(is_new).alias("n_n"),
-        F.first(F.when(is_old, F.col("vals")), ignorenulls=True).alias("old_vals"),
-        F.first(F.when(is_new, F.col("vals")), ignorenulls=True).alias("new_vals"),
-    ]
-    for c in extra:
+    aggs = [f"count_if(`{side}` = 'old') AS o_n", f"count_if(`{side}` = 'new') AS n_n"]
+    for c, out in (("vals", "vals"), *[(c, c) for c in extra]):
         aggs += [
-            F.first(F.when(is_old, F.col(c)), ignorenulls=True).alias(f"old_{c}"),
-            F.first(F.when(is_new, F.col(c)), ignorenulls=True).alias(f"new_{c}"),
+            f"first(CASE WHEN `{side}` = 'old' THEN `{c}` END, true) AS old_{out}",
+            f"first(CASE WHEN `{side}` = 'new' THEN `{c}` END, true) AS new_{out}",
         ]
-    return tagged.groupBy(*by, KEY).agg(*aggs)
+    return tagged.groupBy(*by, KEY).agg(*[F.expr(a) for a in aggs])
 
 
 def classify(counts: DataFrame) -> DataFrame:
     """Delta rows from side_counts: change_type added / removed / modified;
     unchanged keys and keys repeated on a side drop out."""
     change = (
-        F.when((F.col("o_n") > 1) | (F.col("n_n") > 1), F.lit(None))
-        .when(F.col("o_n") == 0, F.lit("added"))
-        .when(F.col("n_n") == 0, F.lit("removed"))
-        .when(~F.col("old_vals").eqNullSafe(F.col("new_vals")), F.lit("modified"))
+        "CASE WHEN o_n > 1 OR n_n > 1 THEN CAST(NULL AS STRING) WHEN o_n = 0 THEN 'added' "
+        "WHEN n_n = 0 THEN 'removed' WHEN NOT (old_vals <=> new_vals) THEN 'modified' END"
     )
-    return counts.withColumn("change_type", change.cast("string")).where(F.col("change_type").isNotNull())
+    return counts.selectExpr("*", f"{change} AS change_type").where("change_type IS NOT NULL")
 
 
 def reconcile(old_parsed: DataFrame, new_parsed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -64,21 +56,22 @@ def reconcile(old_parsed: DataFrame, new_parsed: DataFrame, by: Sequence[str] =
     return classify(side_counts(tagged, by))
 
 
-def changed_map(names: Column, old_vals: Column, new_vals: Column, change_type: Column) -> Column:
-    """field -> {old, new} for each field whose values differ (absent side null);
-    an empty map unless the row is modified."""
-    pairs = F.zip_with(old_vals, new_vals, lambda a, b: F.struct(a.alias("old"), b.alias("new")))
-    diff = F.map_filter(F.map_from_arrays(names, pairs), lambda k, v: ~v["old"].eqNullSafe(v["new"]))
-    return F.when(change_type == "modified", diff).otherwise(F.create_map().cast(CHANGED_FIELDS_TYPE))
+def changed_map_sql(names_sql: str, old_vals: str = "old_vals", new_vals: str = "new_vals", change_type: str = "change_type") -> str:
+    """SQL: field -> {old, new} for each field whose values differ (absent side
+    null); an empty map unless the row is modified."""
+    pairs = f"zip_with({old_vals}, {new_vals}, (_a, _b) -> named_struct('old', _a, 'new', _b))"
+    diff = f"map_filter(map_from_arrays({names_sql}, {pairs}), (_k, _v) -> NOT (_v.old <=> _v.new))"
+    return f"CASE WHEN {change_type} = 'modified' THEN {diff} ELSE cast(map() AS {CHANGED_FIELDS_TYPE}) END"
 
 
 def delta_maps(delta: DataFrame, plan) -> list[Column]:
     """Output columns old_data, new_data, changed_fields as maps."""
-    names = plan.names_column()
+    names = plan.names_sql()
+    data = lambda v: f"map_filter(map_from_arrays({names}, {v}), (_k, _v) -> _v IS NOT NULL)"
     return [
-        F.when(F.col("old_vals").isNotNull(), plan.data_map(F.col("old_vals"))).alias("old_data"),
-        F.when(F.col("new_vals").isNotNull(), plan.data_map(F.col("new_vals"))).alias("new_data"),
-        changed_map(names, F.col("old_vals"), F.col("new_vals"), F.col("change_type")).alias("changed_fields"),
+        F.expr(f"CASE WHEN old_vals IS NOT NULL THEN {data('old_vals')} END AS old_data"),
+        F.expr(f"CASE WHEN new_vals IS NOT NULL THEN {data('new_vals')} END AS new_data"),
+        F.expr(f"{changed_map_sql(names)} AS changed_fields"),
     ]
 
 

@@ -29,53 +29,51 @@ RUN_COLUMNS = [
 ]
 
 
-def _latest(col: str, ts: str) -> Column:
-    return F.max(F.when(F.col(col).isNotNull(), F.struct(F.col(ts).alias("t"), F.col(col).alias("v"))))
+def _latest_sql(col: str, ts: str) -> str:
+    return f"max(CASE WHEN `{col}` IS NOT NULL THEN named_struct('t', `{ts}`, 'v', `{col}`) END)"
 
 
 def latest_state(runs: DataFrame, columns: Sequence[str] = RUN_COLUMNS, ts: str = "recorded_at") -> DataFrame:
     """One row per run id: each column's latest non-null value by recorded_at,
     plus last_recorded_at.  Exact repeats do not change a max, so they need no
     separate de-duplication."""
-    aggs = [_latest(c, ts)["v"].alias(c) for c in columns]
-    return runs.groupBy("id").agg(*aggs, F.max(ts).alias("last_recorded_at"))
+    aggs = [F.expr(f"{_latest_sql(c, ts)}.v AS `{c}`") for c in columns]
+    return runs.groupBy("id").agg(*aggs, F.expr(f"max(`{ts}`) AS last_recorded_at"))
 
 
 def state_parts(runs: DataFrame, columns: Sequence[str] = RUN_COLUMNS, ts: str = "recorded_at") -> DataFrame:
     """Mergeable fold state per run id: for each column a struct (t, v) of its
     latest non-null value, plus last_recorded_at."""
-    aggs = [_latest(c, ts).alias(c) for c in columns]
-    return runs.groupBy("id").agg(*aggs, F.max(ts).alias("last_recorded_at"))
+    aggs = [F.expr(f"{_latest_sql(c, ts)} AS `{c}`") for c in columns]
+    return runs.groupBy("id").agg(*aggs, F.expr(f"max(`{ts}`) AS last_recorded_at"))
 
 
 def merge_state_parts(parts: DataFrame, columns: Sequence[str] = RUN_COLUMNS) -> DataFrame:
     """Merge several fold states of the same runs (max of each (t, v))."""
     return parts.groupBy("id").agg(
-        *[F.max(c).alias(c) for c in columns], F.max("last_recorded_at").alias("last_recorded_at")
+        *[F.expr(f"max(`{c}`) AS `{c}`") for c in columns], F.expr("max(last_recorded_at) AS last_recorded_at")
     )
 
 
 def finish_state(parts: DataFrame, columns: Sequence[str] = RUN_COLUMNS) -> DataFrame:
     """Plain state columns from a fold state."""
-    return parts.select("id", *[F.col(c)["v"].alias(c) for c in columns], "last_recorded_at")
+    return parts.selectExpr("id", *[f"`{c}`.v AS `{c}`" for c in columns], "last_recorded_at")
 
 
 def delta_type_counts(delta_rows: DataFrame, key: str = "comparison_id") -> DataFrame:
     """added, removed, modified per run, aggregated before any join so runs
     holding most of the rows are reduced map-side."""
     return delta_rows.groupBy(key).agg(
-        *[F.count_if(F.col("change_type") == t).alias(t) for t in ("added", "removed", "modified")]
+        *[F.expr(f"count_if(change_type = '{t}') AS {t}") for t in ("added", "removed", "modified")]
     )
 
 
 def with_counts(runs: DataFrame, counts: DataFrame, key: str = "id", counts_key: str = "comparison_id") -> DataFrame:
     """Left join of per-run counts with zero for runs without delta rows."""
     c = counts.withColumnRenamed(counts_key, key)
-    zero = F.lit(0).cast("bigint")
     out = runs.join(c, key, "left")
-    for t in ("added", "removed", "modified"):
-        out = out.withColumn(t, F.coalesce(F.col(t), zero))
-    return out
+    keep = [f"`{x}`" for x in out.columns if x not in ("added", "removed", "modified")]
+    return out.selectExpr(*keep, *[f"coalesce({t}, 0L) AS {t}" for t in ("added", "removed", "modified")])
 
 
 def duration_label(ms: Column) -> Column:

@@ -78,33 +78,35 @@ def greedy_pairs(
     kept otherwise.  One checkpoint per round (to the shared checkpoint
     folder) keeps lineage short, so a lost executor recomputes at most one
     round."""
-    by_left = Window.partitionBy(*group, left)
-    by_right = Window.partitionBy(*group, right)
-    first_left = F.row_number().over(by_left.orderBy(F.col(score).desc(), F.col(right).asc())) == 1
-    first_right = F.row_number().over(by_right.orderBy(F.col(score).desc(), F.col(left).asc())) == 1
-    cands = candidates.select(*group, left, right, score)
+    g = ", ".join(f"`{c}`" for c in group)
+    sc, lc, rc = f"`{score}`", f"`{left}`", f"`{right}`"
+    first_left = f"row_number() OVER (PARTITION BY {g}, {lc} ORDER BY {sc} DESC, {rc} ASC) = 1"
+    first_right = f"row_number() OVER (PARTITION BY {g}, {rc} ORDER BY {sc} DESC, {lc} ASC) = 1"
+    cols = [*group, left, right, score]
+    cands = candidates.select(*cols)
     accepted: list[DataFrame] = []
     while True:
         marked = checkpoint(
-            cands.withColumn("_fl", first_left)
-            .withColumn("_acc", F.col("_fl") & first_right)
-            .withColumn("_touch_r", F.max(F.col("_acc").cast("int")).over(by_right))
-            .withColumn("_touch_l", F.max(F.col("_acc").cast("int")).over(by_left))
-            .drop("_fl")
+            cands.selectExpr("*", f"{first_left} AS _fl", f"{first_right} AS _fr")
+            .selectExpr(*[f"`{c}`" for c in cols], "_fl AND _fr AS _acc")
+            .selectExpr(
+                "*",
+                f"max(CAST(_acc AS INT)) OVER (PARTITION BY {g}, {rc}) AS _touch_r",
+                f"max(CAST(_acc AS INT)) OVER (PARTITION BY {g}, {lc}) AS _touch_l",
+            )
         )
-        round_pairs = marked.where("_acc").select(*group, left, right, score)
+        round_pairs = marked.where("_acc").select(*cols)
         if round_pairs.isEmpty():
             break
         accepted.append(round_pairs)
-        cands = marked.where("_touch_l = 0 AND _touch_r = 0").select(*group, left, right, score)
+        cands = marked.where("_touch_l = 0 AND _touch_r = 0").select(*cols)
     if not accepted:
         out = candidates.select(*group, left, right, score).limit(0)
     else:
         out = accepted[0]
         for a in accepted[1:]:
             out = out.unionByName(a)
-    order = Window.partitionBy(*group).orderBy(F.col(score).desc(), F.col(left).asc(), F.col(right).asc())
-    return out.withColumn("step", F.row_number().over(order).cast("int"))
+    return out.selectExpr("*", f"CAST(row_number() OVER (PARTITION BY {g} ORDER BY {sc} DESC, {lc} ASC, {rc} ASC) AS INT) AS step")
 
 
 def common_blocks(a: bytes, b: bytes) -> list[bytes]:

@@ -24,11 +24,11 @@ LEDGER_SCHEMA = "scheduled_id BIGINT, old_filename STRING, new_filename STRING,
 
 
 def _earlier(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
-    try:
-        df = read_batches(spark, path, schema)
-    except Exception:
+    from snapdiff.plans.jobs import path_exists
+
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return df.where(F.col("batch_id") < batch_id)
+    return read_batches(spark, path, schema).where(F.col("batch_id") < batch_id)
 
 
 def start_pair_reconcile(spark: SparkSession, base: str, out_dir: str, max_files_per_trigger: int | None = 1):
