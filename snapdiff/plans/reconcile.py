@@ -230,19 +230,21 @@ def snapshot_size_drift(spark: SparkSession, base: str) -> DataFrame:
 def approx_delta_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per accepted pair, added, removed and modified counts computed on keys
     and 64-bit value hashes only (late materialisation): the delta itself and
-    its payloads are never built.  Exact up to hash collisions."""
+    its payloads are never built.  Exact up to hash collisions.  Pairs whose
+    files have no usable layout count zero."""
     ctx = Context(spark, base)
-    usable = usable_pairs(ctx, accepted_pairs(ctx.t))
+    pairs = accepted_pairs(ctx.t)
+    usable = usable_pairs(ctx, pairs)
     parsed = parsed_pairs(ctx, usable).withColumn("vals", F.xxhash64("vals"))
     c = side_counts(parsed, ["pair_key"])
-    ok = (F.col("o_n") <= 1) & (F.col("n_n") <= 1)
+    ok = "o_n <= 1 AND n_n <= 1"
     counts = c.groupBy("pair_key").agg(
-        F.count_if(ok & (F.col("o_n") == 0)).alias("added"),
-        F.count_if(ok & (F.col("n_n") == 0)).alias("removed"),
-        F.count_if(ok & (F.col("o_n") == 1) & (F.col("n_n") == 1) & (F.col("old_vals") != F.col("new_vals"))).alias("modified"),
+        F.expr(f"count_if({ok} AND o_n = 0) AS added"),
+        F.expr(f"count_if({ok} AND n_n = 0) AS removed"),
+        F.expr(f"count_if({ok} AND o_n = 1 AND n_n = 1 AND old_vals != new_vals) AS modified"),
     )
-    zero = F.lit(0).cast("bigint")
-    return usable.join(counts, "pair_key", "left").select(
+    keyed = usable.select("scheduled_id", "old_relative", "pair_key").join(counts, "pair_key")
+    return pairs.join(keyed, ["scheduled_id", "old_relative"], "left").selectExpr(
         "scheduled_id", "old_relative", "new_relative",
-        *[F.coalesce(F.col(t), zero).alias(t) for t in ("added", "removed", "modified")],
+        *[f"coalesce({t}, 0L) AS {t}" for t in ("added", "removed", "modified")],
     )

@@ -117,3 +117,40 @@ def approx_distinct_keys(spark: SparkSession, base: str, rsd: float = 0.01) -> D
     return accepted(ctx.parsed()).groupBy("file_id").agg(
         F.approx_count_distinct("composite_primary_key", rsd).alias("distinct_keys")
     )
+
+
+def record_length_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Per file with a usable layout: framed records by length against the
+    layout's record width (the largest field end): shorter, exact, longer,
+    and the shortest and longest record.  A feed that changed its width shows
+    up as many shorter or longer records."""
+    ctx = Context(spark, base)
+    files = ctx.file_layouts().select("file_id", "layout_idx")
+    width = " ".join(f"WHEN layout_idx = {i} THEN {max(f.end for f in l.fields)}" for i, l in enumerate(ctx.plan.layouts))
+    recs = frame(ctx.t.landed_lines).join(broadcast_if_small(files, bound=ctx.files_bound), "file_id")
+    return (
+        recs.selectExpr("file_id", "octet_length(record) AS n", f"CASE {width} END AS width")
+        .groupBy("file_id")
+        .agg(
+            F.expr("count(1) AS records"),
+            F.expr("count_if(n < width) AS shorter"),
+            F.expr("count_if(n = width) AS exact"),
+            F.expr("count_if(n > width) AS longer"),
+            F.expr("first(width) AS width"),
+            F.expr("min(n) AS min_length"),
+            F.expr("max(n) AS max_length"),
+        )
+    )
+
+
+def key_separator_collisions(spark: SparkSession, base: str) -> DataFrame:
+    """Accepted records whose key field values contain the key separator
+    U+001F: their composite keys are ambiguous and may equal another record's."""
+    ctx = Context(spark, base)
+    plan = ctx.plan
+    branches = []
+    for i, layout in enumerate(plan.layouts):
+        tests = " OR ".join(f"instr(vals[{plan.position[f.name]}], char(31)) > 0" for f in layout.key_fields)
+        branches.append(f"WHEN layout_idx = {i} THEN ({tests})")
+    hit = F.expr("CASE " + " ".join(branches) + " END")
+    return accepted(ctx.parsed()).where(hit).select("file_id", "line_no", "composite_primary_key")

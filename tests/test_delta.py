@@ -105,3 +105,17 @@ def test_formatting_only_changes_brute_force(spark, sf001):
                 want[k] = diff
     got = {r["composite_primary_key"]: r["fields"] for r in RC.formatting_only_changes(spark, sf001).collect()}
     assert got == want
+
+
+def test_approx_delta_counts_equal_exact_counts(spark, sf001):
+    from snapdiff.plans import pairing
+
+    exact = {}
+    for r in RC.reconcile_landing_zone(spark, sf001).collect():
+        c = exact.setdefault((r["scheduled_id"], r["old_relative"]), {"added": 0, "removed": 0, "modified": 0})
+        c[r["change_type"]] += 1
+    got = {(r["scheduled_id"], r["old_relative"]): {t: r[t] for t in ("added", "removed", "modified")} for r in RC.approx_delta_counts(spark, sf001).collect()}
+    pairs = {(r["scheduled_id"], r["old_relative"]) for r in pairing.filename_pairing(spark, sf001).collect()}
+    assert set(got) == pairs
+    for k, v in got.items():
+        assert v == exact.get(k, {"added": 0, "removed": 0, "modified": 0})

@@ -113,3 +113,33 @@ def test_approx_distinct_keys_within_bound(spark, sf01):
     assert set(est) == set(exact)
     for k, v in exact.items():
         assert abs(est[k] - v) <= 0.05 * v
+
+
+def test_record_length_profile_brute_force(spark, sf001):
+    from tests.reference import file_layouts
+
+    fl = file_layouts(sf001)
+    want = {}
+    for r in table(sf001, "landed_lines"):
+        if r["file_id"] not in fl:
+            continue
+        rec = frame(bytes(r["value"]))
+        if rec is None:
+            continue
+        w = max(f["end"] for f in fl[r["file_id"]])
+        c = want.setdefault(r["file_id"], [0, 0, 0, 0])
+        c[0] += 1
+        c[1 if len(rec) < w else 2 if len(rec) == w else 3] += 1
+    got = {r["file_id"]: [r["records"], r["shorter"], r["exact"], r["longer"]] for r in R.record_length_profile(spark, sf001).collect()}
+    assert got == want
+
+
+def test_key_separator_collisions(spark):
+    from snapdiff.operators.layouts import Layout
+
+    plan = ParsePlan([Layout.of("t", [("a", 1, 3, True), ("b", 4, 6, False)])])
+    # Made-up records: the second holds the key separator inside its key field.
+    recs = frame_records(_lines(spark, [b"abcxyz", b"a\x1fbxyz", b"abcx\x1fz"])).withColumn("layout_idx", F.lit(0))
+    parsed = accepted(plan.parse(recs))
+    hit = F.expr(f"instr(vals[{plan.position['a']}], char(31)) > 0")
+    assert [r["line_no"] for r in parsed.where(hit).collect()] == [2]
