@@ -11,7 +11,7 @@ from snapdiff.functions.jsontext import json_object_sql, quote_sql
 from snapdiff.operators.records import accepted, frame_records as frame, rejected
 from snapdiff.functions.text import strip_one_cr
 from snapdiff.plans.context import Context
-from snapdiff.session import broadcast_if_small
+from snapdiff.session import broadcast_if_small, spread
 from snapdiff.sources.tables import Landing
 
 
@@ -68,7 +68,7 @@ def load_row_counts(spark: SparkSession, base: str) -> DataFrame:
     lines = ctx.t.landed_lines
     # Parse every line; empty records are flagged instead of dropped so the
     # same scan also counts lines.
-    recs = lines.select("file_id", "line_no", strip_one_cr(F.col("value")).alias("record")).join(
+    recs = spread(lines.select("file_id", "line_no", strip_one_cr(F.col("value")).alias("record"))).join(
         broadcast_if_small(files.select("file_id", "layout_idx"), bound=ctx.files_bound), "file_id"
     )
     p = ctx.plan.parse(recs).withColumn("is_record", F.octet_length("record") > 0)

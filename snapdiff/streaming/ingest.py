@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from snapdiff.operators.records import frame_records, rejected
 from snapdiff.plans.context import Context
-from snapdiff.session import new_work_dir
-from snapdiff.sources.tables import LANDED_LINES_SCHEMA, stream_path
+from snapdiff.operators.landing import file_layouts
+from snapdiff.session import broadcast_if_small, new_work_dir, spread
+from snapdiff.sources.tables import LANDED_LINES_SCHEMA, Landing, stream_path
 from snapdiff.streaming.common import read_batches, run_available, write_batch
 
 
@@ -33,24 +34,25 @@ def start_ingest(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
-    lines = reader.parquet(stream_path(base, "landed_lines"))
-    # Stream-static join: the file-to-layout table is small (one row per file)
-    # and re-read by every micro-batch, so files listed late are picked up.
-    files = ctx.file_layouts().select("file_id", "layout_idx")
-    parsed = plan.parse(frame_records(lines).join(F.broadcast(files), "file_id"))
+    lines = frame_records(reader.parquet(stream_path(base, "landed_lines")))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        # The file-to-layout table (one row per file) is read afresh for every
+        # micro-batch, so files listed late are picked up.
+        fresh = Landing(spark, base)
+        files = file_layouts(fresh.landed_files, fresh.schedules, plan).select("file_id", "layout_idx")
+        files = broadcast_if_small(files, bound=fresh.landed_files.count())
+        parsed = plan.parse(spread(batch).join(files, "file_id")).persist()
         try:
-            ok = batch.where(F.col("error").isNull()).select(
+            ok = parsed.where(F.col("error").isNull()).select(
                 "file_id", "line_no", "composite_primary_key", plan.layout_map().alias("data")
             )
             write_batch(ok, f"{out_dir}/source", batch_id, partition_by=("file_id",))
-            write_batch(rejected(batch).drop("layout_idx"), f"{out_dir}/quarantine", batch_id)
+            write_batch(rejected(parsed).drop("layout_idx"), f"{out_dir}/quarantine", batch_id)
         finally:
-            batch.unpersist()
+            parsed.unpersist()
 
-    return parsed.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{out_dir}/_checkpoint")
+    return lines.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{out_dir}/_checkpoint")
 
 
 def directory_ingest_stream(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:

@@ -60,3 +60,41 @@ def test_move_file_and_listing(spark):
     assert jobs.move_file(spark, f"{root}/in/sub/a.dat", f"{root}/archive/matching/old/sub/a.dat")
     assert os.path.exists(f"{root}/archive/matching/old/sub/a.dat")
     assert not os.path.exists(f"{root}/in/sub/a.dat")
+
+
+def test_upsert_run_state_equals_whole_fold(spark, sf01):
+    from snapdiff.operators.ledger import latest_state
+
+    runs = spark.read.parquet(f"{sf01}/comparison_runs.parquet")
+    a, b = runs.randomSplit([0.6, 0.4], seed=11)
+    state_dir = tempfile.mkdtemp(prefix="snapdiff-state-") + "/runs"
+    jobs.upsert_run_state(spark, a, state_dir)
+    got = jobs.upsert_run_state(spark, b, state_dir)
+    want = latest_state(runs)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_write_source_rows(spark, sf001):
+    out = tempfile.mkdtemp(prefix="snapdiff-src-")
+    n = jobs.write_source_rows(spark, sf001, out)
+    assert spark.read.parquet(f"{out}/source_rows").count() == n["accepted"]
+    assert spark.read.parquet(f"{out}/quarantine_rows").count() == n["rejected"]
+
+
+def test_hot_duplicated_key_is_excluded(spark):
+    from snapdiff.operators.delta import reconcile
+    from snapdiff.operators.layouts import Layout
+    from snapdiff.operators.records import ParsePlan, accepted, frame_records
+
+    plan = ParsePlan([Layout.of("t", [("k", 1, 3, True), ("v", 4, 6, False)])])
+    # Made-up snapshots: one key repeated in a third of the old rows.
+    old = [b"HOT%03d" % i for i in range(300)] + [b"%03d%03d" % (i, i) for i in range(600)]
+    new = [b"%03d%03d" % (i, i + (i % 7 == 0)) for i in range(600)] + [b"HOT001"]
+
+    def parsed(values):
+        lines = spark.createDataFrame([(1, i, bytearray(v)) for i, v in enumerate(values)], "file_id bigint, line_no bigint, value binary")
+        return accepted(plan.parse(frame_records(lines).withColumn("layout_idx", F.lit(0))))
+
+    d = {r["composite_primary_key"]: r["change_type"] for r in reconcile(parsed(old), parsed(new)).collect()}
+    assert "HOT" not in d
+    assert d == {"%03d" % i: "modified" for i in range(600) if i % 7 == 0}
