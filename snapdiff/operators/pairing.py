@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.window import Window
 
 
 def byte_counts(files: DataFrame, group: Sequence[str], ident: str, name: str) -> DataFrame:

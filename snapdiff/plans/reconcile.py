@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapdiff.functions.sqltext import lit_sql
 from snapdiff.operators.delta import KEY, classify, delta_json, delta_maps, side_counts
 from snapdiff.operators.records import accepted
 from snapdiff.plans.context import Context
@@ -105,7 +106,7 @@ def formatting_only_changes(spark: SparkSession, base: str, old_file_id: int = 1
     branches = []
     for i, layout in enumerate(plan.layouts):
         items = ", ".join(
-            f"CASE WHEN NOT (old_raw[{plan.position[f.name]}] <=> new_raw[{plan.position[f.name]}]) THEN {lit(f.name)} END"
+            f"CASE WHEN NOT (old_raw[{plan.position[f.name]}] <=> new_raw[{plan.position[f.name]}]) THEN {lit_sql(f.name)} END"
             for f in layout.fields
         )
         branches.append(f"WHEN old_layout_idx = {i} THEN filter(array({items}), _x -> _x IS NOT NULL)")
@@ -113,12 +114,6 @@ def formatting_only_changes(spark: SparkSession, base: str, old_file_id: int = 1
     return same.select(KEY, fields.alias("fields")).where(F.size("fields") > 0)
 
 
-def lit(text: str) -> str:
-    from snapdiff.functions.sqltext import lit_sql
-
-    return lit_sql(text)
-
-
 def usable_pairs(ctx: Context, pairs: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Accepted pairs whose two files have a usable layout, with names, file
     ids and pair_key (the old file id: a file is in at most one pair)."""

@@ -7,7 +7,6 @@ delta_rows, processed_pairs, header_samples.  Each lives at
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from snapdiff.session import use_utc
 
