@@ -41,3 +41,51 @@ def test_pair_stream_equals_one_job(spark, sf001):
     want = reconcile.reconcile_landing_zone(spark, sf001)
     key = ["scheduled_id", "old_relative", "new_relative", "composite_primary_key", "change_type"]
     assert sorted(map(tuple, got.select(*key).collect())) == sorted(map(tuple, want.select(*key).collect()))
+
+
+def _landing_copy(spark, src, parts):
+    """A copy of the tables under a new folder; the tables named in parts are
+    written as several part files (one per filter), so a stream sees them
+    arrive one micro-batch at a time."""
+    import os
+
+    base = tempfile.mkdtemp(prefix="snapdiff-landing-")
+    for name in ("layouts", "schedules", "landed_files", "landed_lines", "comparison_runs", "delta_rows", "processed_pairs", "header_samples"):
+        df = spark.read.parquet(f"{src}/{name}.parquet")
+        if name in parts:
+            os.makedirs(f"{base}/{name}.parquet")
+            for i, cond in enumerate(parts[name]):
+                df.where(cond).coalesce(1).write.parquet(f"{base}/{name}.parquet/_tmp{i}")
+                f = [x for x in os.listdir(f"{base}/{name}.parquet/_tmp{i}") if x.endswith(".parquet")][0]
+                os.rename(f"{base}/{name}.parquet/_tmp{i}/{f}", f"{base}/{name}.parquet/part-{i}.parquet")
+        else:
+            df.write.parquet(f"{base}/{name}.parquet")
+    return base
+
+
+def test_ingest_over_several_batches_and_a_restart(spark, sf001):
+    import os
+    import shutil
+
+    base = _landing_copy(spark, sf001, {"landed_lines": ["file_id % 3 = 0", "file_id % 3 = 1"]})
+    out = tempfile.mkdtemp(prefix="snapdiff-stream-")
+    first = ingest.directory_ingest_stream(spark, base, out_dir=out).count()
+    # Lines of the remaining files land later; the restarted stream takes
+    # exactly those.
+    late = tempfile.mkdtemp(prefix="snapdiff-late-")
+    spark.read.parquet(f"{sf001}/landed_lines.parquet").where("file_id % 3 = 2").coalesce(1).write.parquet(late + "/x")
+    f = [x for x in os.listdir(late + "/x") if x.endswith(".parquet")][0]
+    shutil.copy(f"{late}/x/{f}", f"{base}/landed_lines.parquet/part-9.parquet")
+    got = ingest.directory_ingest_stream(spark, base, out_dir=out)
+    want = records.parse_records(spark, sf001)
+    cols = ["file_id", "line_no", "composite_primary_key", "data"]
+    assert first < want.count()
+    assert _norm(got.select(*cols)) == _norm(want.select(*cols))
+
+
+def test_pair_stream_with_new_files_arriving_later(spark, sf001):
+    base = _landing_copy(spark, sf001, {"landed_files": ["side = 'old'", "side = 'new'"]})
+    got = pairs.stream_pair_reconcile(spark, base)
+    want = reconcile.reconcile_landing_zone(spark, sf001)
+    key = ["scheduled_id", "old_relative", "new_relative", "composite_primary_key", "change_type"]
+    assert sorted(map(tuple, got.select(*key).collect())) == sorted(map(tuple, want.select(*key).collect()))
