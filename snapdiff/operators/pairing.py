@@ -163,3 +163,22 @@ def run_name(schedule_id: Column, chunks: Column) -> Column:
     letter or digit replaced by '_', cut to 100 characters."""
     body = F.regexp_replace(F.array_join(chunks, ""), "[^0-9A-Za-z]", "_")
     return F.substring(F.concat(F.lit("scheduled_"), schedule_id.cast("string"), F.lit("_"), body), 1, 100)
+
+
+def match_by_name(
+    old: DataFrame,
+    new: DataFrame,
+    group: Sequence[str] = (),
+    ident: str = "relative",
+    name: str = "filename",
+    exclude: DataFrame | None = None,
+    min_score: int = 1,
+) -> DataFrame:
+    """One-to-one pairing of two sets of names by greedy best resemblance:
+    group, step, old_<ident>, new_<ident>, score.  exclude holds
+    (group, old_<ident>, new_<ident>) pairs that may not be formed; min_score
+    drops weak candidates (1 keeps every pair sharing a byte)."""
+    cands = resemblance_scores(old, new, group, ident, name).where(F.col("score") >= min_score)
+    if exclude is not None:
+        cands = cands.join(exclude.select(*group, f"old_{ident}", f"new_{ident}"), [*group, f"old_{ident}", f"new_{ident}"], "left_anti")
+    return greedy_pairs(cands, group, f"old_{ident}", f"new_{ident}")

@@ -147,3 +147,10 @@ def rejected(parsed: DataFrame) -> DataFrame:
         F.col("error.field_end").alias("field_end"),
         reject_message(F.col("error.error"), F.col("error.field"), F.col("error.field_end")).alias("message"),
     )
+
+
+def parse_with(records: DataFrame, layout: Layout, record: str = "record", raw: bool = False) -> tuple[DataFrame, ParsePlan]:
+    """Parse records that all follow one layout (records from any source with a
+    binary record column); returns the parsed rows and the plan used."""
+    plan = ParsePlan([layout.validated()])
+    return plan.parse(records.withColumn("layout_idx", F.lit(0)), record=record, raw=raw), plan

@@ -19,6 +19,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapdiff.functions.text import UNICODE_WHITE_SPACE
 from snapdiff.operators.delta import KEY, classify, delta_json, side_counts
 from snapdiff.operators.ledger import next_run
 from snapdiff.operators.pairing import common_chunks, run_name
@@ -55,6 +56,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
+def _next_run_index(spark: SparkSession, out_dir: str) -> int:
+    m = None
+    if path_exists(spark, f"{out_dir}/comparison_runs"):
+        m = spark.read.parquet(f"{out_dir}/comparison_runs").agg(F.max("run_index")).first()[0]
+    return (m or 0) + 1
+
+
 def _next_delta_id(spark: SparkSession, out_dir: str) -> int:
     m = None
     if path_exists(spark, f"{out_dir}/delta_rows"):
@@ -110,7 +118,7 @@ def compare_files(
     files = {r["file_id"]: r for r in ctx.t.files.where(F.col("file_id").isin(old_file_id, new_file_id)).collect()}
     o, n = files.get(old_file_id), files.get(new_file_id)
     state = dict(
-        id=run_id, run_name=run_name.strip() or None,
+        id=run_id, run_index=_next_run_index(spark, out_dir), run_name=run_name.strip(UNICODE_WHITE_SPACE) or None,
         old_layout_id=None, new_layout_id=None,
         old_date_of_download=o["downloaded_at"] if o else None, new_date_of_download=n["downloaded_at"] if n else None,
         old_origin_file_name=o["filename"] if o else None, new_origin_file_name=n["filename"] if n else None,
@@ -211,8 +219,9 @@ def run_schedule(
         delta = classify(counts).join(named.select("pair_key", "comparison_id"), "pair_key")
         _write_delta(delta, ctx.plan, out_dir, _next_delta_id(spark, out_dir))
         per_pair = counts.groupBy("pair_key").agg(F.sum("o_n").alias("old_row_count"), F.sum("n_n").alias("new_row_count"))
+        first_index = _next_run_index(spark, out_dir)
         runs = named.join(per_pair, "pair_key", "left").select(
-            F.col("comparison_id").alias("id"), F.lit(None).cast("bigint").alias("run_index"), "run_name",
+            F.col("comparison_id").alias("id"), (F.lit(first_index) + F.col("step") - 1).cast("bigint").alias("run_index"), "run_name",
             F.lit(s["old_layout_id"]).alias("old_layout_id"), F.lit(s["new_layout_id"]).alias("new_layout_id"),
             F.lit(None).cast("timestamp").alias("old_date_of_download"), F.lit(None).cast("timestamp").alias("new_date_of_download"),
             F.col("old_filename").alias("old_origin_file_name"), F.col("new_filename").alias("new_origin_file_name"),

@@ -243,3 +243,25 @@ def approx_delta_counts(spark: SparkSession, base: str) -> DataFrame:
         "scheduled_id", "old_relative", "new_relative",
         *[f"coalesce({t}, 0L) AS {t}" for t in ("added", "removed", "modified")],
     )
+
+
+def reconcile_records(old_records: DataFrame, new_records: DataFrame, old_layout, new_layout) -> DataFrame:
+    """Delta of two record sets (binary column record) under their own layouts:
+    composite_primary_key, change_type, old_data, new_data, changed_fields.
+    Rejected records and keys repeated on a side take no part."""
+    from snapdiff.operators.records import ParsePlan
+
+    plan = ParsePlan([old_layout.validated(), new_layout.validated()])
+    idx = {old_layout.id: plan.index[old_layout.id], new_layout.id: plan.index[new_layout.id]}
+    o = old_records.select("record", F.lit(idx[old_layout.id]).alias("layout_idx"), F.lit("old").alias("side"))
+    n = new_records.select("record", F.lit(idx[new_layout.id]).alias("layout_idx"), F.lit("new").alias("side"))
+    parsed = accepted(plan.parse(o.unionByName(n)))
+    d = classify(side_counts(parsed, []))
+    return d.select(KEY, "change_type", *delta_maps(d, plan))
+
+
+def reconcile_paths(spark: SparkSession, old_path: str, new_path: str, old_layout, new_layout) -> DataFrame:
+    """Delta of two fixed-width text files (or folders of them) read from storage."""
+    from snapdiff.sources.files import read_records
+
+    return reconcile_records(read_records(spark, old_path), read_records(spark, new_path), old_layout, new_layout)

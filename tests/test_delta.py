@@ -119,3 +119,43 @@ def test_approx_delta_counts_equal_exact_counts(spark, sf001):
     assert set(got) == pairs
     for k, v in got.items():
         assert v == exact.get(k, {"added": 0, "removed": 0, "modified": 0})
+
+
+def test_reconcile_paths_across_layouts(spark):
+    import os
+    import tempfile
+
+    from snapdiff.operators.layouts import Layout
+
+    v1 = Layout.of("v1", [("id", 1, 3, True), ("name", 4, 8, False), ("bal", 9, 12, False), ("nation", 13, 14, False)], id="v1")
+    v2 = Layout.of("v2", [("name", 1, 5, False), ("id", 6, 8, True), ("bal", 9, 12, False), ("region", 13, 15, False)], id="v2")
+    v2_same = Layout.of("v2b", [("name", 1, 5, False), ("id", 6, 8, True), ("bal", 9, 12, False), ("nation", 13, 14, False)], id="v2b")
+    d = tempfile.mkdtemp(prefix="snapdiff-paths-")
+    # Made-up snapshot files: two layouts of the same records, CRLF endings on
+    # the new side, one record only on each side and one changed balance.
+    with open(f"{d}/old.dat", "wb") as f:
+        f.write(b"001alice  10DE\n002bob    20FR\n003carol  30IT\n")
+    with open(f"{d}/new.dat", "wb") as f:
+        f.write(b"alice001  10EUR\r\nbob  002  25EUR\r\ndave 004  40EUR\r\n")
+    with open(f"{d}/new_same.dat", "wb") as f:
+        f.write(b"alice001  10DE\nbob  002  20FR\ncarol003  30IT\n")
+    got = {r["composite_primary_key"]: (r["change_type"], dict(r["changed_fields"])) for r in RC.reconcile_paths(spark, f"{d}/old.dat", f"{d}/new.dat", v1, v2).collect()}
+    assert got["003"][0] == "removed" and got["004"][0] == "added"
+    # Fields present in one layout only always differ.
+    assert set(got["001"][1]) == {"nation", "region"}
+    assert set(got["002"][1]) == {"nation", "region", "bal"}
+    # Moving byte ranges without renaming changes nothing.
+    assert RC.reconcile_paths(spark, f"{d}/old.dat", f"{d}/new_same.dat", v1, v2_same).count() == 0
+    assert os.path.exists(f"{d}/old.dat")
+
+
+def test_match_by_name_with_min_score_and_exclusions(spark):
+    from snapdiff.operators.pairing import match_by_name
+
+    old = spark.createDataFrame([("g", "ABC_DEF_001.dat"), ("g", "XYZ.csv"), ("g", "~~~~")], "g string, relative string").withColumn("filename", F.col("relative"))
+    new = spark.createDataFrame([("g", "ABC_DEF_002.dat"), ("g", "xyz.CSV")], "g string, relative string").withColumn("filename", F.col("relative"))
+    got = [(r["old_relative"], r["new_relative"]) for r in match_by_name(old, new, ["g"]).orderBy("step").collect()]
+    assert got[0] == ("ABC_DEF_001.dat", "ABC_DEF_002.dat")
+    excl = spark.createDataFrame([("g", "ABC_DEF_001.dat", "ABC_DEF_002.dat")], "g string, old_relative string, new_relative string")
+    got = [(r["old_relative"], r["new_relative"]) for r in match_by_name(old, new, ["g"], exclude=excl, min_score=5).collect()]
+    assert ("ABC_DEF_001.dat", "ABC_DEF_002.dat") not in got
