@@ -31,7 +31,7 @@ def ledger_references(spark: SparkSession, base: str) -> DataFrame:
     return C.unknown_ledger_refs(t.delta_rows, t.processed_pairs, t.comparison_runs, t.schedules)
 
 
-# Reference SQL (DuckDB) for the integrity checks.
+# Expected-result SQL (DuckDB) for the integrity checks.
 LAYOUT_REFERENCES_SQL = """
 WITH refs AS (
   SELECT 'schedules' AS source, id::VARCHAR AS owner_id, 'old' AS role, old_layout_id AS layout_id FROM schedules

@@ -244,7 +244,7 @@ def approx_pair_candidates(
     return blocked_scores.unionByName(rest).where("score > 0")
 
 
-# Reference SQL (DuckDB) for the ledger and listing queries.
+# Expected-result SQL (DuckDB) for the ledger and listing queries.
 PROCESSED_PAIR_SET_SQL = """
 SELECT scheduled_id, old_filename, new_filename, min(processed_at) AS first_processed_at, count(*) AS copies,
        count(DISTINCT comparison_id) AS runs

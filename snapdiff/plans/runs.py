@@ -190,7 +190,7 @@ def delta_long_form(spark: SparkSession, base: str) -> DataFrame:
     ).select("delta_id", "comparison_id", "composite_primary_key", "change_type", "r.field", "r.old_value", "r.new_value")
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating what the
+# Expected-result SQL (DuckDB, tables as views under their names) stating what the
 # run-ledger queries return; tests compare the Spark jobs with it.
 _STATE_CTE = """
 state AS (

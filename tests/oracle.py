@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB and normalise rows of both engines."""
+"""Run expected-result SQL in DuckDB and normalise rows of both engines."""
 
 from __future__ import annotations
 

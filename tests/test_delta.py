@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapdiff.plans import reconcile as RC
-from tests.reference import delta, parsed_lines, table, WHITE_SPACE
+from tests.bruteforce import delta, parsed_lines, table, WHITE_SPACE
 
 
 def _side(base, file_id):
@@ -78,7 +78,7 @@ def test_json_export_decodes_to_the_maps(spark, sf001):
 def test_formatting_only_changes_brute_force(spark, sf001):
     from collections import Counter
 
-    from tests.reference import file_layouts, frame, parse_record
+    from tests.bruteforce import file_layouts, frame, parse_record
 
     fl = file_layouts(sf001)
     sides = {}

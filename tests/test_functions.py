@@ -8,7 +8,7 @@ from snapdiff.functions.jsontext import json_object_sql, quote_literal, quote_sq
 from snapdiff.functions.sqltext import lit_sql
 from snapdiff.functions.text import UNICODE_WHITE_SPACE, unicode_trim, utf16_length
 from snapdiff.functions.fingerprint import xxh3_hex
-from tests.reference import WHITE_SPACE
+from tests.bruteforce import WHITE_SPACE
 
 ODD_TEXTS = [
     "plain",

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from snapdiff.operators import layouts as LY
 from snapdiff.operators.layouts import Field, Layout
 from snapdiff.sources.tables import LAYOUTS_SCHEMA
-from tests.reference import layout_error, table
+from tests.bruteforce import layout_error, table
 
 
 def _row(id, name, fields):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from snapdiff.operators.pairing import common_blocks, greedy_pairs, resemblance_scores, run_name
 from snapdiff.plans import pairing as PL
-from tests.reference import byte_score, greedy, table
+from tests.bruteforce import byte_score, greedy, table
 
 
 def test_chunks_example():

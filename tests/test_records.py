@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from snapdiff.operators.layouts import Layout
 from snapdiff.operators.records import ParsePlan, accepted, frame_records, rejected
 from snapdiff.plans import records as R
-from tests.reference import frame, parse_record, parsed_lines, table
+from tests.bruteforce import frame, parse_record, parsed_lines, table
 
 # Made-up framing sample: CRLF, a lone CR inside a record, an empty line, an
 # invalid byte and a final line without terminator.
@@ -116,7 +116,7 @@ def test_approx_distinct_keys_within_bound(spark, sf01):
 
 
 def test_record_length_profile_brute_force(spark, sf001):
-    from tests.reference import file_layouts
+    from tests.bruteforce import file_layouts
 
     fl = file_layouts(sf001)
     want = {}

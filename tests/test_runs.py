@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from snapdiff.operators import ledger as L
 from snapdiff.plans import runs
 from snapdiff.sources.tables import COMPARISON_RUNS_SCHEMA
-from tests.reference import table
+from tests.bruteforce import table
 
 
 def _fold(rows):
