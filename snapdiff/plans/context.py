@@ -30,6 +30,7 @@ class Context:
         rows = self.t.schedules.select("old_layout_id", "new_layout_id").limit(MAX_SCHEDULES + 1).collect()
         if len(rows) > MAX_SCHEDULES:
             raise ValueError(f"more than {MAX_SCHEDULES} schedules to plan at once")
+        self._schedules_read = len(rows)
         used = sorted({i for r in rows for i in r if i is not None})
         return collect_layouts(self.t.layouts.where(F.col("id").isin(used)))
 
@@ -44,7 +45,9 @@ class Context:
 
     @cached_property
     def schedules_bound(self) -> int:
-        return self.t.schedules.count()
+        """Rows of schedules (known once the layouts are planned)."""
+        self.layouts
+        return self._schedules_read
 
     def file_layouts(self, files: DataFrame | None = None) -> DataFrame:
         """Distinct files with a usable layout: file_id, schedule_id, side, path,

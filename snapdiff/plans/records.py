@@ -147,10 +147,12 @@ def key_separator_collisions(spark: SparkSession, base: str) -> DataFrame:
     """Accepted records whose key field values contain the key separator
     U+001F: their composite keys are ambiguous and may equal another record's."""
     ctx = Context(spark, base)
-    plan = ctx.plan
-    branches = []
-    for i, layout in enumerate(plan.layouts):
-        tests = " OR ".join(f"instr(vals[{plan.position[f.name]}], char(31)) > 0" for f in layout.key_fields)
-        branches.append(f"WHEN layout_idx = {i} THEN ({tests})")
-    hit = F.expr("CASE " + " ".join(branches) + " END")
-    return accepted(ctx.parsed()).where(hit).select("file_id", "line_no", "composite_primary_key")
+    # A key of k fields holds k - 1 separators; any more come from the values.
+    seps = " ".join(f"WHEN layout_idx = {i} THEN {len(l.key_fields) - 1}" for i, l in enumerate(ctx.plan.layouts))
+    found = "length(composite_primary_key) - length(replace(composite_primary_key, char(31), ''))"
+    return (
+        accepted(ctx.parsed())
+        .select("file_id", "line_no", "composite_primary_key", "layout_idx")
+        .where(F.expr(f"{found} > CASE {seps} END"))
+        .select("file_id", "line_no", "composite_primary_key")
+    )

@@ -135,11 +135,23 @@ def test_record_length_profile_brute_force(spark, sf001):
 
 
 def test_key_separator_collisions(spark):
-    from snapdiff.operators.layouts import Layout
-
-    plan = ParsePlan([Layout.of("t", [("a", 1, 3, True), ("b", 4, 6, False)])])
-    # Made-up records: the second holds the key separator inside its key field.
-    recs = frame_records(_lines(spark, [b"abcxyz", b"a\x1fbxyz", b"abcx\x1fz"])).withColumn("layout_idx", F.lit(0))
-    parsed = accepted(plan.parse(recs))
-    hit = F.expr(f"instr(vals[{plan.position['a']}], char(31)) > 0")
-    assert [r["line_no"] for r in parsed.where(hit).collect()] == [2]
+    import datetime as dt
+    import tempfile
+
+    from snapdiff.sources import tables as T
+
+    base = tempfile.mkdtemp(prefix="snapdiff-landing-")
+    now = dt.datetime(2026, 1, 1)
+    fields = [dict(name="a", start=1, end=3, is_primary_key=True), dict(name="b", start=4, end=6, is_primary_key=True), dict(name="v", start=7, end=8, is_primary_key=False)]
+    spark.createDataFrame([("L", "lay", fields, now)], T.LAYOUTS_SCHEMA).write.parquet(f"{base}/layouts.parquet")
+    spark.createDataFrame(
+        [(1, "s", "daily", now, "/o", "/n", "L", "L", "/a", "pending", now, None, None)], T.SCHEDULES_SCHEMA
+    ).write.parquet(f"{base}/schedules.parquet")
+    spark.createDataFrame([(7, 1, "old", "/o/f", "f", "f", now, None)], T.LANDED_FILES_SCHEMA).write.parquet(f"{base}/landed_files.parquet")
+    # Made-up records: line 2 has the key separator inside its first key field.
+    lines = [b"abcdefxx", b"a\x1fcdefxx", b"abcde\x1fxx", b"abcdefx\x1f"]
+    spark.createDataFrame([(7, i + 1, bytearray(v)) for i, v in enumerate(lines)], T.LANDED_LINES_SCHEMA).write.parquet(
+        f"{base}/landed_lines.parquet"
+    )
+    got = sorted(r["line_no"] for r in R.key_separator_collisions(spark, base).collect())
+    assert got == [2, 3]
