@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from snapdiff.session import checkpoint_root
+
 
 def byte_counts(files: DataFrame, group: Sequence[str], ident: str, name: str) -> DataFrame:
     """(group, ident, byte, m): how often each byte value occurs in the UTF-8
@@ -66,7 +68,7 @@ def greedy_pairs(
     left: str,
     right: str,
     score: str = "score",
-    checkpoint=lambda df: df.checkpoint(eager=True),
+    checkpoint=None,
 ) -> DataFrame:
     """Greedy one-to-one matching of candidate pairs, by descending score and
     then ascending left and right; returns the accepted pairs with step, the
@@ -77,6 +79,9 @@ def greedy_pairs(
     kept otherwise.  One checkpoint per round (to the shared checkpoint
     folder) keeps lineage short, so a lost executor recomputes at most one
     round."""
+    if checkpoint is None:
+        checkpoint_root(candidates.sparkSession)
+        checkpoint = lambda df: df.checkpoint(eager=True)
     g = ", ".join(f"`{c}`" for c in group)
     sc, lc, rc = f"`{score}`", f"`{left}`", f"`{right}`"
     first_left = f"row_number() OVER (PARTITION BY {g}, {lc} ORDER BY {sc} DESC, {rc} ASC) = 1"

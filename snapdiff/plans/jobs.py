@@ -27,6 +27,7 @@ from snapdiff.operators.records import reject_message
 from snapdiff.plans.context import Context
 from snapdiff.plans.pairing import accepted_pairs, merged_ledger
 from snapdiff.plans.reconcile import parsed_pairs, usable_pairs
+from snapdiff.session import checkpoint_root
 from snapdiff.sources.tables import COMPARISON_RUNS_SCHEMA
 
 
@@ -112,6 +113,7 @@ def compare_files(
     the first rejected record or repeated key (nothing but the created state
     is written).  Returns the run's response: id, old_rows, new_rows, added,
     removed, modified."""
+    checkpoint_root(spark)
     ctx = Context(spark, base)
     run_id = str(uuid.uuid4())
     started = _now()
@@ -195,6 +197,7 @@ def run_schedule(
     (matching/old|new/relative; a pair whose second move fails has its first
     move undone and is not recorded), record the pairs, and append the
     schedule's new state.  Returns the accepted pairs with their run ids."""
+    checkpoint_root(spark)
     ctx = Context(spark, base)
     cycle = _now()
     sched = ctx.t.schedules.where(F.col("id") == schedule_id).collect()
@@ -276,6 +279,7 @@ def write_source_rows(spark: SparkSession, base: str, out_dir: str) -> dict:
     """Parse every landed record once and keep the result: accepted records
     under out_dir/source_rows (partitioned by file_id), rejected ones under
     out_dir/quarantine_rows with their error.  Returns the two row counts."""
+    checkpoint_root(spark)
     ctx = Context(spark, base)
     parsed = ctx.parsed().checkpoint(eager=True)
     ok = parsed.where("error IS NULL").select("file_id", "line_no", KEY, ctx.plan.layout_map().alias("data"))

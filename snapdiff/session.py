@@ -31,10 +31,13 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (spark.checkpoint.dir
-    or the context's checkpoint directory)."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    or the context's checkpoint directory).  When only the setting is present,
+    the context is pointed at it so DataFrame.checkpoint() can use it."""
+    sc = spark.sparkContext
+    conf = spark.conf.get("spark.checkpoint.dir", None)
+    if sc.getCheckpointDir() is None and conf:
+        sc.setCheckpointDir(conf)
+    root = conf or sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "no checkpoint directory: set spark.checkpoint.dir to a shared folder"

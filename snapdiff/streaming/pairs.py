@@ -16,7 +16,7 @@ from snapdiff.operators.delta import KEY, delta_maps
 from snapdiff.plans.context import Context
 from snapdiff.plans.pairing import accepted_pairs
 from snapdiff.plans.reconcile import _landing_rows
-from snapdiff.session import new_work_dir
+from snapdiff.session import checkpoint_root, new_work_dir
 from snapdiff.sources.tables import LANDED_FILES_SCHEMA, stream_path
 from snapdiff.streaming.common import read_batches, run_available, write_batch
 
@@ -32,6 +32,7 @@ def _earlier(spark: SparkSession, path: str, batch_id: int, schema: str) -> Data
 
 
 def start_pair_reconcile(spark: SparkSession, base: str, out_dir: str, max_files_per_trigger: int | None = 1):
+    checkpoint_root(spark)
     ctx = Context(spark, base)
     plan = ctx.plan
     reader = spark.readStream.schema(LANDED_FILES_SCHEMA)
