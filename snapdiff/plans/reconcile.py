@@ -13,14 +13,13 @@ from snapdiff.plans.context import Context
 from snapdiff.plans.pairing import _with_names, accepted_pairs
 from snapdiff.session import broadcast_if_small
 
-DELTA_COLUMNS = ["composite_primary_key", "change_type", "old_data", "new_data", "changed_fields"]
-
-
 def _pair_side_counts(ctx: Context, old_file_id: int, new_file_id: int, extra=()) -> DataFrame:
     """side_counts of two files read in one filtered scan."""
-    fl = ctx.file_layouts().where(F.col("file_id").isin(old_file_id, new_file_id))
-    side = F.when(F.col("file_id") == old_file_id, "old").otherwise("new")
-    tags = fl.select("file_id", "layout_idx", side.alias("side"))
+    fl = ctx.file_layouts().where(F.col("file_id").isin(old_file_id, new_file_id)).select("file_id", "layout_idx")
+    # One tag per side, so a file compared with itself counts on both sides.
+    tags = fl.where(F.col("file_id") == old_file_id).withColumn("side", F.lit("old")).unionByName(
+        fl.where(F.col("file_id") == new_file_id).withColumn("side", F.lit("new"))
+    )
     parsed = accepted(ctx.parsed(file_ids=[old_file_id, new_file_id], files=tags, carry=("side",), raw="raw" in extra))
     # Both files must have a usable layout, else nothing is compared.
     usable = tags.agg(F.count_distinct("side").alias("_sides"))

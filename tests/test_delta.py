@@ -159,3 +159,9 @@ def test_match_by_name_with_min_score_and_exclusions(spark):
     excl = spark.createDataFrame([("g", "ABC_DEF_001.dat", "ABC_DEF_002.dat")], "g string, old_relative string, new_relative string")
     got = [(r["old_relative"], r["new_relative"]) for r in match_by_name(old, new, ["g"], exclude=excl, min_score=5).collect()]
     assert ("ABC_DEF_001.dat", "ABC_DEF_002.dat") not in got
+
+
+def test_file_against_itself_counts_both_sides(spark, sf001):
+    r = RC.delta_counts(spark, sf001, 1, 1).first()
+    assert r["old_rows"] == r["new_rows"] == len(_side(sf001, 1))
+    assert r["added"] == r["removed"] == r["modified"] == 0
