@@ -82,7 +82,7 @@ def filename_pairing(spark: SparkSession, base: str) -> DataFrame:
     return accepted_pairs(Landing(spark, base))
 
 
-def _with_names(t: Landing | DataFrame, pairs: DataFrame) -> DataFrame:
+def with_file_names(t: Landing | DataFrame, pairs: DataFrame) -> DataFrame:
     """Accepted pairs with both files' names, paths and ids."""
     files = _files(t)
     o = files.where("side = 'old'").select(*GROUP, F.col("relative").alias("old_relative"), F.col("filename").alias("old_filename"), F.col("path").alias("old_path"), F.col("file_id").alias("old_file_id"))
@@ -93,7 +93,7 @@ def _with_names(t: Landing | DataFrame, pairs: DataFrame) -> DataFrame:
 def common_chunks(spark: SparkSession, base: str) -> DataFrame:
     """Shared filename blocks of each accepted pair, by position in the old name."""
     t = Landing(spark, base)
-    p = _with_names(t, accepted_pairs(t))
+    p = with_file_names(t, accepted_pairs(t))
     return p.select(*GROUP, "old_relative", "new_relative", P.common_chunks(F.col("old_filename"), F.col("new_filename")).alias("chunks"))
 
 
@@ -161,7 +161,7 @@ def record_processed_pairs(spark: SparkSession, base: str) -> DataFrame:
 def archive_targets(spark: SparkSession, base: str) -> DataFrame:
     """Where both files of each accepted pair move after reconciliation."""
     t = Landing(spark, base)
-    p = _with_names(t, accepted_pairs(t)).join(
+    p = with_file_names(t, accepted_pairs(t)).join(
         t.schedules.select(F.col("id").alias("scheduled_id"), "archive_path"), "scheduled_id"
     )
     return p.select(

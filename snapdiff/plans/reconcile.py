@@ -10,7 +10,7 @@ from snapdiff.functions.sqltext import lit_sql
 from snapdiff.operators.delta import KEY, classify, delta_json, delta_maps, side_counts
 from snapdiff.operators.records import accepted
 from snapdiff.plans.context import Context
-from snapdiff.plans.pairing import _with_names, accepted_pairs
+from snapdiff.plans.pairing import with_file_names, accepted_pairs
 from snapdiff.session import broadcast_if_small
 
 def _pair_side_counts(ctx: Context, old_file_id: int, new_file_id: int, extra=()) -> DataFrame:
@@ -116,7 +116,7 @@ def formatting_only_changes(spark: SparkSession, base: str, old_file_id: int = 1
 def usable_pairs(ctx: Context, pairs: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Accepted pairs whose two files have a usable layout, with names, file
     ids and pair_key (the old file id: a file is in at most one pair)."""
-    named = _with_names(ctx.t if files is None else files, pairs)
+    named = with_file_names(ctx.t if files is None else files, pairs)
     fl = ctx.file_layouts(files).select("file_id")
     return (
         named.join(fl.withColumnRenamed("file_id", "old_file_id"), "old_file_id", "left_semi")
@@ -196,7 +196,7 @@ def feed_change_summary(spark: SparkSession, base: str) -> DataFrame:
     counts = delta.groupBy("pair_key").agg(
         *[F.count_if(F.col("change_type") == t).alias(t) for t in ("added", "removed", "modified")]
     )
-    per_pair = _with_names(ctx.t, pairs).withColumn("pair_key", F.col("old_file_id")).join(counts, "pair_key", "left")
+    per_pair = with_file_names(ctx.t, pairs).withColumn("pair_key", F.col("old_file_id")).join(counts, "pair_key", "left")
     return per_pair.groupBy("scheduled_id", F.to_date("new_modified_at").alias("day")).agg(
         F.count(F.lit(1)).alias("pairs"),
         *[F.coalesce(F.sum(t), F.lit(0)).cast("bigint").alias(t) for t in ("added", "removed", "modified")],
@@ -206,7 +206,7 @@ def feed_change_summary(spark: SparkSession, base: str) -> DataFrame:
 def snapshot_size_drift(spark: SparkSession, base: str) -> DataFrame:
     """Accepted record counts of each paired old and new file and their ratio."""
     ctx = Context(spark, base)
-    pairs = _with_names(ctx.t, accepted_pairs(ctx.t))
+    pairs = with_file_names(ctx.t, accepted_pairs(ctx.t))
     ids = pairs.select(F.col("old_file_id").alias("file_id")).unionByName(pairs.select(F.col("new_file_id").alias("file_id")))
     fl = ctx.file_layouts().join(ids, "file_id", "left_semi")
     rows = accepted(ctx.parsed(files=fl)).groupBy("file_id").agg(F.count(F.lit(1)).alias("n"))
