@@ -71,7 +71,7 @@ def test_accepted_catalog_keeps_earliest_per_trimmed_name(spark, sf01):
 # Blank characters of header lines (the JavaScript whitespace class).
 HEADER_BLANK = {chr(c) for c in [0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0xA0, 0x1680, 0x2028, 0x2029, 0x202F, 0x205F, 0x3000, 0xFEFF]} | {
     chr(c) for c in range(0x2000, 0x200B)
-}    　﻿") | {chr(c) for c in range(0x2000, 0x200B)}
+}
 
 
 def _infer(text):

@@ -42,7 +42,7 @@ def test_fold_merges_partial_states(spark, sf01):
 def test_duration_labels_and_next_run(spark):
     df = spark.createDataFrame([(None,), (0,), (59_999,), (3_723_000,), (86_400_000,)], "ms bigint")
     got = [r[0] for r in df.select(L.duration_label(F.col("ms"))).collect()]
-    assert got == ["—", "0m 0s", "0m 59s", "1h 2m 3s", "24h 0m 0s"]
+    assert got == ["\u2014", "0m 0s", "0m 59s", "1h 2m 3s", "24h 0m 0s"]
     t = spark.createDataFrame(
         [(dt.datetime(2025, 1, 31, 6, 30), f) for f in ("daily", "weekly", "monthly", "one_time")], "run_at timestamp, f string"
     )
