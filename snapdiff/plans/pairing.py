@@ -278,3 +278,16 @@ SELECT f.file_id, f.schedule_id AS scheduled_id, f.side, f.relative,
        count(DISTINCT (e.old_filename, e.new_filename)) AS pairs, max(e.processed_at) AS last_processed_at
 FROM f JOIN e ON e.scheduled_id = f.schedule_id AND e.side = f.side AND e.relative = f.relative
 GROUP BY ALL"""
+
+
+def late_landed_files(spark: SparkSession, base: str, min_delay_hours: int = 24) -> DataFrame:
+    """Landed files that appeared in the landing zone (modified_at) at least
+    min_delay_hours after their declared download time, per schedule and side:
+    late deliveries can pair with the wrong counterpart or miss a cycle."""
+    t = Landing(spark, base)
+    delay = "(unix_micros(modified_at) - unix_micros(downloaded_at)) / 3600000000.0D"
+    return (
+        t.files.where("downloaded_at IS NOT NULL")
+        .selectExpr("file_id", "schedule_id AS scheduled_id", "side", "relative", "downloaded_at", "modified_at", f"{delay} AS delay_hours")
+        .where(F.col("delay_hours") >= min_delay_hours)
+    )

@@ -290,3 +290,17 @@ SELECT id, frequency, run_at,
                  WHEN 'monthly' THEN run_at + INTERVAL 1 MONTH ELSE run_at END AS next_run_at,
   CASE WHEN frequency = 'one_time' THEN 'completed' ELSE 'pending' END AS next_status
 FROM schedules"""
+
+
+def run_throughput(spark: SparkSession, base: str) -> DataFrame:
+    """Per finished run: records loaded (old + new rows) per second of
+    processing, to size schedules and spot slow comparisons.  Runs with a
+    zero duration get a null rate."""
+    s = L.latest_state(Landing(spark, base).comparison_runs).where(
+        "processing_duration_ms IS NOT NULL AND old_row_count IS NOT NULL AND new_row_count IS NOT NULL"
+    )
+    return s.selectExpr(
+        "id", "run_name", "processing_started_at", "processing_duration_ms",
+        "old_row_count + new_row_count AS rows_loaded",
+        "CASE WHEN processing_duration_ms > 0 THEN (old_row_count + new_row_count) * 1000.0D / processing_duration_ms END AS rows_per_second",
+    )

@@ -61,3 +61,28 @@ def test_long_form_covers_every_field(spark, sf01):
         else:
             want += len(set(json.loads(d["old_data"] or "{}")) | set(json.loads(d["new_data"] or "{}")))
     assert runs.delta_long_form(spark, sf01).count() == want
+
+
+def test_run_throughput(spark, sf01):
+    got = {r["id"]: r for r in runs.run_throughput(spark, sf01).collect()}
+    state = {r["id"]: r for r in runs.run_latest_state(spark, sf01).collect()}
+    for k, r in got.items():
+        s = state[k]
+        assert r["rows_loaded"] == s["old_row_count"] + s["new_row_count"]
+        if s["processing_duration_ms"]:
+            assert abs(r["rows_per_second"] - r["rows_loaded"] * 1000 / s["processing_duration_ms"]) < 1e-6
+    assert set(got) == {k for k, s in state.items() if s["processing_duration_ms"] is not None and s["old_row_count"] is not None and s["new_row_count"] is not None}
+
+
+def test_late_landed_files(spark, sf01):
+    from snapdiff.plans.pairing import late_landed_files
+
+    want = set()
+    seen = set()
+    for f in table(sf01, "landed_files"):
+        if f["file_id"] in seen or f["downloaded_at"] is None:
+            continue
+        seen.add(f["file_id"])
+        if (f["modified_at"] - f["downloaded_at"]).total_seconds() >= 24 * 3600:
+            want.add(f["file_id"])
+    assert {r["file_id"] for r in late_landed_files(spark, sf01).collect()} == want
