@@ -113,3 +113,35 @@ def test_blocked_candidates_keep_every_best_pair(spark, sf01):
         best_old[(s, o)] = max(best_old.get((s, o), 0), v)
     for (s, o), v in best_old.items():
         assert any(k[0] == s and k[1] == o for k in cand)
+
+
+def test_blocking_prunes_large_schedules(spark, sf001):
+    import datetime as dt
+    import tempfile
+
+    from snapdiff.sources import tables as T
+
+    base = tempfile.mkdtemp(prefix="snapdiff-landing-")
+    for name in ("layouts", "schedules", "processed_pairs", "landed_lines"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{base}/{name}.parquet")
+    now = dt.datetime(2026, 1, 1)
+    rng = random.Random(5)
+    rows = []
+    # Made-up listing: 200 accounts per side, old names upper case with one
+    # date, new names lower case with the next date and another extension.
+    ids = rng.sample(range(1000, 9999), 200)
+    for i, acct in enumerate(ids):
+        rows.append((i + 1, 101, "old", f"/o/ACCT_{acct}_20261130.dat", f"ACCT_{acct}_20261130.dat", f"ACCT_{acct}_20261130.dat", now, None))
+        rows.append((1000 + i, 101, "new", f"/n/acct_{acct}_20261201.txt", f"acct_{acct}_20261201.txt", f"acct_{acct}_20261201.txt", now, None))
+    spark.createDataFrame(rows, T.LANDED_FILES_SCHEMA).write.parquet(f"{base}/landed_files.parquet")
+    cand = PL.approx_pair_candidates(spark, base).where("scheduled_id = 101")
+    n = cand.count()
+    assert n < 200 * 200 / 10
+    assert cand.select("old_relative").distinct().count() == 200
+    from snapdiff.operators.pairing import greedy_pairs
+
+    blocked = {(r["old_relative"], r["new_relative"]) for r in greedy_pairs(cand, ["scheduled_id"], "old_relative", "new_relative").collect()}
+    # Pairing over the blocked candidates finds every account's counterpart;
+    # byte counts alone confuse accounts whose digits are permutations.
+    assert len(blocked) == 200
+    assert all(o.split("_")[1] == n.split("_")[1] for o, n in blocked)
