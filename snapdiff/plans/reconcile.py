@@ -14,16 +14,17 @@ from snapdiff.plans.pairing import with_file_names, accepted_pairs
 from snapdiff.session import broadcast_if_small
 
 def _pair_side_counts(ctx: Context, old_file_id: int, new_file_id: int, extra=()) -> DataFrame:
-    """side_counts of two files read in one filtered scan."""
+    """side_counts of two files read in one filtered scan.  The layouts of the
+    two requested files are looked up first (two rows); if either file has no
+    usable layout nothing is compared."""
     fl = ctx.file_layouts().where(F.col("file_id").isin(old_file_id, new_file_id)).select("file_id", "layout_idx")
-    # One tag per side, so a file compared with itself counts on both sides.
-    tags = fl.where(F.col("file_id") == old_file_id).withColumn("side", F.lit("old")).unionByName(
-        fl.where(F.col("file_id") == new_file_id).withColumn("side", F.lit("new"))
-    )
+    found = {r["file_id"]: r["layout_idx"] for r in fl.collect()}
+    rows = []
+    if old_file_id in found and new_file_id in found:
+        # One tag per side, so a file compared with itself counts on both sides.
+        rows = [(old_file_id, found[old_file_id], "old"), (new_file_id, found[new_file_id], "new")]
+    tags = ctx.spark.createDataFrame(rows, "file_id bigint, layout_idx int, side string")
     parsed = accepted(ctx.parsed(file_ids=[old_file_id, new_file_id], files=tags, carry=("side",), raw="raw" in extra))
-    # Both files must have a usable layout, else nothing is compared.
-    usable = tags.agg(F.count_distinct("side").alias("_sides"))
-    parsed = parsed.join(F.broadcast(usable), F.col("_sides") == 2, "left_semi")
     return side_counts(parsed, [], extra=extra)
 
 
