@@ -89,3 +89,15 @@ def test_pair_stream_with_new_files_arriving_later(spark, sf001):
     want = reconcile.reconcile_landing_zone(spark, sf001)
     key = ["scheduled_id", "old_relative", "new_relative", "composite_primary_key", "change_type"]
     assert sorted(map(tuple, got.select(*key).collect())) == sorted(map(tuple, want.select(*key).collect()))
+
+
+def test_ledger_streams_resume_without_repeating(spark, sf001):
+    out_state = tempfile.mkdtemp(prefix="snapdiff-state-")
+    out_counts = tempfile.mkdtemp(prefix="snapdiff-counts-")
+    first_state = ledger.stream_run_ledger_state(spark, sf001, out_dir=out_state)
+    first_counts = ledger.stream_delta_counts(spark, sf001, out_dir=out_counts)
+    a, b = sorted(map(tuple, first_state.collect()), key=repr), sorted(map(tuple, first_counts.collect()), key=repr)
+    again_state = ledger.stream_run_ledger_state(spark, sf001, out_dir=out_state)
+    again_counts = ledger.stream_delta_counts(spark, sf001, out_dir=out_counts)
+    assert sorted(map(tuple, again_state.collect()), key=repr) == a
+    assert sorted(map(tuple, again_counts.collect()), key=repr) == b
