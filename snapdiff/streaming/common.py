@@ -34,8 +34,10 @@ def latest_per_key(df: DataFrame, keys, order: str = "batch_id") -> DataFrame:
     return df.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank", order)
 
 
-def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    r = spark.read
-    if schema:
-        r = r.schema(schema)
-    return r.option("basePath", path).parquet(f"{path}/batch_id=*")
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All batch folders of an output (empty when no batch wrote yet)."""
+    from snapdiff.plans.jobs import path_exists
+
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(f"{path}/batch_id=*")

@@ -34,8 +34,15 @@ def start_run_state(spark: SparkSession, base: str, out_dir: str, max_files_per_
     )
 
 
+STATE_SCHEMA = (
+    "id STRING, run_index BIGINT, run_name STRING, processing_started_at TIMESTAMP, processing_duration_ms BIGINT, "
+    "old_row_count BIGINT, new_row_count BIGINT, last_recorded_at TIMESTAMP, batch_id BIGINT"
+)
+COUNTS_SCHEMA = "comparison_id STRING, added BIGINT, removed BIGINT, modified BIGINT, batch_id BIGINT"
+
+
 def current_run_state(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_per_key(read_batches(spark, f"{out_dir}/state"), ["id"])
+    return latest_per_key(read_batches(spark, f"{out_dir}/state", STATE_SCHEMA), ["id"])
 
 
 def stream_run_ledger_state(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
@@ -61,5 +68,5 @@ def stream_delta_counts(spark: SparkSession, base: str, out_dir: str | None = No
     """Running added, removed and modified counts per run from the delta stream."""
     out_dir = out_dir or new_work_dir(spark, "delta-counts")
     run_available(start_delta_counts(spark, base, out_dir), spark)
-    cur = latest_per_key(read_batches(spark, f"{out_dir}/counts"), ["comparison_id"])
+    cur = latest_per_key(read_batches(spark, f"{out_dir}/counts", COUNTS_SCHEMA), ["comparison_id"])
     return cur.select("comparison_id", *[F.col(c).cast("bigint").alias(c) for c in ("added", "removed", "modified")])

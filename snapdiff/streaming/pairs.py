@@ -21,13 +21,14 @@ from snapdiff.sources.tables import LANDED_FILES_SCHEMA, stream_path
 from snapdiff.streaming.common import read_batches, run_available, write_batch
 
 LEDGER_SCHEMA = "scheduled_id BIGINT, old_filename STRING, new_filename STRING, batch_id BIGINT"
+DELTA_SCHEMA = (
+    "scheduled_id BIGINT, old_relative STRING, new_relative STRING, score BIGINT, composite_primary_key STRING, "
+    "change_type STRING, old_data MAP<STRING,STRING>, new_data MAP<STRING,STRING>, "
+    "changed_fields MAP<STRING,STRUCT<old:STRING,new:STRING>>, batch_id BIGINT"
+)
 
 
 def _earlier(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
-    from snapdiff.plans.jobs import path_exists
-
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
     return read_batches(spark, path, schema).where(F.col("batch_id") < batch_id)
 
 
@@ -70,4 +71,4 @@ def stream_pair_reconcile(spark: SparkSession, base: str, out_dir: str | None =
     """Delta rows of every pair formed while files arrive, with the pair."""
     out_dir = out_dir or new_work_dir(spark, "pair-stream")
     run_available(start_pair_reconcile(spark, base, out_dir), spark)
-    return read_batches(spark, f"{out_dir}/delta").drop("batch_id")
+    return read_batches(spark, f"{out_dir}/delta", DELTA_SCHEMA).drop("batch_id")
