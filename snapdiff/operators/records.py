@@ -103,7 +103,10 @@ class ParsePlan:
             f"WHEN {ident(layout_idx)} = {i} THEN {self._branch_sql(l, rec, raw)}" for i, l in enumerate(self.layouts)
         )
         if not branches:
-            raise ValueError("no usable layout to parse with")
+            # No usable layout: no record can be parsed, the columns stay null.
+            empty = "named_struct('error', CAST(NULL AS STRUCT<error: STRING, field: STRING, field_end: INT>), 'key', CAST(NULL AS STRING), 'vals', CAST(array() AS ARRAY<STRING>)"
+            empty += ", 'raw', CAST(array() AS ARRAY<STRING>))" if raw else ")"
+            branches = f"WHEN false THEN {empty}"
         cols = [F.col("_p.error").cast(ERROR_TYPE).alias("error"), F.col("_p.key").alias("composite_primary_key"), F.col("_p.vals").alias("vals")]
         if raw:
             cols.append(F.col("_p.raw").alias("raw"))
@@ -121,6 +124,8 @@ class ParsePlan:
         for i, layout in enumerate(self.layouts):
             entries = ", ".join(f"{lit_sql(f.name)}, {ident(vals)}[{self.position[f.name]}]" for f in layout.fields)
             branches.append(f"WHEN {ident(layout_idx)} = {i} THEN map({entries})")
+        if not branches:
+            return F.expr("CAST(NULL AS MAP<STRING, STRING>)")
         return F.expr("CASE " + " ".join(branches) + " END")
 
     def value(self, vals: Column, name: str) -> Column:

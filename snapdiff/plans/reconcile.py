@@ -110,7 +110,7 @@ def formatting_only_changes(spark: SparkSession, base: str, old_file_id: int = 1
             for f in layout.fields
         )
         branches.append(f"WHEN old_layout_idx = {i} THEN filter(array({items}), _x -> _x IS NOT NULL)")
-    fields = F.expr("CASE " + " ".join(branches) + " END")
+    fields = F.expr("CASE " + " ".join(branches) + " END") if branches else F.expr("CAST(array() AS ARRAY<STRING>)")
     return same.select(KEY, fields.alias("fields")).where(F.size("fields") > 0)
 
 

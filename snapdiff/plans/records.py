@@ -128,8 +128,9 @@ def record_length_profile(spark: SparkSession, base: str) -> DataFrame:
     files = ctx.file_layouts().select("file_id", "layout_idx")
     width = " ".join(f"WHEN layout_idx = {i} THEN {max(f.end for f in l.fields)}" for i, l in enumerate(ctx.plan.layouts))
     recs = frame(ctx.t.landed_lines).join(broadcast_if_small(files, bound=ctx.files_bound), "file_id")
+    width_sql = f"CASE {width} END" if width else "CAST(NULL AS INT)"
     return (
-        recs.selectExpr("file_id", "octet_length(record) AS n", f"CASE {width} END AS width")
+        recs.selectExpr("file_id", "octet_length(record) AS n", f"{width_sql} AS width")
         .groupBy("file_id")
         .agg(
             F.expr("count(1) AS records"),
@@ -153,6 +154,6 @@ def key_separator_collisions(spark: SparkSession, base: str) -> DataFrame:
     return (
         accepted(ctx.parsed())
         .select("file_id", "line_no", "composite_primary_key", "layout_idx")
-        .where(F.expr(f"{found} > CASE {seps} END"))
+        .where(F.expr(f"{found} > CASE {seps} END" if seps else "false"))
         .select("file_id", "line_no", "composite_primary_key")
     )
