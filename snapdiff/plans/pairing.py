@@ -280,14 +280,16 @@ FROM f JOIN e ON e.scheduled_id = f.schedule_id AND e.side = f.side AND e.relati
 GROUP BY ALL"""
 
 
-def late_landed_files(spark: SparkSession, base: str, min_delay_hours: int = 24) -> DataFrame:
-    """Landed files that appeared in the landing zone (modified_at) at least
-    min_delay_hours after their declared download time, per schedule and side:
-    late deliveries can pair with the wrong counterpart or miss a cycle."""
+def waiting_landed_files(spark: SparkSession, base: str) -> DataFrame:
+    """Landed files that were already in the landing zone when their schedule
+    last ran (modified_at before last_run_at) and are still there: deliveries
+    a cycle did not pair or archive, with the days they have waited up to that
+    run."""
     t = Landing(spark, base)
-    delay = "(unix_micros(modified_at) - unix_micros(downloaded_at)) / 3600000000.0D"
+    s = t.schedules.where("last_run_at IS NOT NULL").selectExpr("id AS schedule_id", "last_run_at")
+    waited = "(unix_micros(last_run_at) - unix_micros(modified_at)) / 86400000000.0D"
     return (
-        t.files.where("downloaded_at IS NOT NULL")
-        .selectExpr("file_id", "schedule_id AS scheduled_id", "side", "relative", "downloaded_at", "modified_at", f"{delay} AS delay_hours")
-        .where(F.col("delay_hours") >= min_delay_hours)
+        t.files.join(s, "schedule_id")
+        .where("modified_at < last_run_at")
+        .selectExpr("file_id", "schedule_id AS scheduled_id", "side", "relative", "modified_at", "last_run_at", f"{waited} AS waited_days")
     )

@@ -16,7 +16,7 @@ JOBS = [
     pairing.landed_file_listing, pairing.filename_resemblance_scores, pairing.filename_pairing,
     pairing.common_chunks, pairing.scheduled_run_names, pairing.no_resemblance_files, pairing.unpaired_files,
     pairing.processed_pair_set, pairing.record_processed_pairs, pairing.archive_targets,
-    pairing.stale_landed_files, pairing.approx_pair_candidates, pairing.late_landed_files,
+    pairing.stale_landed_files, pairing.approx_pair_candidates, pairing.waiting_landed_files,
     runs.run_latest_state, runs.run_delta_counts, runs.duration_labels, runs.next_run_at, runs.unfinished_runs,
     runs.run_count_consistency, runs.field_change_frequency, runs.key_change_history,
     runs.monthly_change_volume, runs.run_history, runs.comparison_summary, runs.run_delta_review,

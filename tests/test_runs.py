@@ -74,15 +74,11 @@ def test_run_throughput(spark, sf01):
     assert set(got) == {k for k, s in state.items() if s["processing_duration_ms"] is not None and s["old_row_count"] is not None and s["new_row_count"] is not None}
 
 
-def test_late_landed_files(spark, sf01):
-    from snapdiff.plans.pairing import late_landed_files
-
-    want = set()
-    seen = set()
-    for f in table(sf01, "landed_files"):
-        if f["file_id"] in seen or f["downloaded_at"] is None:
-            continue
-        seen.add(f["file_id"])
-        if (f["modified_at"] - f["downloaded_at"]).total_seconds() >= 24 * 3600:
-            want.add(f["file_id"])
-    assert {r["file_id"] for r in late_landed_files(spark, sf01).collect()} == want
+def test_waiting_landed_files(spark, sf01):
+    from snapdiff.plans.pairing import waiting_landed_files
+
+    last = {s["id"]: s["last_run_at"] for s in table(sf01, "schedules") if s["last_run_at"] is not None}
+    want = {f["file_id"] for f in table(sf01, "landed_files") if f["schedule_id"] in last and f["modified_at"] < last[f["schedule_id"]]}
+    got = waiting_landed_files(spark, sf01).collect()
+    assert {r["file_id"] for r in got} == want
+    assert all(r["waited_days"] > 0 for r in got)
