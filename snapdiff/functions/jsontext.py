@@ -57,11 +57,6 @@ def quote_or_null_sql(x: str) -> str:
     return f"coalesce({quote_sql(x)}, 'null')"
 
 
-def compact_key_order(names: Sequence[str]) -> list[str]:
-    """Keys ascending by their UTF-8 bytes."""
-    return sorted(names, key=lambda n: n.encode("utf-8"))
-
-
 def stored_key_order(names: Sequence[str]) -> list[str]:
     """Keys by UTF-8 byte length, then bytes (the order of stored delta JSON)."""
     return sorted(names, key=lambda n: (len(n.encode("utf-8")), n.encode("utf-8")))

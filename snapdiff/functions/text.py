@@ -31,11 +31,6 @@ def strip_one_cr(record: Column) -> Column:
     ).otherwise(record)
 
 
-def byte_slice(record: Column, start: int, end: int) -> Column:
-    """Bytes start..end (1-based, inclusive) of a binary column."""
-    return F.substring(record, start, end - start + 1)
-
-
 def utf16_length(col: Column) -> Column:
     """Length of a string in UTF-16 code units (a character outside the Basic
     Multilingual Plane counts twice)."""

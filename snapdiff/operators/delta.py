@@ -99,11 +99,3 @@ def delta_json(delta: DataFrame, plan) -> list[Column]:
         f"CASE WHEN change_type = 'modified' THEN {json_object_sql(changed, compact=False)} ELSE '{{}}' END"
     )
     return [side("old_vals").alias("old_data"), side("new_vals").alias("new_data"), changed_text.alias("changed_fields")]
-
-
-def change_counts(delta: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """added, removed and modified per group (zeros are filled by the caller's
-    join when a group has no rows)."""
-    return delta.groupBy(*by).agg(
-        *[F.count_if(F.col("change_type") == t).alias(t) for t in ("added", "removed", "modified")]
-    )

@@ -155,3 +155,13 @@ def test_key_separator_collisions(spark):
     )
     got = sorted(r["line_no"] for r in R.key_separator_collisions(spark, base).collect())
     assert got == [2, 3]
+
+
+def test_parse_with_one_layout(spark):
+    from snapdiff.operators.layouts import Layout
+    from snapdiff.operators.records import parse_with
+
+    recs = frame_records(_lines(spark, [b"01ALICE123", b"02BOB  456"]))
+    parsed, plan = parse_with(recs, Layout.of("t", [("branch", 1, 2, True), ("name", 3, 7, False), ("account", 8, 10, True)]))
+    got = {r["composite_primary_key"]: r["data"] for r in parsed.select("composite_primary_key", plan.layout_map().alias("data")).collect()}
+    assert got == {"01\x1f123": {"branch": "01", "name": "ALICE", "account": "123"}, "02\x1f456": {"branch": "02", "name": "BOB", "account": "456"}}
