@@ -165,3 +165,18 @@ def test_file_against_itself_counts_both_sides(spark, sf001):
     r = RC.delta_counts(spark, sf001, 1, 1).first()
     assert r["old_rows"] == r["new_rows"] == len(_side(sf001, 1))
     assert r["added"] == r["removed"] == r["modified"] == 0
+
+
+def test_landing_zone_equals_each_pair_alone(spark, sf001):
+    from snapdiff.plans import pairing
+    from snapdiff.sources.tables import Landing
+
+    t = Landing(spark, sf001)
+    pairs = pairing.with_file_names(t, pairing.accepted_pairs(t)).collect()
+    whole = {}
+    for r in RC.reconcile_landing_zone(spark, sf001).collect():
+        whole.setdefault((r["scheduled_id"], r["old_relative"]), set()).add((r["composite_primary_key"], r["change_type"]))
+    assert pairs
+    for p in pairs:
+        alone = {(r["composite_primary_key"], r["change_type"]) for r in RC.reconcile_file_pair(spark, sf001, p["old_file_id"], p["new_file_id"]).collect()}
+        assert whole.get((p["scheduled_id"], p["old_relative"]), set()) == alone
