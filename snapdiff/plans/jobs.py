@@ -322,3 +322,23 @@ def _list(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(p)
+
+
+def run_all_schedules(spark: SparkSession, base: str, out_dir: str, archive: bool = False) -> dict:
+    """One cycle of every schedule into the same outputs (one delta partitioned
+    by run and change type, one run per pair, pairs recorded once).  A schedule
+    that fails is marked failed and the others still run.  Returns schedule id
+    -> 'completed' / 'pending' (next cycle due) or the error message."""
+    checkpoint_root(spark)
+    ids = [r["id"] for r in Context(spark, base).t.schedules.select("id").orderBy("id").limit(100_001).collect()]
+    if len(ids) > 100_000:
+        raise ValueError("too many schedules for one landing-zone cycle")
+    out = {}
+    for sid in ids:
+        try:
+            run_schedule(spark, base, sid, out_dir, archive=archive)
+            state = spark.read.parquet(f"{out_dir}/schedule_states").where(F.col("id") == sid)
+            out[sid] = state.orderBy(F.col("last_run_at").desc()).first()["status"]
+        except Exception as e:
+            out[sid] = f"failed: {e}"[:200]
+    return out

@@ -98,3 +98,13 @@ def test_hot_duplicated_key_is_excluded(spark):
     d = {r["composite_primary_key"]: r["change_type"] for r in reconcile(parsed(old), parsed(new)).collect()}
     assert "HOT" not in d
     assert d == {"%03d" % i: "modified" for i in range(600) if i % 7 == 0}
+
+
+def test_all_schedules_continue_past_a_failure(spark, sf001):
+    out = tempfile.mkdtemp(prefix="snapdiff-job-")
+    status = jobs.run_all_schedules(spark, sf001, out)
+    assert status[105].startswith("failed")
+    assert all(not v.startswith("failed") for k, v in status.items() if k != 105)
+    assert status[102] == "completed"
+    ledger = spark.read.parquet(f"{out}/processed_pairs")
+    assert ledger.count() == ledger.select("scheduled_id", "old_filename", "new_filename").distinct().count()
