@@ -108,3 +108,10 @@ def test_all_schedules_continue_past_a_failure(spark, sf001):
     assert status[102] == "completed"
     ledger = spark.read.parquet(f"{out}/processed_pairs")
     assert ledger.count() == ledger.select("scheduled_id", "old_filename", "new_filename").distinct().count()
+
+
+def test_blank_run_name_is_refused_before_writing(spark, sf001):
+    out = tempfile.mkdtemp(prefix="snapdiff-job-")
+    with pytest.raises(ValueError):
+        jobs.compare_files(spark, sf001, 1, 2, out, run_name=" 　\t")
+    assert not os.path.exists(f"{out}/comparison_runs")
