@@ -113,5 +113,5 @@ def test_all_schedules_continue_past_a_failure(spark, sf001):
 def test_blank_run_name_is_refused_before_writing(spark, sf001):
     out = tempfile.mkdtemp(prefix="snapdiff-job-")
     with pytest.raises(ValueError):
-        jobs.compare_files(spark, sf001, 1, 2, out, run_name=" 　\t")
+        jobs.compare_files(spark, sf001, 1, 2, out, run_name=" \u3000\t")
     assert not os.path.exists(f"{out}/comparison_runs")
