@@ -115,3 +115,40 @@ def test_blank_run_name_is_refused_before_writing(spark, sf001):
     with pytest.raises(ValueError):
         jobs.compare_files(spark, sf001, 1, 2, out, run_name=" \u3000\t")
     assert not os.path.exists(f"{out}/comparison_runs")
+
+
+def test_schedule_cycle_archives_both_files(spark):
+    import datetime as dt
+
+    from snapdiff.sources import tables as T
+
+    root = tempfile.mkdtemp(prefix="snapdiff-zone-")
+    base = f"{root}/tables"
+    now = dt.datetime(2026, 1, 1)
+    fields = [dict(name="id", start=1, end=3, is_primary_key=True), dict(name="v", start=4, end=6, is_primary_key=False)]
+    spark.createDataFrame([("L", "lay", fields, now)], T.LAYOUTS_SCHEMA).write.parquet(f"{base}/layouts.parquet")
+    spark.createDataFrame(
+        [(7, "s", "weekly", now, f"{root}/old", f"{root}/new", "L", "L", f"{root}/archive", "pending", now, None, None)],
+        T.SCHEDULES_SCHEMA,
+    ).write.parquet(f"{base}/schedules.parquet")
+    # Made-up delivery: one old and one new file, both present on disk.
+    files = {1: ("old", "d/ACC_1.dat", b"001aaa\n002bbb\n"), 2: ("new", "d/acc_1.txt", b"001aaa\n002bbc\n003ccc\n")}
+    rows, lines = [], []
+    for fid, (side, rel, data) in files.items():
+        os.makedirs(os.path.dirname(f"{root}/{side}/{rel}"), exist_ok=True)
+        with open(f"{root}/{side}/{rel}", "wb") as f:
+            f.write(data)
+        rows.append((fid, 7, side, f"{root}/{side}/{rel}", rel, rel.split("/")[-1], now, None))
+        lines += [(fid, i + 1, bytearray(l)) for i, l in enumerate(data.splitlines())]
+    spark.createDataFrame(rows, T.LANDED_FILES_SCHEMA).write.parquet(f"{base}/landed_files.parquet")
+    spark.createDataFrame(lines, T.LANDED_LINES_SCHEMA).write.parquet(f"{base}/landed_lines.parquet")
+    spark.createDataFrame([], T.PROCESSED_PAIRS_SCHEMA).write.parquet(f"{base}/processed_pairs.parquet")
+    out = f"{root}/out"
+    pairs = jobs.run_schedule(spark, base, 7, out, archive=True).collect()
+    assert [(p["old_relative"], p["new_relative"]) for p in pairs] == [("d/ACC_1.dat", "d/acc_1.txt")]
+    assert os.path.exists(f"{root}/archive/matching/old/d/ACC_1.dat")
+    assert os.path.exists(f"{root}/archive/matching/new/d/acc_1.txt")
+    assert not os.path.exists(f"{root}/old/d/ACC_1.dat") and not os.path.exists(f"{root}/new/d/acc_1.txt")
+    assert spark.read.parquet(f"{out}/processed_pairs").count() == 1
+    delta = {r["composite_primary_key"]: r["change_type"] for r in spark.read.parquet(f"{out}/delta_rows").collect()}
+    assert delta == {"002": "modified", "003": "added"}
