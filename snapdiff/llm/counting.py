@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapdiff.llm.personal import personal_spans
-from snapdiff.llm.tokens import tokenizer
+from snapdiff.llm.tokens import ranked
 
 #: Least characters of a leaf.
 LEAF = 400
@@ -103,7 +103,7 @@ def redactions(text: str) -> list[Edit]:
     return out
 
 
-def count_after_edits(docs: DataFrame, tokenizer_file: str, edits_of=redactions) -> DataFrame:
+def count_after_edits(docs: DataFrame, rank_file: str, edits_of=redactions) -> DataFrame:
     """Count the tokens of each whole text before and after edits to it; by default
     those that mask personal data.  `edits_of` gives a text's edits.
 
@@ -114,7 +114,8 @@ def count_after_edits(docs: DataFrame, tokenizer_file: str, edits_of=redactions)
     ignored, and an empty table gives no rows."""
 
     def count(texts: list[str]) -> list[int]:
-        return [len(e) for e in tokenizer(tokenizer_file).encode_batch(texts, add_special_tokens=False)]
+        encoder = ranked(rank_file)
+        return [len(encoder.encode_to_numpy(t, allowed_special="all")) for t in texts]
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

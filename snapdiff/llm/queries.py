@@ -42,7 +42,7 @@ def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
 
 def token_counts_after_masking(spark: SparkSession, base: str) -> DataFrame:
     """Token counts of all documents before and after personal data is masked."""
-    return counting.count_after_edits(texts(spark, base), vocabulary("byte_bpe_50k.json"))
+    return counting.count_after_edits(texts(spark, base), vocabulary("byte_bpe_50k.tiktoken"))
 
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import os
 from collections.abc import Iterable, Iterator
 from functools import cache
@@ -37,3 +38,19 @@ def encode(texts: Iterable[str], path: str, end_id: int | None = None) -> Iterat
 def _ids(texts: list[str], path: str, end_id: int | None) -> Iterator[np.ndarray]:
     for found in tokenizer(path).encode_batch(texts, add_special_tokens=False):
         yield np.array(found.ids if end_id is None else [*found.ids, end_id], "<u4")
+
+
+#: How byte-level vocabularies split a text before merging.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"
+
+
+@cache
+def ranked(path: str):
+    """The encoder of a file of byte strings and their ranks.  It gives the same ids as
+    the tokenizer file of that vocabulary, several times as fast."""
+    import tiktoken
+
+    with open(path, "rb") as file:
+        ranks = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, file)}
+    return tiktoken.Encoding("ranked", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})

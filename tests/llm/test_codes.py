@@ -9,11 +9,12 @@ import random
 import numpy as np
 from tokenizers import Tokenizer
 
-from snapdiff.llm import bpe, counting, vectors
+from snapdiff.llm import bpe, counting, tokens, vectors
 from tests.llm.texts import SCHEMA, corpus, rows
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 WORDS, BYTES = (os.path.join(FOLDER, f) for f in ("word_bpe_49k.json", "byte_bpe_50k.json"))
+RANKS = os.path.join(FOLDER, "byte_bpe_50k.tiktoken")
 ODD = [
     "Hello, WORLD!! it's 2024 don't", "<|endoftext|> a<|startoftext|>b <|endoftext|>", "ΣΑΣ İstanbul ǅ ﬁ ß", "é Å Å",
     "日本語 テスト 한국어", "a\x1cb\x1d!\x85? x​y", "x" * 3000, "؀́\U0001f600👩‍👩‍👧", "l'll 'S 'RE we'Ve", "①Ⅷ½ 12345",
@@ -37,6 +38,14 @@ def test_ids_and_decoded_text_equal_the_library(spark):
         assert row.decoded_sha256 == hashlib.sha256(row.decoded.encode()).hexdigest()
 
 
+def test_both_encoders_of_a_vocabulary_agree():
+    r = random.Random(5)
+    library, encoder = Tokenizer.from_file(BYTES), tokens.ranked(RANKS)
+    for text in [*corpus(6), *ODD, *(odd_text(r) for _ in range(2000))]:
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        assert encoder.encode(text or "", allowed_special="all") == ids, text
+
+
 def test_counts_after_edits_equal_a_fresh_count():
     r = random.Random(1)
     library = Tokenizer.from_file(BYTES)
@@ -59,7 +68,7 @@ def test_counts_after_edits_equal_a_fresh_count():
 def test_counts_of_a_table(spark):
     # The address is made up for the test.
     docs = rows(["write to jane.doe@mail.example today " * 60, None, "", "plain"])
-    got = {r.doc_id: r for r in counting.count_after_edits(spark.createDataFrame(docs, SCHEMA), BYTES).collect()}
+    got = {r.doc_id: r for r in counting.count_after_edits(spark.createDataFrame(docs, SCHEMA), RANKS).collect()}
     count = lambda t: len(Tokenizer.from_file(BYTES).encode(t, add_special_tokens=False))
     assert (got[0].n_tokens, got[0].n_edits, got[0].n_tokens_after) == (count(docs[0][1]), 60, count("write to <email> today " * 60))
     assert [got[i].n_tokens for i in (1, 2, 3)] == [0, 0, 1]
