@@ -104,6 +104,8 @@ def _records(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The records of a folder that `write_sequences` made: doc_id, start, n_tokens and
-    ids (little-endian 32-bit), each found where the index says it is."""
-    index = spark.read.parquet(f"{folder}/index").select("file", "offset", "start")
-    return _records(spark, folder).join(index, ["file", "offset"]).select("doc_id", "start", "n_tokens", "ids")
+    ids (little-endian 32-bit).  The index tells where each file's tokens start; it is
+    joined with a row for each file, so the ids themselves stay where they are read."""
+    first = spark.read.parquet(f"{folder}/index").groupBy("file").agg(F.min("start").alias("first"))
+    start = (F.col("first") + F.col("before")).alias("start")
+    return _records(spark, folder).join(F.broadcast(first), "file").select("doc_id", start, "n_tokens", "ids")
