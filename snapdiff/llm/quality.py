@@ -30,7 +30,7 @@ class Rule:
 RULES = [
     Rule("symbols", "n_symbols > 0.1 * n_words"),
     Rule("word_length", "word_chars < 2 * n_words or word_chars > 15 * n_words"),
-    Rule("repeated_lines", "n_dup_lines > 0.3 * n_lines"),
+    Rule("repeated_lines", "n_dup_lines > 0.5 * n_lines"),
     Rule("few_letters", r"size(filter(words, w -> w rlike '\\p{L}')) < 0.7 * n_words"),
     Rule("cut_lines", r"size(filter(lines, l -> l rlike '(\\.\\.\\.|…)[\\x20\\x09-\\x0D]*$')) > 0.3 * n_lines"),
 ]
