@@ -23,6 +23,7 @@ def missing_layout_refs(layouts: DataFrame, schedules: DataFrame, runs: DataFram
                 F.col(f"{role}_layout_id").alias("layout_id"),
             )
             refs = r if refs is None else refs.unionByName(r)
+    refs = refs.where(F.col("layout_id").isNotNull())  # a run that found no layout refers to none
     known = layouts.select(F.col("id").alias("layout_id"))
     return refs.join(known, "layout_id", "left_anti").select("source", "owner_id", "role", "layout_id").distinct()
 

@@ -39,9 +39,6 @@ LAYOUT_SCHEMA = T.StructType(
     ]
 )
 
-# Catalogs larger than this are not collected to plan a parse.
-MAX_PLANNED_LAYOUTS = 5_000
-
 
 @dataclass(frozen=True)
 class Field:
@@ -164,16 +161,13 @@ def name_conflicts(layouts: DataFrame) -> DataFrame:
     )
 
 
-def collect_layouts(layouts: DataFrame, max_layouts: int = MAX_PLANNED_LAYOUTS) -> dict[str, Layout]:
+def collect_layouts(layouts: DataFrame) -> dict[str, Layout]:
     """Valid layouts of a catalog, keyed by id, for planning parse projections.
 
     A layout that fails validation is not usable, as when it is fetched for a
-    run.  The catalog is configuration; its size is checked before it is
-    collected, and the collected rows are validated with Layout.error (the
+    run.  The layouts are configuration that plans a parse, and are validated with Layout.error (the
     same rules as layout_error)."""
-    rows = layouts.select("id", "name", "fields").limit(max_layouts + 1).collect()
-    if len(rows) > max_layouts:
-        raise ValueError(f"layout catalog exceeds {max_layouts} layouts")
+    rows = layouts.select("id", "name", "fields").collect()
     out = {}
     for r in rows:
         fields = tuple(
@@ -239,13 +233,15 @@ def infer_fields_from_header(headers: DataFrame, id_col: str = "sample_id", text
     """Propose fields from a header line: each run of non-blank characters with
     the blanks after it becomes one field.
 
-    Only the first line counts (text up to the first LF, less a CR before it).
+    Only the first line counts: the text up to the first LF, less one CR right before
+    it.  Without an LF the whole text counts, with any CR at its end.
     Positions are 1-based UTF-16 code units; keys are all false."""
     from snapdiff.functions.text import utf16_length
 
     blank = "[" + "".join("\\x{%04x}" % ord(c) for c in HEADER_BLANKS) + "]"
     nonblank = "[^" + blank[1:]
-    line = F.regexp_replace(F.regexp_extract(F.col(text_col), "^([^\\n]*)", 1), "\\r$", "")
+    text = F.col(text_col)
+    line = F.when(text.contains("\n"), F.regexp_extract(text, "^([^\\n]*?)\\r?\\n", 1)).otherwise(text)
     tokens = F.regexp_extract_all(line, F.lit(f"{nonblank}+{blank}*"), 0)
     lead = utf16_length(F.regexp_extract(line, f"^{blank}*", 0))
     lens = F.transform(tokens, lambda t: utf16_length(t))

@@ -82,10 +82,10 @@ def greedy_pairs(
     if checkpoint is None:
         checkpoint_root(candidates.sparkSession)
         checkpoint = lambda df: df.checkpoint(eager=True)
-    g = ", ".join(f"`{c}`" for c in group)
+    over = lambda *also: "PARTITION BY " + ", ".join([*(f"`{c}`" for c in group), *also]) if group or also else ""
     sc, lc, rc = f"`{score}`", f"`{left}`", f"`{right}`"
-    first_left = f"row_number() OVER (PARTITION BY {g}, {lc} ORDER BY {sc} DESC, {rc} ASC) = 1"
-    first_right = f"row_number() OVER (PARTITION BY {g}, {rc} ORDER BY {sc} DESC, {lc} ASC) = 1"
+    first_left = f"row_number() OVER ({over(lc)} ORDER BY {sc} DESC, {rc} ASC) = 1"
+    first_right = f"row_number() OVER ({over(rc)} ORDER BY {sc} DESC, {lc} ASC) = 1"
     cols = [*group, left, right, score]
     cands = candidates.select(*cols)
     accepted: list[DataFrame] = []
@@ -95,8 +95,8 @@ def greedy_pairs(
             .selectExpr(*[f"`{c}`" for c in cols], "_fl AND _fr AS _acc")
             .selectExpr(
                 "*",
-                f"max(CAST(_acc AS INT)) OVER (PARTITION BY {g}, {rc}) AS _touch_r",
-                f"max(CAST(_acc AS INT)) OVER (PARTITION BY {g}, {lc}) AS _touch_l",
+                f"max(CAST(_acc AS INT)) OVER ({over(rc)}) AS _touch_r",
+                f"max(CAST(_acc AS INT)) OVER ({over(lc)}) AS _touch_l",
             )
         )
         round_pairs = marked.where("_acc").select(*cols)
@@ -110,7 +110,7 @@ def greedy_pairs(
         out = accepted[0]
         for a in accepted[1:]:
             out = out.unionByName(a)
-    return out.selectExpr("*", f"CAST(row_number() OVER (PARTITION BY {g} ORDER BY {sc} DESC, {lc} ASC, {rc} ASC) AS INT) AS step")
+    return out.selectExpr("*", f"CAST(row_number() OVER ({over()} ORDER BY {sc} DESC, {lc} ASC, {rc} ASC) AS INT) AS step")
 
 
 def common_blocks(a: bytes, b: bytes) -> list[bytes]:

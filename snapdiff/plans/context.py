@@ -14,10 +14,6 @@ from snapdiff.operators.records import ParsePlan
 from snapdiff.sources.tables import Landing
 
 
-# Schedules read to plan one job; a job over more is split by schedule.
-MAX_SCHEDULES = 100_000
-
-
 class Context:
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
@@ -25,14 +21,9 @@ class Context:
 
     @cached_property
     def layouts(self):
-        """Usable layouts that some schedule refers to.  Schedules are
-        configuration; their number is checked before their ids are read."""
-        rows = self.t.schedules.select("old_layout_id", "new_layout_id").limit(MAX_SCHEDULES + 1).collect()
-        if len(rows) > MAX_SCHEDULES:
-            raise ValueError(f"more than {MAX_SCHEDULES} schedules to plan at once")
-        self._schedules_read = len(rows)
-        used = sorted({i for r in rows for i in r if i is not None})
-        return collect_layouts(self.t.layouts.where(F.col("id").isin(used)))
+        """Usable layouts that some schedule refers to."""
+        used = self.t.schedules.select(F.explode(F.array("old_layout_id", "new_layout_id")).alias("id"))
+        return collect_layouts(self.t.layouts.join(used, "id", "left_semi"))
 
     @cached_property
     def plan(self) -> ParsePlan:
@@ -45,9 +36,8 @@ class Context:
 
     @cached_property
     def schedules_bound(self) -> int:
-        """Rows of schedules (known once the layouts are planned)."""
-        self.layouts
-        return self._schedules_read
+        """Rows of schedules."""
+        return self.t.schedules.count()
 
     def file_layouts(self, files: DataFrame | None = None) -> DataFrame:
         """Distinct files with a usable layout: file_id, schedule_id, side, path,

@@ -73,15 +73,13 @@ def _next_delta_id(spark: SparkSession, out_dir: str) -> int:
 
 def _quarantine(parsed: DataFrame, by: list[str]) -> DataFrame:
     """Rejected records plus accepted records whose key repeats in their file."""
-    from pyspark.sql.window import Window
-
     bad = parsed.where(F.col("error").isNotNull()).select(
         "file_id", "line_no", F.col("error.error").alias("error"), F.col("error.field").alias("field"),
         reject_message(F.col("error.error"), F.col("error.field"), F.col("error.field_end")).alias("message"),
     )
     ok = parsed.where(F.col("error").isNull())
-    w = Window.partitionBy("file_id", KEY)
-    dup = ok.withColumn("_n", F.count(F.lit(1)).over(w)).where("_n > 1").select(
+    repeated = ok.groupBy("file_id", KEY).count().where("count > 1").drop("count")
+    dup = ok.join(repeated, ["file_id", KEY]).select(
         "file_id", "line_no", F.lit("duplicate_key").alias("error"), F.lit(None).cast("string").alias("field"),
         F.concat(F.lit("duplicate key "), F.col(KEY)).alias("message"),
     )
@@ -203,7 +201,10 @@ def run_schedule(
     sched = ctx.t.schedules.where(F.col("id") == schedule_id).collect()
     if not sched:
         raise ValueError(f"unknown schedule {schedule_id}")
-    s = sched[0]
+    s = sched[0].asDict()
+    if path_exists(spark, f"{out_dir}/schedule_states"):
+        latest = spark.read.parquet(f"{out_dir}/schedule_states").where(F.col("id") == schedule_id)
+        s |= next((r.asDict() for r in latest.orderBy(F.desc("last_run_at")).select("run_at").take(1)), {})
     if path_exists(spark, f"{out_dir}/processed_pairs"):
         recorded = spark.read.parquet(f"{out_dir}/processed_pairs").select("scheduled_id", "old_filename", "new_filename")
     else:
@@ -226,14 +227,16 @@ def run_schedule(
         runs = named.join(per_pair, "pair_key", "left").select(
             F.col("comparison_id").alias("id"), (F.lit(first_index) + F.col("step") - 1).cast("bigint").alias("run_index"), "run_name",
             F.lit(s["old_layout_id"]).alias("old_layout_id"), F.lit(s["new_layout_id"]).alias("new_layout_id"),
-            F.lit(None).cast("timestamp").alias("old_date_of_download"), F.lit(None).cast("timestamp").alias("new_date_of_download"),
+            F.lit(cycle).alias("old_date_of_download"), F.lit(cycle).alias("new_date_of_download"),
             F.col("old_filename").alias("old_origin_file_name"), F.col("new_filename").alias("new_origin_file_name"),
             F.lit(cycle).alias("processing_started_at"), F.lit(None).cast("bigint").alias("processing_duration_ms"),
             F.coalesce("old_row_count", F.lit(0)).cast("bigint").alias("old_row_count"),
             F.coalesce("new_row_count", F.lit(0)).cast("bigint").alias("new_row_count"),
             F.lit(_now()).alias("recorded_at"),
         )
-        runs.write.mode("append").parquet(f"{out_dir}/comparison_runs")
+        none = F.lit(None).cast("bigint")
+        created = runs.withColumns({"old_row_count": none, "new_row_count": none, "recorded_at": F.lit(cycle)})
+        created.unionByName(runs).write.mode("append").parquet(f"{out_dir}/comparison_runs")
         done = named
         if archive:
             moved = []
@@ -261,7 +264,7 @@ def run_schedule(
             "recorded_at", F.lit(finished)
         ).write.mode("append").parquet(f"{out_dir}/comparison_runs")
         status_row = ctx.t.schedules.where(F.col("id") == schedule_id).select(
-            "id", next_run(F.col("run_at"), F.col("frequency")).alias("run_at"),
+            "id", next_run(F.lit(s["run_at"]).cast("timestamp"), F.col("frequency")).alias("run_at"),
             F.when(F.col("frequency") == "one_time", "completed").otherwise("pending").alias("status"),
             F.lit(cycle).alias("last_run_at"), F.lit(None).cast("string").alias("error_message"),
         )
@@ -269,7 +272,7 @@ def run_schedule(
         return named.select("scheduled_id", "step", "old_relative", "new_relative", "score", "comparison_id", "run_name")
     except Exception as e:
         spark.createDataFrame(
-            [(schedule_id, s["run_at"], "failed", cycle, str(e)[:1000])],
+            [(schedule_id, s["run_at"], "failed", cycle, str(e))],
             "id bigint, run_at timestamp, status string, last_run_at timestamp, error_message string",
         ).write.mode("append").parquet(f"{out_dir}/schedule_states")
         raise
@@ -330,9 +333,7 @@ def run_all_schedules(spark: SparkSession, base: str, out_dir: str, archive: boo
     that fails is marked failed and the others still run.  Returns schedule id
     -> 'completed' / 'pending' (next cycle due) or the error message."""
     checkpoint_root(spark)
-    ids = [r["id"] for r in Context(spark, base).t.schedules.select("id").orderBy("id").limit(100_001).collect()]
-    if len(ids) > 100_000:
-        raise ValueError("too many schedules for one landing-zone cycle")
+    ids = [r["id"] for r in Context(spark, base).t.schedules.select("id").orderBy("id").collect()]
     out = {}
     for sid in ids:
         try:
@@ -340,5 +341,5 @@ def run_all_schedules(spark: SparkSession, base: str, out_dir: str, archive: boo
             state = spark.read.parquet(f"{out_dir}/schedule_states").where(F.col("id") == sid)
             out[sid] = state.orderBy(F.col("last_run_at").desc()).first()["status"]
         except Exception as e:
-            out[sid] = f"failed: {e}"[:200]
+            out[sid] = f"failed: {e}"
     return out

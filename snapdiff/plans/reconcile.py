@@ -3,6 +3,8 @@ of the landing zone in one job, and the summaries built on them."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -222,6 +224,10 @@ def snapshot_size_drift(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+# A hash of an array skips nulls, so each value is marked: a renamed field differs.
+VALUE_HASH = "xxhash64(transform(vals, v -> coalesce(concat('=', v), '')))"
+
+
 def approx_delta_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per accepted pair, added, removed and modified counts computed on keys
     and 64-bit value hashes only (late materialisation): the delta itself and
@@ -230,7 +236,7 @@ def approx_delta_counts(spark: SparkSession, base: str) -> DataFrame:
     ctx = Context(spark, base)
     pairs = accepted_pairs(ctx.t)
     usable = usable_pairs(ctx, pairs)
-    parsed = parsed_pairs(ctx, usable).withColumn("vals", F.xxhash64("vals"))
+    parsed = parsed_pairs(ctx, usable).withColumn("vals", F.expr(VALUE_HASH))
     c = side_counts(parsed, ["pair_key"])
     ok = "o_n <= 1 AND n_n <= 1"
     counts = c.groupBy("pair_key").agg(
@@ -251,10 +257,10 @@ def reconcile_records(old_records: DataFrame, new_records: DataFrame, old_layout
     Rejected records and keys repeated on a side take no part."""
     from snapdiff.operators.records import ParsePlan
 
-    plan = ParsePlan([old_layout.validated(), new_layout.validated()])
-    idx = {old_layout.id: plan.index[old_layout.id], new_layout.id: plan.index[new_layout.id]}
-    o = old_records.select("record", F.lit(idx[old_layout.id]).alias("layout_idx"), F.lit("old").alias("side"))
-    n = new_records.select("record", F.lit(idx[new_layout.id]).alias("layout_idx"), F.lit("new").alias("side"))
+    # Told apart by side: the two layouts may share a name or an id.
+    plan = ParsePlan([replace(old_layout.validated(), id="old"), replace(new_layout.validated(), id="new")])
+    o = old_records.select("record", F.lit(plan.index["old"]).alias("layout_idx"), F.lit("old").alias("side"))
+    n = new_records.select("record", F.lit(plan.index["new"]).alias("layout_idx"), F.lit("new").alias("side"))
     parsed = accepted(plan.parse(o.unionByName(n)))
     d = classify(side_counts(parsed, []))
     return d.select(KEY, "change_type", *delta_maps(d, plan))

@@ -164,8 +164,9 @@ def run_delta_review(spark: SparkSession, base: str, comparison_id: str | None =
             .select("comparison_id")
         )
     else:
-        pick = spark.createDataFrame([(comparison_id,)], "comparison_id string")
-    return _decoded(d.join(F.broadcast(pick), "comparison_id")).select(
+        pick = None
+    own = d.where(F.col("comparison_id") == comparison_id) if pick is None else d.join(F.broadcast(pick), "comparison_id")
+    return _decoded(own).select(
         "id", "composite_primary_key", "change_type", "old_data", "new_data", "changed_fields"
     ).orderBy("id")
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdiff.functions.sqltext import lit_sql
 from snapdiff.operators.records import frame_records
 
 
@@ -39,11 +38,12 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
         .load(root)
         .select("path", "modificationTime", "length")
     )
-    # Listed paths are fully qualified (file:/..., hdfs://...); the relative
-    # path is what follows the root inside it.
+    # Listed paths are fully qualified (file:/..., hdfs://...), so the root is too.
     base_name = F.element_at(F.split(F.col("path"), "/"), -1)
-    at = F.instr(F.col("path"), F.lit(root + "/"))
-    relative = F.when(at > 0, F.expr(f"substring(path, instr(path, {lit_sql(root + '/')}) + {len(root) + 1})"))
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    system = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    top = system.makeQualified(folder).toString() + "/"
+    relative = F.when(F.col("path").startswith(top), F.substring("path", len(top.encode("utf-16-le")) // 2 + 1, 1 << 30))
     return df.select(
         "path", relative.alias("relative"), base_name.alias("filename"),
         F.col("modificationTime").alias("modified_at"), "length",

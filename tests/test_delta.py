@@ -180,3 +180,29 @@ def test_landing_zone_equals_each_pair_alone(spark, sf001):
     for p in pairs:
         alone = {(r["composite_primary_key"], r["change_type"]) for r in RC.reconcile_file_pair(spark, sf001, p["old_file_id"], p["new_file_id"]).collect()}
         assert whole.get((p["scheduled_id"], p["old_relative"]), set()) == alone
+
+
+def test_layouts_that_share_a_name_keep_their_own_positions(spark):
+    from snapdiff.operators.layouts import Field, Layout
+
+    old = Layout("acct", "acct", (Field("id", 1, 2, True), Field("name", 3, 5, False)))
+    new = Layout("acct", "acct", (Field("name", 1, 3, False), Field("id", 4, 5, True)))
+    a = spark.createDataFrame([(bytearray(b"01ann"),), (bytearray(b"02bob"),)], "record binary")
+    b = spark.createDataFrame([(bytearray(b"ann01"),), (bytearray(b"bib02"),)], "record binary")
+    got = [(r["composite_primary_key"], r["change_type"]) for r in RC.reconcile_records(a, b, old, new).collect()]
+    assert got == [("02", "modified")]
+
+
+def test_renamed_fields_count_as_modified(spark):
+    """Value hashes tell a null from no value, so equal values of a renamed field differ."""
+    df = spark.sql("SELECT array('x', null) AS vals UNION ALL SELECT array(null, 'x')")
+    assert df.selectExpr(RC.VALUE_HASH).distinct().count() == 2
+
+
+def test_match_by_name_without_a_group(spark):
+    from snapdiff.operators.pairing import match_by_name
+
+    old = spark.createDataFrame([("a/acct.dat", "acct.dat"), ("a/pos.txt", "pos.txt")], "relative string, filename string")
+    new = spark.createDataFrame([("b/POS.txt", "pos_2.txt"), ("b/acct", "acct_2.dat")], "relative string, filename string")
+    got = {(r["old_relative"], r["new_relative"]) for r in match_by_name(old, new).collect()}
+    assert got == {("a/acct.dat", "b/acct"), ("a/pos.txt", "b/POS.txt")}

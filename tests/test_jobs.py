@@ -152,3 +152,23 @@ def test_schedule_cycle_archives_both_files(spark):
     assert spark.read.parquet(f"{out}/processed_pairs").count() == 1
     delta = {r["composite_primary_key"]: r["change_type"] for r in spark.read.parquet(f"{out}/delta_rows").collect()}
     assert delta == {"002": "modified", "003": "added"}
+
+
+def test_each_cycle_moves_the_next_run_on(spark, sf001):
+    out = tempfile.mkdtemp()
+    sid = spark.read.parquet(f"{sf001}/schedules.parquet").where("frequency = 'daily'").orderBy("id").first()["id"]
+    for _ in range(2):
+        jobs.run_schedule(spark, sf001, sid, out)
+    states = spark.read.parquet(f"{out}/schedule_states").orderBy("last_run_at").collect()
+    assert (states[1]["run_at"] - states[0]["run_at"]).days == 1
+    runs = spark.read.parquet(f"{out}/comparison_runs")
+    assert runs.where("old_date_of_download IS NULL OR new_date_of_download IS NULL").count() == 0
+    assert runs.where("old_row_count IS NULL").select("id").distinct().count() == runs.select("id").distinct().count()
+
+
+def test_listing_of_a_root_with_a_scheme(spark):
+    root = tempfile.mkdtemp()
+    os.makedirs(f"{root}/sub")
+    with open(f"{root}/sub/a.txt", "w") as f:
+        f.write("x")
+    assert [r["relative"] for r in list_files(spark, f"file://{root}").collect()] == ["sub/a.txt"]

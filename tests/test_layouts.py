@@ -75,8 +75,8 @@ HEADER_BLANK = {chr(c) for c in [0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0xA0, 0x168
 
 
 def _infer(text):
-    line = text.split("\n", 1)[0]
-    if line.endswith("\r"):
+    line, end, _ = text.partition("\n")
+    if end and line.endswith("\r"):
         line = line[:-1]
     units = []  # (char, utf16 position of its first unit)
     pos = 1
@@ -153,3 +153,10 @@ def test_run_name_admission(spark, odd):
         t = r["run_name"].strip(WHITE_SPACE)
         want.add((r["id"], r["run_name"], t, t != "", t != r["run_name"]))
     assert {tuple(r) for r in run_name_validation(spark, odd).collect()} == want
+
+
+def test_only_one_carriage_return_before_the_line_end_is_dropped(spark):
+    texts = ["ID NAME\r", "ID NAME\r\nx", "ID NAME\r\r\nx", "\r\n", "ID"]
+    df = spark.createDataFrame(list(enumerate(texts)), "sample_id int, header string")
+    ends = {r["sample_id"]: r["end"] for r in LY.infer_fields_from_header(df).orderBy("ordinal").collect()}
+    assert ends == {0: 8, 1: 7, 2: 8, 4: 2}
