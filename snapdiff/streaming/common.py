@@ -41,3 +41,13 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("basePath", path).parquet(f"{path}/batch_id=*")
+
+
+def latest_batch(spark: SparkSession, path: str) -> int | None:
+    """The highest batch id that an output has a folder for."""
+    from snapdiff.plans.jobs import _list, path_exists
+
+    if not path_exists(spark, path):
+        return None
+    names = [f.getPath().getName() for f in _list(spark, path)]
+    return max((int(n.removeprefix("batch_id=")) for n in names if n.startswith("batch_id=")), default=None)

@@ -1,6 +1,9 @@
 """Incremental ingest: landed lines read as a stream are framed and parsed by
 their file's layout; accepted records go to the source-row table, rejected
-ones to a quarantine, each exactly once."""
+ones to a quarantine, each exactly once.
+
+Lines may come before their file is listed or before its layout is in the catalog.
+They wait in a pending table, which each batch takes up again and writes anew."""
 
 from __future__ import annotations
 
@@ -11,8 +14,26 @@ from snapdiff.operators.records import frame_records, rejected
 from snapdiff.plans.context import Context
 from snapdiff.operators.landing import file_layouts
 from snapdiff.session import broadcast_if_small, new_work_dir, spread
-from snapdiff.sources.tables import LANDED_LINES_SCHEMA, Landing, stream_path
-from snapdiff.streaming.common import read_batches, run_available, write_batch
+from snapdiff.sources.tables import LANDED_LINES_SCHEMA, stream_path
+from snapdiff.streaming.common import latest_batch, read_batches, run_available, write_batch
+
+PENDING_SCHEMA = "file_id BIGINT, line_no BIGINT, record BINARY, batch_id BIGINT"
+
+
+def listed_files(ctx: Context) -> DataFrame:
+    """The layout of each file that can be parsed now."""
+    files = file_layouts(ctx.t.landed_files, ctx.t.schedules, ctx.plan).select("file_id", "layout_idx")
+    return broadcast_if_small(files, bound=ctx.files_bound)
+
+
+def source_rows(ctx: Context, parsed: DataFrame) -> DataFrame:
+    ok = parsed.where(F.col("error").isNull())
+    return ok.select("file_id", "line_no", "composite_primary_key", ctx.plan.layout_map().alias("data"))
+
+
+def pending_lines(spark: SparkSession, out_dir: str, batch_id: int | None) -> DataFrame:
+    """Lines that were still waiting after a batch."""
+    return read_batches(spark, f"{out_dir}/pending", PENDING_SCHEMA).where(F.col("batch_id") == batch_id).drop("batch_id")
 
 
 def start_ingest(
@@ -27,8 +48,6 @@ def start_ingest(
 
     archive_dir, when given, moves each landed-lines part file there after it
     is ingested (the file source's cleanSource=archive)."""
-    ctx = Context(spark, base)
-    plan = ctx.plan
     reader = spark.readStream.schema(LANDED_LINES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -37,30 +56,32 @@ def start_ingest(
     lines = frame_records(reader.parquet(stream_path(base, "landed_lines")))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        # The file-to-layout table (one row per file) is read afresh for every
-        # micro-batch, so files listed late are picked up.
-        fresh = Landing(spark, base)
-        files = file_layouts(fresh.landed_files, fresh.schedules, plan).select("file_id", "layout_idx")
-        files = broadcast_if_small(files, bound=fresh.landed_files.count())
-        parsed = plan.parse(spread(batch).join(files, "file_id")).persist()
+        ctx = Context(spark, base)  # files and layouts as they are now
+        files = listed_files(ctx)
+        waiting = pending_lines(spark, out_dir, batch_id - 1)
+        here = spread(batch).unionByName(waiting).persist()
+        parsed = ctx.plan.parse(here.join(files, "file_id")).persist()
         try:
-            ok = parsed.where(F.col("error").isNull()).select(
-                "file_id", "line_no", "composite_primary_key", plan.layout_map().alias("data")
-            )
-            write_batch(ok, f"{out_dir}/source", batch_id, partition_by=("file_id",))
+            write_batch(source_rows(ctx, parsed), f"{out_dir}/source", batch_id, partition_by=("file_id",))
             write_batch(rejected(parsed).drop("layout_idx"), f"{out_dir}/quarantine", batch_id)
+            write_batch(here.join(files, "file_id", "left_anti"), f"{out_dir}/pending", batch_id)
         finally:
             parsed.unpersist()
+            here.unpersist()
 
     return lines.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{out_dir}/_checkpoint")
 
 
 def directory_ingest_stream(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Run the ingest over everything landed so far and return the source rows."""
+    """Run the ingest over everything landed so far and return the source rows,
+    with those of pending lines whose file has been listed since the last batch."""
     out_dir = out_dir or new_work_dir(spark, "ingest")
     run_available(start_ingest(spark, base, out_dir), spark)
     src = read_batches(
         spark, f"{out_dir}/source",
         "line_no BIGINT, composite_primary_key STRING, data MAP<STRING,STRING>, batch_id BIGINT, file_id BIGINT",
     )
-    return src.select("file_id", "line_no", "composite_primary_key", "data")
+    ctx = Context(spark, base)
+    waiting = pending_lines(spark, out_dir, latest_batch(spark, f"{out_dir}/pending"))
+    since = source_rows(ctx, ctx.plan.parse(waiting.join(listed_files(ctx), "file_id")))
+    return src.select(*since.columns).unionByName(since)

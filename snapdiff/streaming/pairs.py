@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from snapdiff.operators.delta import KEY, delta_maps
 from snapdiff.plans.context import Context
 from snapdiff.plans.pairing import accepted_pairs
-from snapdiff.plans.reconcile import _landing_rows
+from snapdiff.plans.reconcile import _landing_rows, usable_pairs
 from snapdiff.session import checkpoint_root, new_work_dir
 from snapdiff.sources.tables import LANDED_FILES_SCHEMA, stream_path
 from snapdiff.streaming.common import read_batches, run_available, write_batch
@@ -34,8 +34,6 @@ def _earlier(spark: SparkSession, path: str, batch_id: int, schema: str) -> Data
 
 def start_pair_reconcile(spark: SparkSession, base: str, out_dir: str, max_files_per_trigger: int | None = 1):
     checkpoint_root(spark)
-    ctx = Context(spark, base)
-    plan = ctx.plan
     reader = spark.readStream.schema(LANDED_FILES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -43,6 +41,7 @@ def start_pair_reconcile(spark: SparkSession, base: str, out_dir: str, max_files
     files_schema = LANDED_FILES_SCHEMA + ", batch_id BIGINT"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
+        ctx = Context(spark, base)  # lines and layouts as they are now
         waiting = _earlier(spark, f"{out_dir}/waiting", batch_id, files_schema)
         if batch_id > 0:
             waiting = waiting.where(F.col("batch_id") == batch_id - 1)
@@ -52,9 +51,11 @@ def start_pair_reconcile(spark: SparkSession, base: str, out_dir: str, max_files
         pairs = accepted_pairs(ctx.t, files, ledger).checkpoint(eager=True)
         rows = _landing_rows(ctx, pairs, files)
         write_batch(
-            rows.select("scheduled_id", "old_relative", "new_relative", "score", KEY, "change_type", *delta_maps(rows, plan)),
+            rows.select("scheduled_id", "old_relative", "new_relative", "score", KEY, "change_type", *delta_maps(rows, ctx.plan)),
             f"{out_dir}/delta", batch_id,
         )
+        # Pairs that lack a layout were not compared: they are not recorded, and wait.
+        pairs = usable_pairs(ctx, pairs, files).select(*pairs.columns).checkpoint(eager=True)
         write_batch(
             pairs.select("scheduled_id", F.col("old_relative").alias("old_filename"), F.col("new_relative").alias("new_filename")),
             f"{out_dir}/ledger", batch_id,

@@ -101,3 +101,32 @@ def test_ledger_streams_resume_without_repeating(spark, sf001):
     again_counts = ledger.stream_delta_counts(spark, sf001, out_dir=out_counts)
     assert sorted(map(tuple, again_state.collect()), key=repr) == a
     assert sorted(map(tuple, again_counts.collect()), key=repr) == b
+
+
+def test_lines_wait_for_their_file_and_layout(spark, sf001):
+    import os
+
+    base = _landing_copy(spark, sf001, {"landed_files": ["file_id % 2 = 0"], "layouts": ["name NOT LIKE 'positions%'"]})
+    out = tempfile.mkdtemp(prefix="snapdiff-stream-")
+    first = ingest.directory_ingest_stream(spark, base, out_dir=out).count()
+    for name, late in (("landed_files", "file_id % 2 = 1"), ("layouts", "name LIKE 'positions%'")):
+        folder = tempfile.mkdtemp(prefix="snapdiff-late-")
+        spark.read.parquet(f"{sf001}/{name}.parquet").where(late).coalesce(1).write.parquet(f"{folder}/x")
+        part = next(f for f in os.listdir(f"{folder}/x") if f.endswith(".parquet"))
+        os.link(f"{folder}/x/{part}", f"{base}/{name}.parquet/part-late.parquet")
+    got, want = ingest.directory_ingest_stream(spark, base, out_dir=out), records.parse_records(spark, sf001)
+    cols = ["file_id", "line_no", "composite_primary_key", "data"]
+    assert first < want.count()
+    assert _norm(got.select(*cols)) == _norm(want.select(*cols))
+
+
+def test_pairs_without_a_layout_are_not_recorded(spark, sf001):
+    out = tempfile.mkdtemp(prefix="snapdiff-stream-")
+    pairs.stream_pair_reconcile(spark, sf001, out_dir=out)
+    known = spark.read.parquet(f"{sf001}/layouts.parquet").select("id")
+    schedules = spark.read.parquet(f"{sf001}/schedules.parquet")
+    broken = schedules.join(known.withColumnRenamed("id", "new_layout_id"), "new_layout_id", "left_anti").select("id")
+    broken = broken.union(schedules.join(known.withColumnRenamed("id", "old_layout_id"), "old_layout_id", "left_anti").select("id"))
+    recorded = spark.read.parquet(f"{out}/ledger")
+    assert broken.count() and recorded.count()
+    assert recorded.join(broken, recorded.scheduled_id == broken.id, "left_semi").count() == 0
