@@ -3,7 +3,7 @@ summaries and consistency checks over stored differences."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapdiff.operators import ledger as L
@@ -171,6 +171,25 @@ def run_delta_review(spark: SparkSession, base: str, comparison_id: str | None =
     ).orderBy("id")
 
 
+def record_versions(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of each record over all runs, with the time it was valid.  An
+    added or modified difference opens a version; the record's next one closes it."""
+    t = Landing(spark, base)
+    runs = L.latest_state(t.comparison_runs).select(F.col("id").alias("comparison_id"), "new_layout_id", "run_index", "processing_started_at")
+    changes = _decoded(t.delta_rows).withColumnRenamed("id", "delta_id").join(runs, "comparison_id")
+    record = Window.partitionBy("new_layout_id", "composite_primary_key").orderBy("processing_started_at", "run_index", "delta_id")
+    opens = F.col("change_type").isin("added", "modified")
+    return (
+        changes.withColumn("valid_to", F.lead("processing_started_at").over(record))
+        .withColumn("version", F.count(F.when(opens, 1)).over(record))
+        .where(opens)
+        .select(
+            "delta_id", "new_layout_id", "composite_primary_key", "version", "change_type",
+            F.col("new_data").alias("data"), F.col("processing_started_at").alias("valid_from"), "valid_to",
+        )
+    )
+
+
 def delta_long_form(spark: SparkSession, base: str) -> DataFrame:
     """One row per stored difference and field, as a reviewer reads them."""
     d = _decoded(Landing(spark, base).delta_rows)

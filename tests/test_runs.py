@@ -82,3 +82,37 @@ def test_waiting_landed_files(spark, sf01):
     got = waiting_landed_files(spark, sf01).collect()
     assert {r["file_id"] for r in got} == want
     assert all(r["waited_days"] > 0 for r in got)
+
+
+def test_record_versions_follow_each_other(spark, odd):
+    import json
+
+    ledger = {r["id"]: r for r in runs.run_latest_state(spark, odd).collect()}
+    deltas = [r for r in spark.read.parquet(f"{odd}/delta_rows.parquet").collect() if r["comparison_id"] in ledger]
+    by_record = {}
+    for d in deltas:
+        run = ledger[d["comparison_id"]]
+        by_record.setdefault((run["new_layout_id"], d["composite_primary_key"]), []).append((run["processing_started_at"], run["run_index"], d["id"], d))
+    want = []
+    for (layout, key), rows in by_record.items():
+        rows.sort(key=lambda r: r[:3])
+        n = 0
+        for i, (start, _, delta_id, d) in enumerate(rows):
+            if d["change_type"] != "removed":
+                n += 1
+                data = None if d["new_data"] is None else json.loads(d["new_data"])
+                want.append((delta_id, layout, key, n, d["change_type"], data, start, rows[i + 1][0] if i + 1 < len(rows) else None))
+    assert sorted(map(tuple, runs.record_versions(spark, odd).collect()), key=repr) == sorted(want, key=repr)
+
+
+def test_layout_usage_counts_both_sides_once(spark, odd):
+    from snapdiff.plans import layouts
+
+    schedules = spark.read.parquet(f"{odd}/schedules.parquet").collect()
+    ledger = runs.run_latest_state(spark, odd).collect()
+    uses = lambda rows, i: [r for r in rows if i in (r["old_layout_id"], r["new_layout_id"])]
+    got = layouts.layout_catalog_usage(spark, odd).collect()
+    assert [r["name"] for r in got] == sorted((r["name"] for r in got), key=str.encode)
+    for r in got:
+        assert (r["schedules"], r["runs"]) == (len(uses(schedules, r["id"])), len(uses(ledger, r["id"])))
+        assert r["last_used_at"] == max((x["processing_started_at"] for x in uses(ledger, r["id"])), default=None)
