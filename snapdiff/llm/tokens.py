@@ -3,41 +3,74 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
+import re
 from collections.abc import Iterable, Iterator
 from functools import cache
 
 import numpy as np
 
+from snapdiff.llm.bpe import SPACE
+
+OTHER = SPACE.replace("[", "[^")
+
 #: Characters of text that are encoded at a time.
 BATCH = 1 << 18
+#: Characters of words whose ids a process keeps; each word counts as 32 more.
+REMEMBERED = 24_000_000
+#: Byte-level vocabularies never merge across these parts of a text.
+PARTS = re.compile(f" ?{OTHER}+|{SPACE}+(?!{OTHER})|{SPACE}").findall
 
 
-@cache
-def tokenizer(path: str):
-    """The tokenizer of a file, loaded once in each Python process.  Spark runs a
-    process for each core, so it gets no threads of its own."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+class WordIds:
+    """Ids of texts by a tokenizer file.  Words repeat, so the tokenizer sees each of
+    them once for as long as it is remembered.  Texts with special tokens, and all
+    texts when the file splits them in another way, go to it whole."""
+
+    def __init__(self, path: str):
+        # Spark runs a process for each core, so the tokenizer gets no threads of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        spec = json.loads(self.tokenizer.to_str())
+        split = spec["pre_tokenizer"] or {}
+        by_word = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
+        self.marks = [t["content"] for t in spec["added_tokens"]] if by_word and not spec["normalizer"] else [""]
+        self.known: dict[str, bytes] = {}
+        self.size = 0
 
-    return Tokenizer.from_file(path)
+    def look_up(self, texts: Iterable[str]) -> Iterator[bytes]:
+        for found in self.tokenizer.encode_batch_fast(list(texts), add_special_tokens=False):
+            yield np.array(found.ids, "<u4").tobytes()
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        if self.size > REMEMBERED:
+            self.known, self.size = {}, 0
+        known = self.known
+        split = [None if any(m in t for m in self.marks) else PARTS(t) for t in texts]
+        new = {p for parts in split if parts for p in parts if p not in known}
+        known.update(zip(new, self.look_up(new)))
+        self.size += sum(map(len, new)) + 32 * len(new)
+        for text, parts in zip(texts, split):
+            yield next(self.look_up([text])) if parts is None else b"".join(map(known.__getitem__, parts))
+
+
+word_ids = cache(WordIds)
 
 
 def encode(texts: Iterable[str], path: str, end_id: int | None = None) -> Iterator[np.ndarray]:
     """The ids of each whole text, with end_id behind them."""
+    end = b"" if end_id is None else end_id.to_bytes(4, "little")
     held, size = [], 0
     for text in texts:
         held.append(text)
         size += len(text)
         if size >= BATCH:
-            yield from _ids(held, path, end_id)
+            yield from (np.frombuffer(ids + end, "<u4") for ids in word_ids(path).encode(held))
             held, size = [], 0
-    yield from _ids(held, path, end_id)
-
-
-def _ids(texts: list[str], path: str, end_id: int | None) -> Iterator[np.ndarray]:
-    for found in tokenizer(path).encode_batch(texts, add_special_tokens=False):
-        yield np.array(found.ids if end_id is None else [*found.ids, end_id], "<u4")
+    yield from (np.frombuffer(ids + end, "<u4") for ids in word_ids(path).encode(held))
 
 
 #: How byte-level vocabularies split a text before merging.

@@ -25,6 +25,15 @@ def odd_text(r):
     return "".join(r.choice(["a", "The", " ", "'s", "'", "É", "é", "9", "!?", "\n", " ", "<|endoftext|>", "Σ", "ing", "😀", "\x1f"]) for _ in range(r.randint(0, 30)))
 
 
+def test_remembered_words_give_the_ids_of_whole_texts():
+    # Made-up texts of spaces, controls, quotes, scripts and a special token.
+    library, rng = Tokenizer.from_file(BYTES), random.Random(3)
+    bits = ["a", "B", "'s", "'", " ", "  ", "\n", "\t", "9", "é", "\u3000", "\x1c", "!", "_", "語", "<|endoftext|>", "\x85", "²"]
+    texts = ["", *("".join(rng.choices(bits, k=rng.randint(1, 25))) for _ in range(3000))]
+    for text, ids in zip(texts, tokens.encode(texts, BYTES, 2)):
+        assert ids.tolist() == [*library.encode(text, add_special_tokens=False).ids, 2]
+
+
 def test_ids_and_decoded_text_equal_the_library(spark):
     r = random.Random(0)
     texts = [*corpus(6), *ODD, *(odd_text(r) for _ in range(500))]
