@@ -7,18 +7,18 @@ per-name byte counts on (group, byte), so only pairs sharing a byte are ever
 formed and nothing is a cross join.
 
 One-to-one pairing is the greedy matching by descending score (ties: smaller
-old, then smaller new).  It is computed in rounds: every pair that is the best
-remaining partner of both its files is accepted, and pairs touching accepted
-files are dropped.  Under a strict total order such mutually-best pairs are
-exactly the ones greedy would accept, so the rounds reproduce the sequential
-result while each round is an ordinary distributed job."""
+old, then smaller new).  Names with equal byte counts score alike, so they form
+a class that is scored once.  Rounds find the class pairs that are each other's
+best remaining choice and pair their files in order, as far as no other class
+with the same score comes first.  These are exactly the pairs greedy would
+accept, and a folder of equal names takes one round, not one for each file."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
@@ -40,6 +40,11 @@ def byte_counts(files: DataFrame, group: Sequence[str], ident: str, name: str) -
     )
 
 
+def byte_class(name: Column) -> Column:
+    """The bytes of a name in ascending order, as hex: equal for names that score alike."""
+    return F.array_join(F.array_sort(F.regexp_extract_all(F.hex(F.encode(name, "UTF-8")), F.lit(".."), 0)), "")
+
+
 def resemblance_scores(
     old: DataFrame, new: DataFrame, group: Sequence[str], ident: str = "relative", name: str = "filename"
 ) -> DataFrame:
@@ -62,55 +67,62 @@ def files_without_resemblance(files: DataFrame, group: Sequence[str], ident: str
     return files.join(touching, [*group, side, ident], "left_anti")
 
 
-def greedy_pairs(
-    candidates: DataFrame,
-    group: Sequence[str],
-    left: str,
-    right: str,
-    score: str = "score",
-    checkpoint=None,
-) -> DataFrame:
-    """Greedy one-to-one matching of candidate pairs, by descending score and
-    then ascending left and right; returns the accepted pairs with step, the
-    acceptance order within the group (from 1).
-
-    A round marks every candidate: accepted when it is the first choice of its
-    left and of its right item, dropped when it touches an accepted item, and
-    kept otherwise.  One checkpoint per round (to the shared checkpoint
-    folder) keeps lineage short, so a lost executor recomputes at most one
-    round."""
-    if checkpoint is None:
-        checkpoint_root(candidates.sparkSession)
-        checkpoint = lambda df: df.checkpoint(eager=True)
-    over = lambda *also: "PARTITION BY " + ", ".join([*(f"`{c}`" for c in group), *also]) if group or also else ""
-    sc, lc, rc = f"`{score}`", f"`{left}`", f"`{right}`"
-    first_left = f"row_number() OVER ({over(lc)} ORDER BY {sc} DESC, {rc} ASC) = 1"
-    first_right = f"row_number() OVER ({over(rc)} ORDER BY {sc} DESC, {lc} ASC) = 1"
-    cols = [*group, left, right, score]
-    cands = candidates.select(*cols)
-    accepted: list[DataFrame] = []
+def match_classes(members: DataFrame, edges: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Greedy one-to-one matching of items that score alike by class.
+
+    members: group, side ('old' or 'new'), class, item.  edges: group, old_class,
+    new_class, score.  Returns group, old_item, new_item, score and step, the
+    acceptance order within the group (from 1).  The pairs found so far are
+    checkpointed once a round, so a lost executor recomputes at most one round."""
+    checkpoint_root(members.sparkSession)
+    group = list(group)
+    members, edges = members.checkpoint(), edges.checkpoint()
+    sizes = members.groupBy(*group).agg(F.least(F.count_if(F.col("side") == "old"), F.count_if(F.col("side") == "new")).alias("n"))
+    most = sizes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    pairs, found = None, 0
+
+    def named(df: DataFrame, side: str, **columns: str) -> DataFrame:
+        return df.where(F.col("side") == side).drop("side").withColumnsRenamed({c: f"{side}_{n}" for c, n in columns.items()})
+
     while True:
-        marked = checkpoint(
-            cands.selectExpr("*", f"{first_left} AS _fl", f"{first_right} AS _fr")
-            .selectExpr(*[f"`{c}`" for c in cols], "_fl AND _fr AS _acc")
-            .selectExpr(
-                "*",
-                f"max(CAST(_acc AS INT)) OVER ({over(rc)}) AS _touch_r",
-                f"max(CAST(_acc AS INT)) OVER ({over(lc)}) AS _touch_l",
-            )
-        )
-        round_pairs = marked.where("_acc").select(*cols)
-        if round_pairs.isEmpty():
-            break
-        accepted.append(round_pairs)
-        cands = marked.where("_touch_l = 0 AND _touch_r = 0").select(*cols)
-    if not accepted:
-        out = candidates.select(*group, left, right, score).limit(0)
-    else:
-        out = accepted[0]
-        for a in accepted[1:]:
-            out = out.unionByName(a)
-    return out.selectExpr("*", f"CAST(row_number() OVER ({over()} ORDER BY {sc} DESC, {lc} ASC, {rc} ASC) AS INT) AS step")
+        left = members
+        if pairs is not None:
+            taken = [pairs.select(*group, F.lit(s).alias("side"), F.col(f"{s}_item").alias("item")) for s in ("old", "new")]
+            left = members.join(taken[0].unionByName(taken[1]), [*group, "side", "item"], "left_anti")
+        heads = left.groupBy(*group, "side", "class").agg(F.min("item").alias("head"))
+        open_edges = edges
+        for side in ("old", "new"):
+            open_edges = open_edges.join(named(heads, side, **{"class": "class", "head": "head"}), [*group, f"{side}_class"])
+        best = open_edges
+        for side, other in (("old", "new"), ("new", "old")):
+            choice = Window.partitionBy(*group, f"{side}_class").orderBy(F.desc("score"), f"{other}_head")
+            rival = F.when(F.lead("score").over(choice) == F.col("score"), F.lead(f"{other}_head").over(choice))
+            best = best.withColumns({f"{side}_choice": F.row_number().over(choice), f"{other}_rival": rival})
+        best = best.where("old_choice = 1 AND new_choice = 1").select(*group, "old_class", "new_class", "score", "old_rival", "new_rival")
+        # Files of both classes in order, up to the rival; those at the same place pair up.
+        sides = [F.struct(F.lit(s).alias("side"), F.col(f"{s}_class").alias("class"), F.col(f"{s}_rival").alias("rival")) for s in ("old", "new")]
+        turn = best.select(*group, "old_class", "score", F.inline(F.array(*sides)))
+        place = F.row_number().over(Window.partitionBy(*group, "side", "class").orderBy("item"))
+        placed = left.join(turn, [*group, "side", "class"]).where("rival IS NULL OR item < rival").withColumn("place", place)
+        ends = [F.max(F.when(F.col("side") == s, F.col("item"))).alias(f"{s}_item") for s in ("old", "new")]
+        new_pairs = placed.groupBy(*group, "old_class", "place", "score").agg(*ends).where("old_item IS NOT NULL AND new_item IS NOT NULL")
+        new_pairs = new_pairs.select(*group, "old_item", "new_item", "score")
+        pairs = (new_pairs if pairs is None else pairs.unionByName(new_pairs)).checkpoint()
+        total = pairs.count()
+        if total in (found, most):
+            order = Window.partitionBy(*group).orderBy(F.desc("score"), "old_item", "new_item")
+            return pairs.withColumn("step", F.row_number().over(order))
+        found = total
+
+
+def greedy_pairs(candidates: DataFrame, group: Sequence[str], left: str, right: str, score: str = "score") -> DataFrame:
+    """Greedy one-to-one matching of given candidate pairs, by descending score and
+    then ascending left and right: group, left, right, score and step."""
+    items = [candidates.select(*group, F.lit(side).alias("side"), F.col(c).alias("class")).distinct() for side, c in (("old", left), ("new", right))]
+    members = items[0].unionByName(items[1]).withColumn("item", F.col("class"))
+    edges = candidates.select(*group, F.col(left).alias("old_class"), F.col(right).alias("new_class"), F.col(score).alias("score"))
+    found = match_classes(members, edges, group)
+    return found.withColumnsRenamed({"old_item": left, "new_item": right, "score": score})
 
 
 def common_blocks(a: bytes, b: bytes) -> list[bytes]:
@@ -180,10 +192,26 @@ def match_by_name(
     min_score: int = 1,
 ) -> DataFrame:
     """One-to-one pairing of two sets of names by greedy best resemblance:
-    group, step, old_<ident>, new_<ident>, score.  exclude holds
+    group, old_<ident>, new_<ident>, score, step.  exclude holds
     (group, old_<ident>, new_<ident>) pairs that may not be formed; min_score
     drops weak candidates (1 keeps every pair sharing a byte)."""
-    cands = resemblance_scores(old, new, group, ident, name).where(F.col("score") >= min_score)
+    group = list(group)
+    sides = {"old": old, "new": new}
+    for side, files in sides.items():
+        files = files.select(*group, F.col(ident).alias("item"), F.col(name).alias("name"), byte_class(F.col(name)).alias("class"))
+        if exclude is not None:
+            # A file that may not meet some other one is a class of its own.
+            single = exclude.select(*group, F.col(f"{side}_{ident}").alias("item")).distinct().withColumn("single", F.lit(True))
+            own = F.when(F.col("single"), F.concat("class", F.lit("/"), "item")).otherwise(F.col("class"))
+            files = files.join(single, [*group, "item"], "left").withColumn("class", own).drop("single")
+        sides[side] = files
+    classes = [files.groupBy(*group, "class").agg(F.min("name").alias("name")) for files in sides.values()]
+    edges = resemblance_scores(*classes, group, "class", "name").where(F.col("score") >= min_score)
     if exclude is not None:
-        cands = cands.join(exclude.select(*group, f"old_{ident}", f"new_{ident}"), [*group, f"old_{ident}", f"new_{ident}"], "left_anti")
-    return greedy_pairs(cands, group, f"old_{ident}", f"new_{ident}")
+        barred = exclude.select(*group, *[F.col(f"{side}_{ident}").alias(f"{side}_item") for side in sides])
+        for side, files in sides.items():
+            barred = barred.join(files.select(*group, F.col("item").alias(f"{side}_item"), F.col("class").alias(f"{side}_class")), [*group, f"{side}_item"])
+        edges = edges.join(barred, [*group, "old_class", "new_class"], "left_anti")
+    members = [files.select(*group, F.lit(side).alias("side"), "class", "item") for side, files in sides.items()]
+    found = match_classes(members[0].unionByName(members[1]), edges, group)
+    return found.withColumnsRenamed({"old_item": f"old_{ident}", "new_item": f"new_{ident}"})

@@ -46,11 +46,15 @@ class Context:
             self.t.landed_files if files is None else files, self.t.schedules, self.plan, schedules_bound=self.schedules_bound
         )
 
-    def parsed(self, file_ids=None, raw: bool = False, files: DataFrame | None = None, carry=()) -> DataFrame:
-        """Parsed records (accepted and rejected) of the files with a usable layout."""
+    def parsed(self, file_ids=None, raw: bool = False, files: DataFrame | None = None, carry=(), span=None) -> DataFrame:
+        """Parsed records (accepted and rejected) of the files with a usable layout.
+        span is the smallest and largest file_id that `files` holds, where known."""
         tagged = self.file_layouts() if files is None else files
         if file_ids is not None:
             tagged = tagged.where(F.col("file_id").isin(list(file_ids)))
+        lines = self.t.landed_lines
+        if span is not None:
+            lines = lines.where(F.col("file_id").between(*span))
         return parse_files(
-            self.t.landed_lines, tagged, self.plan, carry=carry, file_ids=file_ids, raw=raw, tags_bound=self.files_bound
+            lines, tagged, self.plan, carry=carry, file_ids=file_ids, raw=raw, tags_bound=self.files_bound
         )

@@ -58,21 +58,23 @@ def filename_resemblance_scores(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def pairing_candidates(t: Landing, files: DataFrame | None = None, ledger: DataFrame | None = None) -> DataFrame:
-    """Scored pairs less those the schedule has already processed."""
-    files = _files(t if files is None else files)
-    ledger = t.processed_pairs if ledger is None else ledger
-    scores = P.resemblance_scores(files.where("side = 'old'"), files.where("side = 'new'"), GROUP)
-    done = ledger.select(
-        F.col("scheduled_id"), F.col("old_filename").alias("old_relative"), F.col("new_filename").alias("new_relative")
+def _paths(t: Landing | DataFrame) -> DataFrame:
+    """One row per path below a schedule's root: a path is one file, however often it
+    is listed, and goes by its smallest file_id."""
+    first = F.min(F.struct("file_id", "path", "modified_at")).alias("first")
+    listed = (t.landed_files if isinstance(t, Landing) else t).withColumnRenamed("schedule_id", "scheduled_id")
+    return listed.groupBy(*GROUP, "side", "relative").agg(first).select(
+        *GROUP, "side", "relative", F.element_at(F.split("relative", "/"), -1).alias("filename"), "first.*"
     )
-    return scores.join(done, [*GROUP, "old_relative", "new_relative"], "left_anti")
 
 
 def accepted_pairs(t: Landing, files: DataFrame | None = None, ledger: DataFrame | None = None) -> DataFrame:
     """scheduled_id, step, old_relative, new_relative, score of the greedy
-    one-to-one pairing."""
-    return P.greedy_pairs(pairing_candidates(t, files, ledger), GROUP, "old_relative", "new_relative").select(
+    one-to-one pairing, without pairs the schedule has already processed."""
+    files = _paths(t if files is None else files)
+    ledger = t.processed_pairs if ledger is None else ledger
+    done = ledger.select(*GROUP, F.col("old_filename").alias("old_relative"), F.col("new_filename").alias("new_relative")).distinct()
+    return P.match_by_name(files.where("side = 'old'"), files.where("side = 'new'"), GROUP, exclude=done).select(
         *GROUP, "step", "old_relative", "new_relative", "score"
     )
 
@@ -84,7 +86,7 @@ def filename_pairing(spark: SparkSession, base: str) -> DataFrame:
 
 def with_file_names(t: Landing | DataFrame, pairs: DataFrame) -> DataFrame:
     """Accepted pairs with both files' names, paths and ids."""
-    files = _files(t)
+    files = _paths(t)
     o = files.where("side = 'old'").select(*GROUP, F.col("relative").alias("old_relative"), F.col("filename").alias("old_filename"), F.col("path").alias("old_path"), F.col("file_id").alias("old_file_id"))
     n = files.where("side = 'new'").select(*GROUP, F.col("relative").alias("new_relative"), F.col("filename").alias("new_filename"), F.col("path").alias("new_path"), F.col("file_id").alias("new_file_id"), F.col("modified_at").alias("new_modified_at"))
     return pairs.join(o, [*GROUP, "old_relative"]).join(n, [*GROUP, "new_relative"])

@@ -130,14 +130,18 @@ def usable_pairs(ctx: Context, pairs: DataFrame, files: DataFrame | None = None)
 
 def parsed_pairs(ctx: Context, usable: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Accepted records of both files of every usable pair, tagged with
-    pair_key and side; one scan of the lines."""
+    pair_key and side; one scan of the lines, narrowed to the pairs' file ids when
+    only some files are asked for."""
     fl = ctx.file_layouts(files).select("file_id", "layout_idx")
     tags = (
         usable.select(F.col("old_file_id").alias("file_id"), "pair_key", F.lit("old").alias("side"))
         .unionByName(usable.select(F.col("new_file_id").alias("file_id"), "pair_key", F.lit("new").alias("side")))
         .join(fl, "file_id")
     )
-    return accepted(ctx.parsed(files=tags, carry=("pair_key", "side")))
+    span = None
+    if files is not None:
+        span = usable.agg(F.min(F.least("old_file_id", "new_file_id")), F.max(F.greatest("old_file_id", "new_file_id"))).first()
+    return accepted(ctx.parsed(files=tags, carry=("pair_key", "side"), span=span))
 
 
 def landing_zone_delta(ctx: Context, pairs: DataFrame | None = None, files: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
@@ -168,8 +172,8 @@ def reconcile_landing_zone(spark: SparkSession, base: str) -> DataFrame:
 def reconcile_scheduled_directories(spark: SparkSession, base: str, schedule_id: int = 101) -> DataFrame:
     """The rows of one schedule's cycle: its accepted pairs reconciled."""
     ctx = Context(spark, base)
-    pairs = accepted_pairs(ctx.t).where(F.col("scheduled_id") == schedule_id)
-    d = _landing_rows(ctx, pairs)
+    files = ctx.t.landed_files.where(F.col("schedule_id") == schedule_id)
+    d = _landing_rows(ctx, files=files)
     return d.select("old_relative", "new_relative", "score", KEY, "change_type", *delta_maps(d, ctx.plan))
 
 

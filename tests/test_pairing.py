@@ -3,8 +3,9 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
-from snapdiff.operators.pairing import common_blocks, greedy_pairs, resemblance_scores, run_name
+from snapdiff.operators.pairing import common_blocks, greedy_pairs, match_by_name, resemblance_scores, run_name
 from snapdiff.plans import pairing as PL
 from tests.bruteforce import byte_score, greedy, table
 
@@ -62,6 +63,35 @@ def test_greedy_rounds_equal_sequential_greedy(spark):
     assert {g: v for g, v in got.items()} == {g: v for g, v in want.items() if v}
 
 
+def test_equal_names_pair_as_greedy_would(spark):
+    # Made-up names: many equal ones in different folders, some with the same letters.
+    rng = random.Random(12)
+    rows, barred, want = {"old": [], "new": []}, [], {}
+    for g in range(10):
+        files = {s: {f"{rng.randint(0, 99):02}/{s}{i}": rng.choice(["ab", "ba", "abc", "ac", "b"]) for i in range(rng.randint(0, 9))} for s in rows}
+        for s in rows:
+            rows[s] += [(g, rel, name) for rel, name in files[s].items()]
+        pairs = {(o, n): byte_score(a, b) for o, a in files["old"].items() for n, b in files["new"].items() if byte_score(a, b)}
+        out = rng.sample(sorted(pairs), min(len(pairs), rng.randint(0, 6)))
+        barred += [(g, *p) for p in out]
+        want[g] = greedy({p: v for p, v in pairs.items() if p not in out})
+    old, new = (spark.createDataFrame(r, "g int, relative string, filename string") for r in rows.values())
+    exclude = spark.createDataFrame(barred, "g int, old_relative string, new_relative string")
+    got = {}
+    for r in match_by_name(old, new, ["g"], exclude=exclude).orderBy("g", "step").collect():
+        got.setdefault(r["g"], []).append((r["old_relative"], r["new_relative"], r["score"]))
+    assert got == {g: v for g, v in want.items() if v}
+
+
+def test_thousands_of_equal_names_take_few_rounds(spark, monkeypatch):
+    rounds, plain = [], DataFrame.checkpoint
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda self, *a, **k: rounds.append(1) or plain(self, *a, **k))
+    files = spark.range(2000).selectExpr("format_string('%04d/acct.dat', id) AS relative", "'acct.dat' AS filename")
+    got = match_by_name(files, files)
+    assert got.count() == 2000 and got.where("old_relative != new_relative").count() == 0
+    assert len(rounds) <= 4
+
+
 def test_pairing_matches_sequential_greedy(spark, sf01):
     files = [f for f in table(sf01, "landed_files")]
     done = {(p["scheduled_id"], p["old_filename"], p["new_filename"]) for p in table(sf01, "processed_pairs")}
