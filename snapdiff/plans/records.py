@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from snapdiff.functions.fingerprint import xxh3_hex
 from snapdiff.functions.jsontext import json_object_sql, quote_sql
-from snapdiff.operators.records import accepted, frame_records as frame, rejected
+from snapdiff.operators.layouts import accepted_catalog, collect_layouts
+from snapdiff.operators.records import ParsePlan, accepted, frame_records as frame, rejected
 from snapdiff.functions.text import strip_one_cr
 from snapdiff.plans.context import Context
 from snapdiff.session import broadcast_if_small, spread
@@ -157,3 +158,48 @@ def key_separator_collisions(spark: SparkSession, base: str) -> DataFrame:
         .where(F.expr(f"{found} > CASE {seps} END" if seps else "false"))
         .select("file_id", "line_no", "composite_primary_key")
     )
+
+
+def field_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Per file and field of its layout: accepted records, blank and distinct values,
+    the longest value in bytes and how many fill the field's whole range.  Shows which
+    fields can serve as keys and which arrive empty or cut.  Equal values are counted
+    before they are compared, so a value that most records hold costs one row."""
+    ctx = Context(spark, base)
+    widths = [(i, f.name, f.end - f.start + 1) for i, layout in enumerate(ctx.plan.layouts) for f in layout.fields]
+    values = accepted(ctx.parsed()).select("file_id", "layout_idx", F.explode(ctx.plan.layout_map()).alias("field", "value"))
+    counted = values.groupBy("file_id", "layout_idx", "field", "value").agg(F.count("*").alias("n"))
+    ranges = spark.createDataFrame(widths, "layout_idx int, field string, width int")
+    total = lambda test: F.expr(f"sum(if({test}, n, 0L))")
+    return counted.join(ranges, ["layout_idx", "field"]).groupBy("file_id", "field").agg(
+        F.sum("n").alias("records"),
+        total("value = ''").alias("blank"),
+        F.count("*").alias("distinct_values"),
+        F.max(F.octet_length("value")).cast("bigint").alias("max_bytes"),
+        total("octet_length(value) = width").alias("full_width"),
+    )
+
+
+def layout_fit(spark: SparkSession, base: str) -> DataFrame:
+    """How well each catalog layout fits each landed file, whatever layout its schedule
+    names: records, those that parse, those exactly as long as the layout, and distinct
+    keys.  Finds the layout of a feed whose schedule names a wrong or missing one."""
+    t = Landing(spark, base)
+    plan = ParsePlan(collect_layouts(accepted_catalog(t.layouts)).values())
+    ends = [(i, layout.id, max(f.end for f in layout.fields)) for i, layout in enumerate(plan.layouts)]
+    every = F.explode(F.array(*[F.lit(i) for i, _, _ in ends]).cast("array<int>")).alias("layout_idx")
+    layouts = spark.createDataFrame(ends, "layout_idx int, layout_id string, width int")
+    files = t.files.select("file_id", every)
+    known = spread(frame(t.landed_lines)).select("file_id", "record", every)
+    parsed = plan.parse(known).withColumn("ok", F.col("error").isNull())
+    # Equal keys meet first, so distinct keys are a count of rows.
+    by_key = parsed.groupBy("file_id", "layout_idx", "ok", F.expr("if(ok, composite_primary_key, NULL) AS key"), F.octet_length("record").alias("size"))
+    by_key = by_key.agg(F.count("*").alias("n")).join(layouts, "layout_idx").groupBy("file_id", "layout_idx", "ok", "key")
+    by_key = by_key.agg(F.sum("n").alias("n"), F.expr("sum(if(ok AND size = width, n, 0L)) AS exact"))
+    found = by_key.groupBy("file_id", "layout_idx").agg(
+        F.sum("n").alias("records"), F.expr("sum(if(ok, n, 0L)) AS accepted"), F.sum("exact").alias("exact_width"),
+        F.count_if("ok").alias("distinct_keys"),
+    )
+    numbers = ["records", "accepted", "exact_width", "distinct_keys"]
+    out = files.join(found, ["file_id", "layout_idx"], "left").na.fill(0, numbers).join(layouts, "layout_idx")
+    return out.select("file_id", "layout_id", *numbers)

@@ -165,3 +165,35 @@ def test_parse_with_one_layout(spark):
     parsed, plan = parse_with(recs, Layout.of("t", [("branch", 1, 2, True), ("name", 3, 7, False), ("account", 8, 10, True)]))
     got = {r["composite_primary_key"]: r["data"] for r in parsed.select("composite_primary_key", plan.layout_map().alias("data")).collect()}
     assert got == {"01\x1f123": {"branch": "01", "name": "ALICE", "account": "123"}, "02\x1f456": {"branch": "02", "name": "BOB", "account": "456"}}
+
+
+def test_field_profile_matches_plain_counts(spark, sf001):
+    from tests.bruteforce import file_layouts
+
+    widths = {i: {f["name"]: f["end"] - f["start"] + 1 for f in fields} for i, fields in file_layouts(sf001).items()}
+    values = {}
+    for file_id, _, (kind, *found) in parsed_lines(sf001):
+        if kind == "ok":
+            for name, value in found[1].items():
+                values.setdefault((file_id, name), []).append(value)
+    want = {
+        (i, name): (len(v), v.count(""), len(set(v)), max(len(x.encode()) for x in v), sum(len(x.encode()) == widths[i][name] for x in v))
+        for (i, name), v in values.items()
+    }
+    assert {(r[0], r[1]): tuple(r[2:]) for r in R.field_profile(spark, sf001).collect()} == want
+
+
+def test_layout_fit_matches_parsing_by_every_layout(spark, sf001):
+    from snapdiff.plans.layouts import create_layouts
+
+    lines = {f["file_id"]: [] for f in table(sf001, "landed_files")}
+    for r in table(sf001, "landed_lines"):
+        if r["file_id"] in lines and (record := frame(bytes(r["value"]))) is not None:
+            lines[r["file_id"]].append(record)
+    want = {}
+    for layout in create_layouts(spark, sf001).collect():
+        end = max(f["end"] for f in layout["fields"])
+        for file_id, held in lines.items():
+            good = [(r, p[1]) for r in held if (p := parse_record(r, layout["fields"]))[0] == "ok"]
+            want[file_id, layout["id"]] = (len(held), len(good), sum(len(r) == end for r, _ in good), len({k for _, k in good}))
+    assert {(r[0], r[1]): tuple(r[2:]) for r in R.layout_fit(spark, sf001).collect()} == want
