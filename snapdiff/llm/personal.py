@@ -24,6 +24,19 @@ IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT = re.compile("[0-9]")
+ACCOUNT = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}\b")
+LEAST_ACCOUNT = 15
+#: Characters of an account number by country; others may have any length.
+ACCOUNT_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+        26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+        30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 
 #: Characters before and after a span in which context words count.
 NEARBY = 40
@@ -46,15 +59,30 @@ def mod97(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in moved[4:] + moved[:4])) % 97 == 1
 
 
-def any_form(_: str) -> bool:
-    return True
+def accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Spans of international bank account numbers.  Capitals and digits behind a
+    number look like more of it, so each end of a word is tried: that of the country's
+    length first, then the longest."""
+    at = 0
+    while m := ACCOUNT.search(text, at):
+        ends = [i for i, c in enumerate(m[0] + " ") if c == " " and i - m[0].count(" ", 0, i) >= LEAST_ACCOUNT and mod97(m[0][:i])]
+        if ends:
+            length = ACCOUNT_LENGTHS.get(m[0][:2])
+            at = m.start() + max(ends, key=lambda i: (i - m[0].count(" ", 0, i) == length, i))
+            yield m.start(), at
+        else:
+            at = m.start() + 1
 
 
-#: kind, form, check, score without context, words that raise it
-LIKELY: list[tuple[str, re.Pattern, Callable[[str], bool], float, re.Pattern]] = [
-    ("iban", re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}\b"), mod97, 0.9, re.compile(r"iban|account|konto|compte|cuenta", re.I)),
-    ("phone", re.compile(r"(?<![\w.+-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![\w-])"), any_form, 0.3, re.compile(r"phone|\btel|call|mobile|\bfax", re.I)),
-    ("ssn", re.compile(r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"), any_form, 0.3, re.compile(r"\bssn\b|social security", re.I)),
+def all_of(form: str) -> Callable[[str], Iterator[tuple[int, int]]]:
+    return lambda text, find=re.compile(form).finditer: (m.span() for m in find(text))
+
+
+#: kind, what finds its spans, score without context, words that raise it
+LIKELY: list[tuple[str, Callable[[str], Iterator[tuple[int, int]]], float, re.Pattern]] = [
+    ("iban", accounts, 0.9, re.compile(r"iban|account|konto|compte|cuenta", re.I)),
+    ("phone", all_of(r"(?<![\w.+-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![\w-])"), 0.3, re.compile(r"phone|\btel|call|mobile|\bfax", re.I)),
+    ("ssn", all_of(r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"), 0.3, re.compile(r"\bssn\b|social security", re.I)),
 ]
 
 
@@ -85,12 +113,11 @@ def personal_spans(text: str | None) -> list[tuple[str, int, int, float]]:
     if not text:
         return []
     spans = [(*s, 1.0) for s in certain(text)]
-    for kind, form, check, score, words in LIKELY if DIGIT.search(text) else ():
-        for m in form.finditer(text):
-            a, b = m.span()
+    for kind, find, score, words in LIKELY if DIGIT.search(text) else ():
+        for a, b in find(text):
             near = words.search(text[max(0, a - NEARBY) : a]) or words.search(text[b : b + NEARBY])
             total = min(1.0, score + CONTEXT * bool(near))
-            if total >= LEAST and check(m[0]) and all(b <= s[1] or s[2] <= a for s in spans):
+            if total >= LEAST and all(b <= s[1] or s[2] <= a for s in spans):
                 spans.append((kind, a, b, total))
     order = [*CERTAIN, "iban", "ssn"]
     return sorted(spans, key=lambda s: (s[1], order.index(s[0])))

@@ -75,6 +75,16 @@ def test_context_and_checksums():
     assert personal.masked(None) is None and personal.personal_spans("") == []
 
 
+def test_account_numbers_before_capitals_and_digits():
+    # Made-up sentences around the example numbers of the standard.
+    german, british = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"
+    for text in ("{} BIC: none", "{} 2024 was paid", "{} EUR 15", "{} {}", "AB12 3456 7890 12 {} OK", "{}, {} A1 B2"):
+        assert personal.masked(text.format(german, british)) == text.format("<iban>", "<iban>")
+    # Here the number and the next word have right check digits together as well.
+    longer = next(t for i in range(1000) if personal.mod97(t := f"{german} {i:03}"))
+    assert personal.masked(longer) == f"<iban>{longer[-4:]}"
+
+
 def test_long_words_take_no_longer():
     assert personal.personal_spans("1" * 300_000 + "x" * 300_000 + " a@b.c") == [("email", 600_001, 600_006, 1.0)]
 
