@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapdiff.llm.personal import personal_spans
+from snapdiff.llm.personal import masks
 from snapdiff.llm.tokens import ranked
 
 #: Least characters of a leaf.
@@ -93,17 +93,7 @@ def recount(tree: CountTree, edits: list[Edit], count) -> int:
     return again
 
 
-def redactions(text: str) -> list[Edit]:
-    """Edits that put the kind of each piece of personal data in its place."""
-    out, end = [], 0
-    for kind, a, b, _ in personal_spans(text):
-        if a >= end:
-            out.append((a, b, f"<{kind}>"))
-            end = b
-    return out
-
-
-def count_after_edits(docs: DataFrame, rank_file: str, edits_of=redactions) -> DataFrame:
+def count_after_edits(docs: DataFrame, rank_file: str, edits_of=masks) -> DataFrame:
     """Count the tokens of each whole text before and after edits to it; by default
     those that mask personal data.  `edits_of` gives a text's edits.
 

@@ -123,14 +123,25 @@ def personal_spans(text: str | None) -> list[tuple[str, int, int, float]]:
     return sorted(spans, key=lambda s: (s[1], order.index(s[0])))
 
 
+def masks(text: str | None) -> list[tuple[int, int, str]]:
+    """(start, end, kind in angle brackets) of what to mask, by start.  Spans that
+    overlap are one, named by the first."""
+    out: list[tuple[int, int, str]] = []
+    for kind, a, b, _ in personal_spans(text):
+        if out and a < out[-1][1]:
+            start, end, mask = out.pop()
+            out.append((start, max(end, b), mask))
+        else:
+            out.append((a, b, f"<{kind}>"))
+    return out
+
+
 def masked(text: str | None) -> str | None:
-    """The text with each span replaced by its kind in angle brackets; of spans that
-    overlap, the first names the whole."""
+    """The text with each piece of personal data replaced by its mask."""
     out, end = [], 0
-    for kind, a, b, _ in personal_spans(text):
-        if a >= end:
-            out += [text[end:a], f"<{kind}>"]
-        end = max(end, b)
+    for a, b, mask in masks(text):
+        out += [text[end:a], mask]
+        end = b
     return "".join([*out, text[end:]]) if out else text
 
 

@@ -10,6 +10,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from snapdiff.llm import bpe, counting, tokens, vectors
+from snapdiff.llm.personal import masked
 from tests.llm.texts import SCHEMA, corpus, rows
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -83,6 +84,14 @@ def test_counts_of_a_table(spark):
     assert [got[i].n_tokens for i in (1, 2, 3)] == [0, 0, 1]
 
 
+def test_counts_cover_the_whole_of_overlapping_spans(spark):
+    # Made up for the test: a card number that starts with the last digit of an address.
+    text = "from 10.0.0.0 4111 1111 1111 1111 on"
+    got = counting.count_after_edits(spark.createDataFrame(rows([text, masked(text)]), SCHEMA), RANKS).orderBy("doc_id").collect()
+    assert masked(text) == "from <ip> on"
+    assert (got[0].n_edits, got[0].n_tokens_after) == (1, got[1].n_tokens)
+
+
 def test_top_k_equals_all_inner_products(spark, monkeypatch):
     monkeypatch.setattr(vectors, "BLOCK", 100)
     monkeypatch.setattr(vectors, "QUERIES", 3)
