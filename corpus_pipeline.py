@@ -29,10 +29,16 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest doc_id, of each group of near duplicates.
-    Rows that share a doc_id stay or go together."""
-    others = near_duplicates(docs, words=3, distance=2).where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One row, that with the smallest doc_id, of each group of near duplicates.  A null
+    doc_id comes last.  Rows are numbered and written first, as a doc_id may be missing
+    or shared and numbers given anew could differ."""
+    folder = new_work_dir(spark, "numbered")
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(folder)
+    numbered = spark.read.parquet(folder)
+    groups = near_duplicates(numbered.select(F.col("row").alias("doc_id"), "doc.text"), words=3, distance=2)
+    members = groups.select(F.col("doc_id").alias("row"), "component_id").join(numbered.select("row", "doc.doc_id"), "row")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row")).alias("first"))
+    return numbered.join(first.select("first.row"), "row", "left_semi").select("doc.*")
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
