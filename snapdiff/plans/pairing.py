@@ -199,24 +199,22 @@ def stale_landed_files(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def approx_pair_candidates(
-    spark: SparkSession, base: str, max_block_pairs: int = 10_000, min_token_bytes: int = 3
-) -> DataFrame:
+def approx_pair_candidates(spark: SparkSession, base: str, max_block_pairs: int = 10_000) -> DataFrame:
     """Candidate old/new pairs for schedules too large to score every pair.
 
-    Blocking key: lower-cased alphanumeric tokens of a filename (at least
-    min_token_bytes long).  Pairs sharing a token whose block holds at most
-    max_block_pairs old x new pairs are scored exactly; tokens shared by most
-    files (an extension, a prefix) form no block.  A file left without any
-    candidate is scored against every file of the other side, so no file loses
-    its best partner because of the blocking.  via tells which path produced
-    the pair."""
+    Blocking key: lower-cased alphanumeric tokens of a filename, of any length.
+    Pairs sharing a token whose block holds at most max_block_pairs old x new
+    pairs are scored exactly; tokens shared by most files (an extension, a
+    prefix) form no block.  A file left without any candidate is scored against
+    every file of the other side.  A file that has a candidate can still miss
+    its best partner by score, where the two share only tokens without a block.
+    via tells which path produced the pair."""
     t = Landing(spark, base)
     files = _files(t)
     tokens = files.select(
         *GROUP, "side", "relative", "filename",
         F.explode(F.array_distinct(F.split(F.lower("filename"), "[^0-9a-z]+"))).alias("token"),
-    ).where(F.octet_length("token") >= min_token_bytes)
+    ).where("token != ''")
     sizes = tokens.groupBy(*GROUP, "token").agg(
         F.count_if(F.col("side") == "old").alias("n_old"), F.count_if(F.col("side") == "new").alias("n_new")
     ).where((F.col("n_old") * F.col("n_new") <= max_block_pairs) & (F.col("n_old") > 0) & (F.col("n_new") > 0))

@@ -145,6 +145,16 @@ def test_blocked_candidates_keep_every_best_pair(spark, sf01):
         assert any(k[0] == s and k[1] == o for k in cand)
 
 
+def test_short_tokens_form_blocks(spark, sf001, monkeypatch):
+    # Made-up names: the best partners share a short token, poor ones a long token.
+    names = [("old", "k7-rates.dat"), ("old", "taser"), ("new", "k7_taser.tad"), ("new", "rates")]
+    files = [(i, 101, side, f"/{side}/{name}", name, name) for i, (side, name) in enumerate(names)]
+    listed = spark.createDataFrame(files, "file_id bigint, schedule_id bigint, side string, path string, relative string, filename string")
+    monkeypatch.setattr(PL.Landing, "files", listed.withColumn("modified_at", F.current_timestamp()))
+    got = {(r["old_relative"], r["new_relative"]): r["score"] for r in PL.approx_pair_candidates(spark, sf001).collect()}
+    assert got == {("k7-rates.dat", "k7_taser.tad"): 11, ("k7-rates.dat", "rates"): 5, ("taser", "k7_taser.tad"): 5}
+
+
 def test_blocking_prunes_large_schedules(spark, sf001):
     import datetime as dt
     import tempfile
