@@ -4,12 +4,13 @@ Vocabularies are read from the folder that TOKENIZER_DIR names."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdiff.llm import bpe, counting, packing, passages, personal, quality, records, simhash, suffixes, vectors
+from snapdiff.llm import bpe, codes, counting, packing, passages, personal, quality, records, simhash, suffixes, vectors
 from snapdiff.session import new_work_dir
 from snapdiff.sources.tables import read_table
 
@@ -79,3 +80,14 @@ def byte_pair_round_trip(spark: SparkSession, base: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
     """The 20 highest inner products of every twentieth vector with all others."""
     return vectors.top_k(read_table(spark, base, "embeddings"), every=20, k=20)
+
+
+def vector_codes(spark: SparkSession, base: str) -> DataFrame:
+    """Every vector as four one-byte codes, in hex, with its squared error and that of
+    all vectors of its label.  The digest covers the codebooks' numbers in order."""
+    found = codes.compress(read_table(spark, base, "embeddings"), keep=("label",))
+    digest = hashlib.sha256(",".join(map(str, found.codebooks.ravel().tolist())).encode()).hexdigest()
+    return codes.with_group_error(found.rows, "label").select(
+        "vec_id", F.expr("array_join(transform(codes, c -> lower(lpad(hex(c), 2, '0'))), '')").alias("code"), "error",
+        F.col("group_error").alias("label_error"), F.lit(digest).alias("codebooks_sha256"),
+    )
