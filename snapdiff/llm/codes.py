@@ -19,7 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapdiff.session import broadcast_if_small, new_work_dir
+from snapdiff.llm.tables import written
+from snapdiff.session import broadcast_if_small
 
 #: Vectors whose distances to a codebook are held at a time.
 ROWS = 4096
@@ -160,8 +161,6 @@ def with_group_error(coded: DataFrame, group: str) -> DataFrame:
     """Coded rows with group_error, the error of all rows that are equal in a column,
     nulls together: it tells which groups the codebooks fit badly.  The rows are written
     first, so that they are coded once."""
-    folder = new_work_dir(coded.sparkSession, "codes")
-    coded.write.parquet(folder)
-    rows = coded.sparkSession.read.parquet(folder)
+    rows = written(coded, "codes")
     sums = rows.groupBy(F.col(group).alias("of_group")).agg(F.sum("error").alias("group_error"))
     return rows.join(broadcast_if_small(sums), F.col(group).eqNullSafe(F.col("of_group")), "left").drop("of_group")

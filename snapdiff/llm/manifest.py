@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapdiff.session import new_work_dir
+from snapdiff.llm.tables import written
 
 #: A proof: for each level the joined digests before and after the node in its run.
 STEPS = "array<struct<before: string, after: string>>"
@@ -41,12 +41,6 @@ def folded(leaf: Column, steps: Column) -> Column:
     return F.aggregate(steps, leaf, lambda d, s: digest(F.concat(s["before"], d, s["after"])))
 
 
-def written(df: DataFrame, purpose: str) -> DataFrame:
-    folder = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(folder)
-    return df.sparkSession.read.parquet(folder)
-
-
 def ranked(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Rows as leaves: `low` is a row's place from 0 in its group, `high` the next one and
     `size` the rows of the group.  A partition of the sorted rows counts on from the
