@@ -36,14 +36,17 @@ def side_counts(tagged: DataFrame, by: Sequence[str], side: str = "side", extra:
     return tagged.groupBy(*by, KEY).agg(*[F.expr(a) for a in aggs])
 
 
+#: The change of a key, from side_counts; null if it is unchanged or repeated on a side.
+CHANGE_TYPE_SQL = (
+    "CASE WHEN o_n > 1 OR n_n > 1 THEN CAST(NULL AS STRING) WHEN o_n = 0 THEN 'added' "
+    "WHEN n_n = 0 THEN 'removed' WHEN NOT (old_vals <=> new_vals) THEN 'modified' END"
+)
+
+
 def classify(counts: DataFrame) -> DataFrame:
     """Delta rows from side_counts: change_type added / removed / modified;
     unchanged keys and keys repeated on a side drop out."""
-    change = (
-        "CASE WHEN o_n > 1 OR n_n > 1 THEN CAST(NULL AS STRING) WHEN o_n = 0 THEN 'added' "
-        "WHEN n_n = 0 THEN 'removed' WHEN NOT (old_vals <=> new_vals) THEN 'modified' END"
-    )
-    return counts.selectExpr("*", f"{change} AS change_type").where("change_type IS NOT NULL")
+    return counts.selectExpr("*", f"{CHANGE_TYPE_SQL} AS change_type").where("change_type IS NOT NULL")
 
 
 def reconcile(old_parsed: DataFrame, new_parsed: DataFrame, by: Sequence[str] = ()) -> DataFrame:

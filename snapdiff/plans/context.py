@@ -15,9 +15,9 @@ from snapdiff.sources.tables import Landing
 
 
 class Context:
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str | Landing):
         self.spark = spark
-        self.t = Landing(spark, base)
+        self.t = base if isinstance(base, Landing) else Landing(spark, base)
 
     @cached_property
     def layouts(self):

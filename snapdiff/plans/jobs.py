@@ -1,281 +1,14 @@
-"""Jobs that write: one comparison run, and one scheduled directory cycle.
-
-Outputs go below an output folder given by the caller:
-  comparison_runs/   run-ledger states, appended (created, row counts, duration)
-  delta_rows/        differences as stored JSON text, partitioned by
-                     comparison_id and change_type
-  quarantine/        rejected records and records of duplicated keys, with
-                     file, line and error, partitioned by comparison_id
-  processed_pairs/   pairs recorded by scheduled cycles
-  schedule_states/   schedule status after each cycle
-Every write is an append of new rows (or a new partition), so a failed run
-leaves its created state behind, as a crashed run would."""
+"""Jobs that keep tables: parsed source rows, and the current state of runs."""
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from snapdiff.functions.text import UNICODE_WHITE_SPACE
-from snapdiff.operators.delta import KEY, classify, delta_json, side_counts
-from snapdiff.operators.ledger import next_run
-from snapdiff.operators.pairing import common_chunks, run_name
-from snapdiff.operators.records import reject_message
+from snapdiff.operators.delta import KEY
+from snapdiff.operators.ledger import finish_state, merge_state_parts, state_parts
 from snapdiff.plans.context import Context
-from snapdiff.plans.pairing import accepted_pairs, merged_ledger
-from snapdiff.plans.reconcile import parsed_pairs, usable_pairs
 from snapdiff.session import checkpoint_root
-from snapdiff.sources.tables import COMPARISON_RUNS_SCHEMA
-
-
-
-def _change_order():
-    """Insertion order of change types: modified, then removed, then added."""
-    return F.when(F.col("change_type") == "modified", 0).when(F.col("change_type") == "removed", 1).otherwise(2)
-
-
-class LoadError(RuntimeError):
-    """A record was rejected or a key repeated while loading in strict mode."""
-
-
-def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-
-
-def _append_states(spark: SparkSession, out_dir: str, rows: list[dict]) -> None:
-    cols = [c.split()[0] for c in COMPARISON_RUNS_SCHEMA.split(", ")]
-    data = [tuple(r.get(c) for c in cols) for r in rows]
-    spark.createDataFrame(data, COMPARISON_RUNS_SCHEMA).write.mode("append").parquet(f"{out_dir}/comparison_runs")
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
-
-def _next_run_index(spark: SparkSession, out_dir: str) -> int:
-    m = None
-    if path_exists(spark, f"{out_dir}/comparison_runs"):
-        m = spark.read.parquet(f"{out_dir}/comparison_runs").agg(F.max("run_index")).first()[0]
-    return (m or 0) + 1
-
-
-def _next_delta_id(spark: SparkSession, out_dir: str) -> int:
-    m = None
-    if path_exists(spark, f"{out_dir}/delta_rows"):
-        m = spark.read.parquet(f"{out_dir}/delta_rows").agg(F.max("id")).first()[0]
-    return (m or 0) + 1
-
-
-def _quarantine(parsed: DataFrame, by: list[str]) -> DataFrame:
-    """Rejected records plus accepted records whose key repeats in their file."""
-    bad = parsed.where(F.col("error").isNotNull()).select(
-        "file_id", "line_no", F.col("error.error").alias("error"), F.col("error.field").alias("field"),
-        reject_message(F.col("error.error"), F.col("error.field"), F.col("error.field_end")).alias("message"),
-    )
-    ok = parsed.where(F.col("error").isNull())
-    repeated = ok.groupBy("file_id", KEY).count().where("count > 1").drop("count")
-    dup = ok.join(repeated, ["file_id", KEY]).select(
-        "file_id", "line_no", F.lit("duplicate_key").alias("error"), F.lit(None).cast("string").alias("field"),
-        F.concat(F.lit("duplicate key "), F.col(KEY)).alias("message"),
-    )
-    return bad.unionByName(dup)
-
-
-def _write_delta(delta: DataFrame, plan, out_dir: str, first_id: int) -> None:
-    rows = delta.select("comparison_id", KEY, "change_type", *delta_json(delta, plan))
-    ordered = rows.orderBy("comparison_id", _change_order(), KEY)
-    with_ids = ordered.withColumn("id", F.lit(first_id) + F.monotonically_increasing_id())
-    with_ids.select("id", "comparison_id", KEY, "change_type", "old_data", "new_data", "changed_fields").write.mode(
-        "append"
-    ).partitionBy("comparison_id", "change_type").parquet(f"{out_dir}/delta_rows")
-
-
-def compare_files(
-    spark: SparkSession,
-    base: str,
-    old_file_id: int,
-    new_file_id: int,
-    out_dir: str,
-    run_name: str = "comparison",
-    strict: bool = False,
-) -> dict:
-    """Reconcile two landed files as one run and record it.
-
-    Writes the created state, quarantines bad records, writes the delta and
-    then the row-count and duration states.  strict=True fails the run on
-    the first rejected record or repeated key (nothing but the created state
-    is written).  Returns the run's response: id, old_rows, new_rows, added,
-    removed, modified."""
-    checkpoint_root(spark)
-    ctx = Context(spark, base)
-    run_id = str(uuid.uuid4())
-    started = _now()
-    files = {r["file_id"]: r for r in ctx.t.files.where(F.col("file_id").isin(old_file_id, new_file_id)).collect()}
-    o, n = files.get(old_file_id), files.get(new_file_id)
-    state = dict(
-        id=run_id, run_index=_next_run_index(spark, out_dir), run_name=run_name.strip(UNICODE_WHITE_SPACE) or None,
-        old_layout_id=None, new_layout_id=None,
-        old_date_of_download=o["downloaded_at"] if o else None, new_date_of_download=n["downloaded_at"] if n else None,
-        old_origin_file_name=o["filename"] if o else None, new_origin_file_name=n["filename"] if n else None,
-        processing_started_at=started, recorded_at=started,
-    )
-    if not state["run_name"]:
-        raise ValueError("run name is required")
-    fl = ctx.file_layouts().where(F.col("file_id").isin(old_file_id, new_file_id))
-    side = F.when(F.col("file_id") == old_file_id, "old").otherwise("new")
-    tags = fl.select("file_id", "layout_idx", "layout_id", side.alias("side")).collect()
-    by_side = {r["side"]: r for r in tags}
-    state["old_layout_id"] = by_side["old"]["layout_id"] if "old" in by_side else None
-    state["new_layout_id"] = by_side["new"]["layout_id"] if "new" in by_side else None
-    _append_states(spark, out_dir, [state])
-    if len(by_side) < 2:
-        raise LoadError("both files need a usable layout")
-    tag_df = spark.createDataFrame([(r["file_id"], r["layout_idx"], r["side"]) for r in tags], "file_id bigint, layout_idx int, side string")
-    parsed = ctx.parsed(file_ids=[old_file_id, new_file_id], files=tag_df, carry=("side",)).checkpoint(eager=True)
-    quarantine = _quarantine(parsed, ["file_id"]).withColumn("comparison_id", F.lit(run_id))
-    if strict:
-        first = quarantine.limit(1).collect()
-        if first:
-            raise LoadError(first[0]["message"])
-    quarantine.write.mode("append").partitionBy("comparison_id").parquet(f"{out_dir}/quarantine")
-    counts = side_counts(parsed.where(F.col("error").isNull()), []).checkpoint(eager=True)
-    ok = (F.col("o_n") <= 1) & (F.col("n_n") <= 1)
-    m = counts.agg(
-        F.coalesce(F.sum("o_n"), F.lit(0)).alias("old_rows"),
-        F.coalesce(F.sum("n_n"), F.lit(0)).alias("new_rows"),
-        F.count_if(ok & (F.col("o_n") == 0)).alias("added"),
-        F.count_if(ok & (F.col("n_n") == 0)).alias("removed"),
-        F.count_if(ok & (F.col("o_n") == 1) & (F.col("n_n") == 1) & ~F.col("old_vals").eqNullSafe(F.col("new_vals"))).alias("modified"),
-    ).first()
-    delta = classify(counts).withColumn("comparison_id", F.lit(run_id))
-    _write_delta(delta, ctx.plan, out_dir, _next_delta_id(spark, out_dir))
-    _append_states(spark, out_dir, [dict(state, old_row_count=m["old_rows"], new_row_count=m["new_rows"], recorded_at=_now())])
-    finished = _now()
-    duration = max(0, int((finished - started).total_seconds() * 1000))
-    _append_states(
-        spark, out_dir,
-        [dict(state, old_row_count=m["old_rows"], new_row_count=m["new_rows"], processing_duration_ms=duration, recorded_at=finished)],
-    )
-    return dict(id=run_id, old_rows=m["old_rows"], new_rows=m["new_rows"], added=m["added"], removed=m["removed"], modified=m["modified"])
-
-
-def _pair_run_id(schedule_id, old_rel, new_rel, cycle: str):
-    """Deterministic run id of a pair in a cycle (stable under task retries)."""
-    h = F.sha2(F.concat_ws("\u001f", schedule_id.cast("string"), old_rel, new_rel, F.lit(cycle)), 256)
-    return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4), F.substring(h, 17, 4), F.substring(h, 21, 12))
-
-
-def move_file(spark: SparkSession, source: str, target: str) -> bool:
-    """Move one file with the cluster's file system, creating the target folder."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    src = jvm.org.apache.hadoop.fs.Path(source)
-    dst = jvm.org.apache.hadoop.fs.Path(target)
-    fs = src.getFileSystem(conf)
-    fs.mkdirs(dst.getParent())
-    return bool(fs.rename(src, dst))
-
-
-def run_schedule(
-    spark: SparkSession,
-    base: str,
-    schedule_id: int,
-    out_dir: str,
-    archive: bool = False,
-) -> DataFrame:
-    """One cycle of a schedule: pair its landed files (skipping pairs already
-    recorded in the base ledger or by earlier cycles under out_dir), reconcile
-    all accepted pairs in one job, write the delta and one run per pair,
-    optionally move both files of each pair under the schedule's archive
-    (matching/old|new/relative; a pair whose second move fails has its first
-    move undone and is not recorded), record the pairs, and append the
-    schedule's new state.  Returns the accepted pairs with their run ids."""
-    checkpoint_root(spark)
-    ctx = Context(spark, base)
-    cycle = _now()
-    sched = ctx.t.schedules.where(F.col("id") == schedule_id).collect()
-    if not sched:
-        raise ValueError(f"unknown schedule {schedule_id}")
-    s = sched[0].asDict()
-    if path_exists(spark, f"{out_dir}/schedule_states"):
-        latest = spark.read.parquet(f"{out_dir}/schedule_states").where(F.col("id") == schedule_id)
-        s |= next((r.asDict() for r in latest.orderBy(F.desc("last_run_at")).select("run_at").take(1)), {})
-    if path_exists(spark, f"{out_dir}/processed_pairs"):
-        recorded = spark.read.parquet(f"{out_dir}/processed_pairs").select("scheduled_id", "old_filename", "new_filename")
-    else:
-        recorded = spark.createDataFrame([], "scheduled_id bigint, old_filename string, new_filename string")
-    ledger = ctx.t.processed_pairs.select("scheduled_id", "old_filename", "new_filename").unionByName(recorded)
-    files = ctx.t.landed_files.where(F.col("schedule_id") == schedule_id)
-    try:
-        if not (s["old_layout_id"] in ctx.layouts and s["new_layout_id"] in ctx.layouts):
-            raise LoadError("layout not found")
-        pairs = accepted_pairs(ctx.t, files, ledger)
-        named = usable_pairs(ctx, pairs, files).withColumn(
-            "comparison_id", _pair_run_id(F.col("scheduled_id"), F.col("old_relative"), F.col("new_relative"), cycle.isoformat())
-        ).withColumn("run_name", run_name(F.col("scheduled_id"), common_chunks(F.col("old_filename"), F.col("new_filename"))))
-        named = named.checkpoint(eager=True)
-        counts = side_counts(parsed_pairs(ctx, named, files), ["pair_key"]).checkpoint(eager=True)
-        delta = classify(counts).join(named.select("pair_key", "comparison_id"), "pair_key")
-        _write_delta(delta, ctx.plan, out_dir, _next_delta_id(spark, out_dir))
-        per_pair = counts.groupBy("pair_key").agg(F.sum("o_n").alias("old_row_count"), F.sum("n_n").alias("new_row_count"))
-        first_index = _next_run_index(spark, out_dir)
-        runs = named.join(per_pair, "pair_key", "left").select(
-            F.col("comparison_id").alias("id"), (F.lit(first_index) + F.col("step") - 1).cast("bigint").alias("run_index"), "run_name",
-            F.lit(s["old_layout_id"]).alias("old_layout_id"), F.lit(s["new_layout_id"]).alias("new_layout_id"),
-            F.lit(cycle).alias("old_date_of_download"), F.lit(cycle).alias("new_date_of_download"),
-            F.col("old_filename").alias("old_origin_file_name"), F.col("new_filename").alias("new_origin_file_name"),
-            F.lit(cycle).alias("processing_started_at"), F.lit(None).cast("bigint").alias("processing_duration_ms"),
-            F.coalesce("old_row_count", F.lit(0)).cast("bigint").alias("old_row_count"),
-            F.coalesce("new_row_count", F.lit(0)).cast("bigint").alias("new_row_count"),
-            F.lit(_now()).alias("recorded_at"),
-        )
-        none = F.lit(None).cast("bigint")
-        created = runs.withColumns({"old_row_count": none, "new_row_count": none, "recorded_at": F.lit(cycle)})
-        created.unionByName(runs).write.mode("append").parquet(f"{out_dir}/comparison_runs")
-        done = named
-        if archive:
-            moved = []
-            for p in named.select("scheduled_id", "old_relative", "new_relative", "old_path", "new_path").toLocalIterator():
-                o_t = f"{s['archive_path']}/matching/old/{p['old_relative']}"
-                n_t = f"{s['archive_path']}/matching/new/{p['new_relative']}"
-                if move_file(spark, p["old_path"], o_t):
-                    if move_file(spark, p["new_path"], n_t):
-                        moved.append((p["scheduled_id"], p["old_relative"], p["new_relative"]))
-                    else:
-                        move_file(spark, o_t, p["old_path"])
-            done = named.join(
-                spark.createDataFrame(moved, "scheduled_id bigint, old_relative string, new_relative string"),
-                ["scheduled_id", "old_relative", "new_relative"], "left_semi",
-            )
-        new_pairs = merged_ledger(ledger, done, ctx.t.schedules).where("is_new").join(
-            done.select("scheduled_id", F.col("old_relative").alias("old_filename"), F.col("new_relative").alias("new_filename"), "comparison_id"),
-            ["scheduled_id", "old_filename", "new_filename"],
-        )
-        new_pairs.select(
-            "scheduled_id", "comparison_id", "old_filename", "new_filename", F.lit(_now()).alias("processed_at")
-        ).write.mode("append").parquet(f"{out_dir}/processed_pairs")
-        finished = _now()
-        runs.withColumn("processing_duration_ms", F.lit(max(0, int((finished - cycle).total_seconds() * 1000))).cast("bigint")).withColumn(
-            "recorded_at", F.lit(finished)
-        ).write.mode("append").parquet(f"{out_dir}/comparison_runs")
-        status_row = ctx.t.schedules.where(F.col("id") == schedule_id).select(
-            "id", next_run(F.lit(s["run_at"]).cast("timestamp"), F.col("frequency")).alias("run_at"),
-            F.when(F.col("frequency") == "one_time", "completed").otherwise("pending").alias("status"),
-            F.lit(cycle).alias("last_run_at"), F.lit(None).cast("string").alias("error_message"),
-        )
-        status_row.write.mode("append").parquet(f"{out_dir}/schedule_states")
-        return named.select("scheduled_id", "step", "old_relative", "new_relative", "score", "comparison_id", "run_name")
-    except Exception as e:
-        spark.createDataFrame(
-            [(schedule_id, s["run_at"], "failed", cycle, str(e))],
-            "id bigint, run_at timestamp, status string, last_run_at timestamp, error_message string",
-        ).write.mode("append").parquet(f"{out_dir}/schedule_states")
-        raise
+from snapdiff.sources.storage import Storage
 
 
 def write_source_rows(spark: SparkSession, base: str, out_dir: str) -> dict:
@@ -302,44 +35,11 @@ def upsert_run_state(spark: SparkSession, ledger_rows: DataFrame, state_dir: str
     version's per-column (recorded_at, value) states with the new rows and
     writes the next version, so readers never see a half-written table and a
     failed upsert leaves the previous version current."""
-    from snapdiff.operators.ledger import finish_state, merge_state_parts, state_parts
-
-    current, version = None, 0
-    if path_exists(spark, state_dir):
-        versions = [
-            int(p.getPath().getName().split("=")[1])
-            for p in _list(spark, state_dir)
-            if p.getPath().getName().startswith("version=")
-        ]
-        if versions:
-            version = max(versions)
-            current = spark.read.parquet(f"{state_dir}/version={version}")
+    versions = [int(n.split("=")[1]) for n in Storage(spark).names(state_dir) if n.startswith("version=")]
+    version = max(versions, default=0)
+    current = spark.read.parquet(f"{state_dir}/version={version}") if versions else None
     parts = state_parts(ledger_rows)
     if current is not None:
         parts = merge_state_parts(current.unionByName(parts))
     parts.write.parquet(f"{state_dir}/version={version + 1}")
     return finish_state(spark.read.parquet(f"{state_dir}/version={version + 1}"))
-
-
-def _list(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(p)
-
-
-def run_all_schedules(spark: SparkSession, base: str, out_dir: str, archive: bool = False) -> dict:
-    """One cycle of every schedule into the same outputs (one delta partitioned
-    by run and change type, one run per pair, pairs recorded once).  A schedule
-    that fails is marked failed and the others still run.  Returns schedule id
-    -> 'completed' / 'pending' (next cycle due) or the error message."""
-    checkpoint_root(spark)
-    ids = [r["id"] for r in Context(spark, base).t.schedules.select("id").orderBy("id").collect()]
-    out = {}
-    for sid in ids:
-        try:
-            run_schedule(spark, base, sid, out_dir, archive=archive)
-            state = spark.read.parquet(f"{out_dir}/schedule_states").where(F.col("id") == sid)
-            out[sid] = state.orderBy(F.col("last_run_at").desc()).first()["status"]
-        except Exception as e:
-            out[sid] = f"failed: {e}"
-    return out

@@ -60,8 +60,9 @@ def filename_resemblance_scores(spark: SparkSession, base: str) -> DataFrame:
 
 def _paths(t: Landing | DataFrame) -> DataFrame:
     """One row per path below a schedule's root: a path is one file, however often it
-    is listed, and goes by its smallest file_id."""
-    first = F.min(F.struct("file_id", "path", "modified_at")).alias("first")
+    is listed, and holds what was written there last (ties: the smallest file_id)."""
+    last = F.struct("modified_at", -F.col("file_id"))
+    first = F.max_by(F.struct("file_id", "path", "modified_at", "downloaded_at"), last).alias("first")
     listed = (t.landed_files if isinstance(t, Landing) else t).withColumnRenamed("schedule_id", "scheduled_id")
     return listed.groupBy(*GROUP, "side", "relative").agg(first).select(
         *GROUP, "side", "relative", F.element_at(F.split("relative", "/"), -1).alias("filename"), "first.*"
@@ -87,8 +88,8 @@ def filename_pairing(spark: SparkSession, base: str) -> DataFrame:
 def with_file_names(t: Landing | DataFrame, pairs: DataFrame) -> DataFrame:
     """Accepted pairs with both files' names, paths and ids."""
     files = _paths(t)
-    o = files.where("side = 'old'").select(*GROUP, F.col("relative").alias("old_relative"), F.col("filename").alias("old_filename"), F.col("path").alias("old_path"), F.col("file_id").alias("old_file_id"))
-    n = files.where("side = 'new'").select(*GROUP, F.col("relative").alias("new_relative"), F.col("filename").alias("new_filename"), F.col("path").alias("new_path"), F.col("file_id").alias("new_file_id"), F.col("modified_at").alias("new_modified_at"))
+    o = files.where("side = 'old'").select(*GROUP, F.col("relative").alias("old_relative"), F.col("filename").alias("old_filename"), F.col("path").alias("old_path"), F.col("file_id").alias("old_file_id"), F.col("downloaded_at").alias("old_downloaded_at"))
+    n = files.where("side = 'new'").select(*GROUP, F.col("relative").alias("new_relative"), F.col("filename").alias("new_filename"), F.col("path").alias("new_path"), F.col("file_id").alias("new_file_id"), F.col("modified_at").alias("new_modified_at"), F.col("downloaded_at").alias("new_downloaded_at"))
     return pairs.join(o, [*GROUP, "old_relative"]).join(n, [*GROUP, "new_relative"])
 
 

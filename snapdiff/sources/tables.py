@@ -73,12 +73,16 @@ SCHEMAS = {
 
 
 class Landing:
-    """Lazy accessors for the tables under one base folder."""
+    """Lazy accessors for the tables under one base folder; those given take their place."""
 
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str, **given: DataFrame):
         self.spark = spark
         self.base = base
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, DataFrame] = given
+
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        """Rows of landed lines with line_no as a number."""
+        return rows
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:

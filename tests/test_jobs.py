@@ -4,13 +4,14 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from snapdiff.plans import jobs, reconcile
+from snapdiff.plans import comparisons, jobs, reconcile
 from snapdiff.sources.files import list_files, read_records
+from snapdiff.sources.storage import Storage
 
 
 def test_compare_files_writes_run_delta_and_quarantine(spark, sf001):
     out = tempfile.mkdtemp(prefix="snapdiff-job-")
-    r = jobs.compare_files(spark, sf001, 1, 2, out, run_name=" check ")
+    r = comparisons.compare_files(spark, sf001, 1, 2, out, run_name=" check ")
     want = reconcile.delta_counts(spark, sf001).first().asDict()
     assert {k: r[k] for k in want} == want
     d = spark.read.parquet(f"{out}/delta_rows")
@@ -27,26 +28,12 @@ def test_compare_files_writes_run_delta_and_quarantine(spark, sf001):
 
 def test_strict_mode_fails_on_bad_records(spark, sf001):
     out = tempfile.mkdtemp(prefix="snapdiff-job-")
-    with pytest.raises(jobs.LoadError):
-        jobs.compare_files(spark, sf001, 1, 2, out, strict=True)
+    with pytest.raises(comparisons.LoadError):
+        comparisons.compare_files(spark, sf001, 1, 2, out, strict=True)
     assert spark.read.parquet(f"{out}/comparison_runs").count() == 1
     assert not os.path.exists(f"{out}/delta_rows")
 
 
-def test_schedule_cycle_records_pairs_once(spark, sf001):
-    out = tempfile.mkdtemp(prefix="snapdiff-job-")
-    first = {(r["old_relative"], r["new_relative"]) for r in jobs.run_schedule(spark, sf001, 101, out).collect()}
-    assert first
-    second = {(r["old_relative"], r["new_relative"]) for r in jobs.run_schedule(spark, sf001, 101, out).collect()}
-    assert not (first & second)
-    ledger = spark.read.parquet(f"{out}/processed_pairs")
-    assert ledger.count() == ledger.select("scheduled_id", "old_filename", "new_filename").distinct().count()
-    with pytest.raises(Exception):
-        jobs.run_schedule(spark, sf001, 105, out)
-    last = spark.read.parquet(f"{out}/schedule_states").where("id = 105").first()
-    assert last["status"] == "failed" and last["error_message"]
-
-
 def test_move_file_and_listing(spark):
     root = tempfile.mkdtemp(prefix="snapdiff-files-")
     os.makedirs(f"{root}/in/sub")
@@ -57,7 +44,7 @@ def test_move_file_and_listing(spark):
     assert listed == [("sub/a.dat", "a.dat")]
     recs = [bytes(r["record"]) for r in read_records(spark, f"{root}/in", recursive=True).collect()]
     assert recs == [b"01ALICE123", b"02B\rOB 456", b"03\xffXX  789", b"04 caf\xc3\xa9 1"]
-    assert jobs.move_file(spark, f"{root}/in/sub/a.dat", f"{root}/archive/matching/old/sub/a.dat")
+    assert Storage(spark).rename(f"{root}/in/sub/a.dat", f"{root}/archive/matching/old/sub/a.dat")
     assert os.path.exists(f"{root}/archive/matching/old/sub/a.dat")
     assert not os.path.exists(f"{root}/in/sub/a.dat")
 
@@ -100,75 +87,38 @@ def test_hot_duplicated_key_is_excluded(spark):
     assert d == {"%03d" % i: "modified" for i in range(600) if i % 7 == 0}
 
 
-def test_all_schedules_continue_past_a_failure(spark, sf001):
-    out = tempfile.mkdtemp(prefix="snapdiff-job-")
-    status = jobs.run_all_schedules(spark, sf001, out)
-    assert status[105].startswith("failed")
-    assert all(not v.startswith("failed") for k, v in status.items() if k != 105)
-    assert status[102] == "completed"
-    ledger = spark.read.parquet(f"{out}/processed_pairs")
-    assert ledger.count() == ledger.select("scheduled_id", "old_filename", "new_filename").distinct().count()
-
-
 def test_blank_run_name_is_refused_before_writing(spark, sf001):
     out = tempfile.mkdtemp(prefix="snapdiff-job-")
     with pytest.raises(ValueError):
-        jobs.compare_files(spark, sf001, 1, 2, out, run_name=" \u3000\t")
+        comparisons.compare_files(spark, sf001, 1, 2, out, run_name=" \u3000\t")
     assert not os.path.exists(f"{out}/comparison_runs")
 
 
-def test_schedule_cycle_archives_both_files(spark):
-    import datetime as dt
-
-    from snapdiff.sources import tables as T
-
-    root = tempfile.mkdtemp(prefix="snapdiff-zone-")
-    base = f"{root}/tables"
-    now = dt.datetime(2026, 1, 1)
-    fields = [dict(name="id", start=1, end=3, is_primary_key=True), dict(name="v", start=4, end=6, is_primary_key=False)]
-    spark.createDataFrame([("L", "lay", fields, now)], T.LAYOUTS_SCHEMA).write.parquet(f"{base}/layouts.parquet")
-    spark.createDataFrame(
-        [(7, "s", "weekly", now, f"{root}/old", f"{root}/new", "L", "L", f"{root}/archive", "pending", now, None, None)],
-        T.SCHEDULES_SCHEMA,
-    ).write.parquet(f"{base}/schedules.parquet")
-    # Made-up delivery: one old and one new file, both present on disk.
-    files = {1: ("old", "d/ACC_1.dat", b"001aaa\n002bbb\n"), 2: ("new", "d/acc_1.txt", b"001aaa\n002bbc\n003ccc\n")}
-    rows, lines = [], []
-    for fid, (side, rel, data) in files.items():
-        os.makedirs(os.path.dirname(f"{root}/{side}/{rel}"), exist_ok=True)
-        with open(f"{root}/{side}/{rel}", "wb") as f:
-            f.write(data)
-        rows.append((fid, 7, side, f"{root}/{side}/{rel}", rel, rel.split("/")[-1], now, None))
-        lines += [(fid, i + 1, bytearray(l)) for i, l in enumerate(data.splitlines())]
-    spark.createDataFrame(rows, T.LANDED_FILES_SCHEMA).write.parquet(f"{base}/landed_files.parquet")
-    spark.createDataFrame(lines, T.LANDED_LINES_SCHEMA).write.parquet(f"{base}/landed_lines.parquet")
-    spark.createDataFrame([], T.PROCESSED_PAIRS_SCHEMA).write.parquet(f"{base}/processed_pairs.parquet")
-    out = f"{root}/out"
-    pairs = jobs.run_schedule(spark, base, 7, out, archive=True).collect()
-    assert [(p["old_relative"], p["new_relative"]) for p in pairs] == [("d/ACC_1.dat", "d/acc_1.txt")]
-    assert os.path.exists(f"{root}/archive/matching/old/d/ACC_1.dat")
-    assert os.path.exists(f"{root}/archive/matching/new/d/acc_1.txt")
-    assert not os.path.exists(f"{root}/old/d/ACC_1.dat") and not os.path.exists(f"{root}/new/d/acc_1.txt")
-    assert spark.read.parquet(f"{out}/processed_pairs").count() == 1
-    delta = {r["composite_primary_key"]: r["change_type"] for r in spark.read.parquet(f"{out}/delta_rows").collect()}
-    assert delta == {"002": "modified", "003": "added"}
-
-
-def test_each_cycle_moves_the_next_run_on(spark, sf001):
-    out = tempfile.mkdtemp()
-    sid = spark.read.parquet(f"{sf001}/schedules.parquet").where("frequency = 'daily'").orderBy("id").first()["id"]
-    for _ in range(2):
-        jobs.run_schedule(spark, sf001, sid, out)
-    states = spark.read.parquet(f"{out}/schedule_states").orderBy("last_run_at").collect()
-    assert (states[1]["run_at"] - states[0]["run_at"]).days == 1
-    runs = spark.read.parquet(f"{out}/comparison_runs")
-    assert runs.where("old_date_of_download IS NULL OR new_date_of_download IS NULL").count() == 0
-    assert runs.where("old_row_count IS NULL").select("id").distinct().count() == runs.select("id").distinct().count()
-
-
 def test_listing_of_a_root_with_a_scheme(spark):
     root = tempfile.mkdtemp()
     os.makedirs(f"{root}/sub")
     with open(f"{root}/sub/a.txt", "w") as f:
         f.write("x")
     assert [r["relative"] for r in list_files(spark, f"file://{root}").collect()] == ["sub/a.txt"]
+
+
+def test_a_file_compared_with_itself_has_no_changes(spark, sf001):
+    r = comparisons.compare_files(spark, sf001, 1, 1, tempfile.mkdtemp(prefix="snapdiff-job-"))
+    assert r["old_rows"] == r["new_rows"] > 0 and r["added"] == r["removed"] == r["modified"] == 0
+
+
+def test_two_paths_are_compared_as_a_recorded_run(spark):
+    from snapdiff.operators.layouts import Layout
+
+    # Made-up files under two layouts that order their fields differently.
+    root = tempfile.mkdtemp(prefix="snapdiff-paths-")
+    for name, data in (("old.dat", b"001aaa\n002bbb\n\n3\n"), ("new.dat", b"aaa001\nccc003\n")):
+        with open(f"{root}/{name}", "wb") as f:
+            f.write(data)
+    v1 = Layout.of("v1", [("id", 1, 3, True), ("v", 4, 6, False)])
+    v2 = Layout.of("v2", [("v", 1, 3, False), ("id", 4, 6, True)])
+    r = comparisons.compare_paths(spark, f"{root}/old.dat", f"{root}/new.dat", v1, v2, f"{root}/out", run_name="moved fields")
+    assert [r[k] for k in ("old_rows", "new_rows", "added", "removed", "modified")] == [2, 2, 1, 1, 0]
+    last = spark.read.parquet(f"{root}/out/comparison_runs").where("processing_duration_ms IS NOT NULL").first()
+    assert (last.id, last.run_name, last.old_origin_file_name, last.old_layout_id, last.new_layout_id) == (r["id"], "moved fields", "old.dat", "v1", "v2")
+    assert spark.read.parquet(f"{root}/out/quarantine").select("line_no", "error").collect() == [(4, "short")]
