@@ -2,22 +2,25 @@
 
 Resemblance of two names is the sum over byte values of the smaller count in
 each name, which equals the total length of the common blocks found by
-repeatedly masking the longest shared block.  It is computed as an equi-join of
-per-name byte counts on (group, byte), so only pairs sharing a byte are ever
-formed and nothing is a cross join.
+repeatedly masking the longest shared block.
 
 One-to-one pairing is the greedy matching by descending score (ties: smaller
-old, then smaller new).  Names with equal byte counts score alike, so they form
-a class that is scored once.  Rounds find the class pairs that are each other's
-best remaining choice and pair their files in order, as far as no other class
-with the same score comes first.  These are exactly the pairs greedy would
-accept, and a folder of equal names takes one round, not one for each file."""
+old, then smaller new).  A group of files that a count proves small is scored and
+matched by one task.  Larger groups are matched from the highest score downward:
+names that share at least so many bytes also share one of their rarest ones, so a
+join on those finds them without scoring all pairs, and files that found their
+partner drop out before the score falls.  Names with equal byte counts score alike,
+so they form a class that is scored once, and a folder of equal names takes one
+round, not one for each file.  Both ways give the same pairs."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import heapq
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -182,6 +185,237 @@ def run_name(schedule_id: Column, chunks: Column) -> Column:
     return F.substring(F.concat(F.lit("scheduled_"), schedule_id.cast("string"), F.lit("_"), body), 1, 100)
 
 
+#: Old times new files of a group that one task scores and matches.
+PAIRS_IN_TASK = 1 << 22
+#: Scored pairs of classes that one task matches.
+EDGES_IN_TASK = 1 << 21
+
+
+def greedy_in_task(scores: np.ndarray, at_least: int) -> Iterator[tuple[int, int]]:
+    """Places of the pairs that greedy matching accepts, in its order."""
+    order = np.argsort(-scores, axis=None, kind="stable")
+    free = [np.ones(n, bool) for n in scores.shape]
+    left = min(scores.shape)
+    for old, new in zip(*np.unravel_index(order, scores.shape)):
+        if not left or scores[old, new] < at_least:
+            return
+        if free[0][old] and free[1][new]:
+            free[0][old] = free[1][new] = False
+            left -= 1
+            yield old, new
+
+
+def scored_in_task(table: pa.Table) -> tuple[list[str], list[str], np.ndarray]:
+    """Old and new items of one group in the order of their bytes, and the scores of
+    their names; pairs that may not be formed score 0.  Rows hold side, item and name; of
+    side 'barred', an old and a new item."""
+    rows: dict[str, list[tuple[str, str]]] = {"old": [], "new": [], "barred": []}
+    for side, item, name in zip(*(table[c].to_pylist() for c in ("side", "item", "name"))):
+        rows[side].append((item, name))
+    sides = [sorted(rows[s], key=lambda r: r[0].encode()) for s in ("old", "new")]
+    counts = [np.array([np.bincount(np.frombuffer(name.encode(), np.uint8), minlength=256) for _, name in side], np.int32).reshape(-1, 256) for side in sides]
+    scores = np.array([np.minimum(one, counts[1]).sum(1) for one in counts[0]], np.int32).reshape(len(sides[0]), len(sides[1]))
+    places = [{item: i for i, (item, _) in enumerate(side)} for side in sides]
+    for old, new in rows["barred"]:
+        if old in places[0] and new in places[1]:
+            scores[places[0][old], places[1][new]] = 0
+    return *([item for item, _ in side] for side in sides), scores
+
+
+def by_group(rows: DataFrame, group: Sequence[str], choose) -> DataFrame:
+    """One task per group: group, old_item, new_item, score and step of the pairs that
+    `choose` takes from its scores."""
+    types = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.select(*group).schema]
+
+    def found(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        old, new, scores = scored_in_task(table)
+        pairs = list(choose(scores))
+        columns = [pa.array([k.as_py()] * len(pairs), k.type) for k in key]
+        columns += [pa.array([old[a] for a, _ in pairs], pa.string()), pa.array([new[b] for _, b in pairs], pa.string())]
+        columns += [pa.array([int(scores[p]) for p in pairs], pa.int64()), pa.array(range(1, len(pairs) + 1), pa.int32())]
+        return pa.Table.from_arrays(columns, [*group, "old_item", "new_item", "score", "step"])
+
+    schema = ", ".join([*types, "old_item string, new_item string, score bigint, step int"])
+    return rows.groupBy(*group).applyInArrow(found, schema)
+
+
+def numbered_bytes(name: Column) -> Column:
+    """The bytes of a name, each with the number of its occurrence, so two names share as
+    many of them as they score."""
+    found = F.array_sort(F.regexp_extract_all(F.hex(F.encode(name, "UTF-8")), F.lit(".."), 0))
+    return F.transform(found, lambda b, i: F.concat(b, (i - F.array_position(found, b)).cast("string")))
+
+
+def rare_first(classes: DataFrame, group: Sequence[str]) -> DataFrame:
+    """group, side, class and its numbered bytes, the rarest in the group first."""
+    each = classes.select(*group, "side", "class", F.explode(numbered_bytes(F.col("name"))).alias("byte"))
+    common = each.groupBy(*group, "byte").agg(F.count("*").alias("n"))
+    ordered = F.sort_array(F.collect_list(F.struct("n", "byte")))["byte"]
+    return each.join(common, [*group, "byte"]).groupBy(*group, "side", "class").agg(ordered.alias("bytes"))
+
+
+def pairs_scoring(old: DataFrame, new: DataFrame, group: Sequence[str], at_least: int) -> DataFrame:
+    """group, old_class, new_class and score of all pairs that score at least so much.
+    Such names share one of their rarest bytes: all but the last at_least - 1."""
+    sides = []
+    for side, rows in (("old", old), ("new", new)):
+        rows = rows.where(F.size("bytes") >= at_least).withColumn("rare", F.slice("bytes", F.lit(1), F.size("bytes") - at_least + 1))
+        sides.append(rows.select(*group, F.col("class").alias(f"{side}_class"), F.col("bytes").alias(f"{side}_bytes"), F.col("rare").alias(f"{side}_rare"), F.explode("rare").alias("byte")))
+    met = sides[0].join(sides[1], [*group, "byte"]).where(F.col("byte") == F.array_intersect("old_rare", "new_rare")[0])  # once per pair
+    return met.select(*group, "old_class", "new_class", F.size(F.array_intersect("old_bytes", "new_bytes")).cast("bigint").alias("score")).where(F.col("score") >= at_least)
+
+
+def falling_scores(top: int, lowest: int) -> Iterator[int]:
+    """Scores from the highest downward, in steps that grow."""
+    step = 1
+    while top > lowest:
+        yield top
+        top, step = top - max(step, top // 20), min(2 * step, 8)
+    yield lowest
+
+
+def in_classes(files: DataFrame, barred: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Files with the class of their name, the bytes of each class, and barred pairs of
+    classes.  A file that may not meet some other one is a class of its own."""
+    ends = [barred.select(*group, F.lit(s).alias("side"), F.col(f"{s}_item").alias("item")) for s in ("old", "new")]
+    single = ends[0].unionByName(ends[1]).distinct().withColumn("single", F.lit(True))
+    own = F.when(F.col("single"), F.concat(byte_class(F.col("name")), F.lit("/"), "item")).otherwise(byte_class(F.col("name")))
+    files = files.join(single, [*group, "side", "item"], "left").withColumn("class", own).drop("single").checkpoint()
+    names = rare_first(files.groupBy(*group, "side", "class").agg(F.min("name").alias("name")), group).checkpoint()
+    for s in ("old", "new"):
+        barred = barred.join(files.where(F.col("side") == s).select(*group, F.col("item").alias(f"{s}_item"), F.col("class").alias(f"{s}_class")), [*group, f"{s}_item"])
+    return files.select(*group, "side", "class", "item"), names, barred.select(*group, "old_class", "new_class")
+
+
+def shortest_side(names: DataFrame) -> int:
+    """The highest score that any pair can have."""
+    return names.groupBy("side").agg(F.max(F.size("bytes")).alias("n")).agg(F.min("n")).first()[0] or 0
+
+
+def greedy_classes(members: pa.Table, edges: pa.Table) -> Iterator[tuple[str, str, int]]:
+    """The pairs that greedy matching accepts among items of scored pairs of classes.  Of an
+    edge only the first free items of its classes can be next, so it waits under them."""
+    free: dict[tuple[str, str], list[str]] = {}
+    for side, name, item in zip(*(members[c].to_pylist() for c in ("side", "class", "item"))):
+        free.setdefault((side, name), []).append(item)
+    for items in free.values():
+        items.sort(key=str.encode, reverse=True)
+
+    def waiting(score: int, old: str, new: str) -> tuple | None:
+        ends = free.get(("old", old)), free.get(("new", new))
+        return (-score, ends[0][-1].encode(), ends[1][-1].encode(), old, new) if all(ends) else None
+
+    queue = [w for e in zip(*(edges[c].to_pylist() for c in ("score", "old_class", "new_class"))) if (w := waiting(*e))]
+    heapq.heapify(queue)
+    while queue:
+        first = queue[0]
+        score, _, _, old, new = first
+        now = waiting(-score, old, new)
+        if now == first:
+            yield free["old", old].pop(), free["new", new].pop(), -score
+            now = waiting(-score, old, new)
+        if now:
+            heapq.heapreplace(queue, now)
+        else:
+            heapq.heappop(queue)
+
+
+def match_few(members: DataFrame, edges: DataFrame, group: Sequence[str]) -> DataFrame:
+    """What match_classes finds, by one task for each group; for edges of a checked number."""
+    types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in members.select(*group).schema)
+
+    def found(key: tuple[pa.Scalar, ...], left: pa.Table, right: pa.Table) -> pa.Table:
+        pairs = list(greedy_classes(left, right)) if right.num_rows else []
+        columns = [pa.array([k.as_py()] * len(pairs), k.type) for k in key]
+        kinds = (pa.string(), pa.string(), pa.int64())
+        columns += [pa.array([p[i] for p in pairs], kind) for i, kind in enumerate(kinds)]
+        return pa.Table.from_arrays(columns, [*group, "old_item", "new_item", "score"])
+
+    used = [edges.select(*group, F.lit(s).alias("side"), F.col(f"{s}_class").alias("class")) for s in ("old", "new")]
+    members = members.join(used[0].unionByName(used[1]).distinct(), [*group, "side", "class"], "left_semi")
+    members = members.toDF(*members.columns)  # columns of their own, as both sides come from the edges
+    return members.groupBy(*group).cogroup(edges.groupBy(*group)).applyInArrow(found, f"{types}, old_item string, new_item string, score bigint")
+
+
+def match_large(files: DataFrame, barred: DataFrame, group: Sequence[str], min_score: int) -> DataFrame:
+    """Greedy matching of groups of any size: group, old_item, new_item and score.  Files
+    hold group, side, item and name; barred group, old_item and new_item."""
+    left, names, barred = in_classes(files, barred, group)
+    found = left.selectExpr(*group, "item old_item", "item new_item", "0L score").limit(0)
+    for score in falling_scores(shortest_side(names), min_score):
+        open_names = names.join(left.select(*group, "side", "class").distinct(), [*group, "side", "class"], "left_semi")
+        edges = pairs_scoring(open_names.where("side = 'old'"), open_names.where("side = 'new'"), group, score)
+        edges = edges.join(barred, [*group, "old_class", "new_class"], "left_anti").checkpoint()
+        n = edges.count()
+        if not n:
+            continue
+        pairs = match_few(left, edges, group).checkpoint() if n <= EDGES_IN_TASK else match_classes(left, edges, group).drop("step")
+        found = found.unionByName(pairs)
+        taken = [pairs.select(*group, F.lit(s).alias("side"), F.col(f"{s}_item").alias("item")) for s in ("old", "new")]
+        left = left.join(taken[0].unionByName(taken[1]), [*group, "side", "item"], "left_anti").checkpoint()
+        if left.select("side").distinct().count() < 2:
+            break
+    return found
+
+
+def best_in_task(scores: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Places of each item's best partner on the other side, the first of equals."""
+    if scores.size:
+        pairs = {*enumerate(scores.argmax(1).tolist()), *((old, new) for new, old in enumerate(scores.argmax(0).tolist()))}
+        yield from sorted(p for p in pairs if scores[p])
+
+
+def best_large(files: DataFrame, barred: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each item's best partner in groups of any size."""
+    files, names, barred = in_classes(files, barred, group)
+    heads = files.groupBy(*group, "side", "class").agg(F.min("item").alias("head"))
+    ends = {s: heads.where(F.col("side") == s).select(*group, F.col("class").alias(f"{s}_class"), F.col("head").alias(f"{s}_head")) for s in ("old", "new")}
+    left, found = names, []
+    for score in falling_scores(shortest_side(names), 1):
+        for side, other in (("old", "new"), ("new", "old")):
+            sides = {side: left.where(F.col("side") == side), other: names.where(F.col("side") == other)}
+            edges = pairs_scoring(sides["old"], sides["new"], group, score).join(barred, [*group, "old_class", "new_class"], "left_anti")
+            best = F.min_by(F.struct(F.col(f"{other}_head").alias(f"{other}_item"), "score"), F.struct(-F.col("score"), f"{other}_head")).alias("best")
+            chosen = edges.join(ends[other], [*group, f"{other}_class"]).groupBy(*group, F.col(f"{side}_class").alias("class")).agg(best)
+            found.append(chosen.select(*group, F.lit(side).alias("side"), "class", "best.score", F.col(f"best.{other}_item").alias("partner")).checkpoint())
+        left = left.join(found[-2].unionByName(found[-1]), [*group, "side", "class"], "left_anti").checkpoint()
+        if left.isEmpty():
+            break
+    pairs = None
+    for chosen in found:
+        more = files.join(chosen, [*group, "side", "class"])
+        ends = [F.when(F.col("side") == s, F.col("item")).otherwise(F.col("partner")).alias(f"{s}_item") for s in ("old", "new")]
+        more = more.select(*group, *ends, "score")
+        pairs = more if pairs is None else pairs.unionByName(more)
+    return pairs.distinct()
+
+
+def _by_size(old, new, group, ident, name, exclude, in_task, large) -> DataFrame:
+    """Pairs of small groups, each chosen in one task, and those of large ones."""
+    group = list(group)
+    key = group or ["whole"]
+    sides = [files.select(*group, F.lit(side).alias("side"), F.col(ident).alias("item"), F.col(name).alias("name")) for side, files in (("old", old), ("new", new))]
+    files = sides[0].unionByName(sides[1])
+    barred = files.select(*group, F.col("item").alias("old_item"), F.col("item").alias("new_item")).limit(0)
+    if exclude is not None:
+        barred = exclude.select(*group, F.col(f"old_{ident}").alias("old_item"), F.col(f"new_{ident}").alias("new_item"))
+        barred = barred.join(sides[0].withColumnRenamed("item", "old_item"), [*group, "old_item"], "left_semi")
+    if not group:
+        files, barred = (df.withColumn("whole", F.lit(0)) for df in (files, barred))
+    pairs = F.count_if(F.col("side") == "old") * F.count_if(F.col("side") == "new")
+    sizes = files.groupBy(*key).agg((pairs > PAIRS_IN_TASK).alias("large"))
+    found = None
+    if sizes.agg(F.coalesce(F.bool_or("large"), F.lit(False))).first()[0]:
+        big = sizes.where("large").select(*key)
+        found = large(files.join(big, key, "left_semi"), barred.join(big, key, "left_semi"), key)
+        found = found.withColumn("step", F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("score"), "old_item", "new_item")))
+        files, barred = (df.join(big, key, "left_anti") for df in (files, barred))
+    rows = files.unionByName(barred.select(*key, F.lit("barred").alias("side"), F.col("old_item").alias("item"), F.col("new_item").alias("name")))
+    small = by_group(rows, key, in_task)
+    found = small if found is None else small.unionByName(found)
+    return found.select(*group, F.col("old_item").alias(f"old_{ident}"), F.col("new_item").alias(f"new_{ident}"), "score", "step")
+
+
 def match_by_name(
     old: DataFrame,
     new: DataFrame,
@@ -195,23 +429,12 @@ def match_by_name(
     group, old_<ident>, new_<ident>, score, step.  exclude holds
     (group, old_<ident>, new_<ident>) pairs that may not be formed; min_score
     drops weak candidates (1 keeps every pair sharing a byte)."""
-    group = list(group)
-    sides = {"old": old, "new": new}
-    for side, files in sides.items():
-        files = files.select(*group, F.col(ident).alias("item"), F.col(name).alias("name"), byte_class(F.col(name)).alias("class"))
-        if exclude is not None:
-            # A file that may not meet some other one is a class of its own.
-            single = exclude.select(*group, F.col(f"{side}_{ident}").alias("item")).distinct().withColumn("single", F.lit(True))
-            own = F.when(F.col("single"), F.concat("class", F.lit("/"), "item")).otherwise(F.col("class"))
-            files = files.join(single, [*group, "item"], "left").withColumn("class", own).drop("single")
-        sides[side] = files
-    classes = [files.groupBy(*group, "class").agg(F.min("name").alias("name")) for files in sides.values()]
-    edges = resemblance_scores(*classes, group, "class", "name").where(F.col("score") >= min_score)
-    if exclude is not None:
-        barred = exclude.select(*group, *[F.col(f"{side}_{ident}").alias(f"{side}_item") for side in sides])
-        for side, files in sides.items():
-            barred = barred.join(files.select(*group, F.col("item").alias(f"{side}_item"), F.col("class").alias(f"{side}_class")), [*group, f"{side}_item"])
-        edges = edges.join(barred, [*group, "old_class", "new_class"], "left_anti")
-    members = [files.select(*group, F.lit(side).alias("side"), "class", "item") for side, files in sides.items()]
-    found = match_classes(members[0].unionByName(members[1]), edges, group)
-    return found.withColumnsRenamed({"old_item": f"old_{ident}", "new_item": f"new_{ident}"})
+    return _by_size(old, new, group, ident, name, exclude, lambda s: greedy_in_task(s, min_score), lambda *found: match_large(*found, min_score))
+
+
+def best_partners(
+    old: DataFrame, new: DataFrame, group: Sequence[str] = (), ident: str = "relative", name: str = "filename", exclude: DataFrame | None = None
+) -> DataFrame:
+    """For each old and each new name the one on the other side that resembles it most
+    (ties: the smaller one): group, old_<ident>, new_<ident> and score, each pair once."""
+    return _by_size(old, new, group, ident, name, exclude, best_in_task, best_large).drop("step")

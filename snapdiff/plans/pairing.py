@@ -47,7 +47,7 @@ def landed_file_listing(spark: SparkSession, base: str) -> DataFrame:
 def filename_resemblance_scores(spark: SparkSession, base: str) -> DataFrame:
     """Every old/new filename pair of a schedule sharing at least one byte, with
     its resemblance score."""
-    files = _files(Landing(spark, base))
+    files = _files(Landing(spark, base)).select(*GROUP, "side", "relative", "filename").distinct()  # a path is one file
     old = files.where("side = 'old'")
     new = files.where("side = 'new'")
     scores = P.resemblance_scores(old, new, GROUP)
@@ -73,8 +73,7 @@ def accepted_pairs(t: Landing, files: DataFrame | None = None, ledger: DataFrame
     """scheduled_id, step, old_relative, new_relative, score of the greedy
     one-to-one pairing, without pairs the schedule has already processed."""
     files = _paths(t if files is None else files)
-    ledger = t.processed_pairs if ledger is None else ledger
-    done = ledger.select(*GROUP, F.col("old_filename").alias("old_relative"), F.col("new_filename").alias("new_relative")).distinct()
+    done = processed(t) if ledger is None else ledger.select(*GROUP, F.col("old_filename").alias("old_relative"), F.col("new_filename").alias("new_relative")).distinct()
     return P.match_by_name(files.where("side = 'old'"), files.where("side = 'new'"), GROUP, exclude=done).select(
         *GROUP, "step", "old_relative", "new_relative", "score"
     )
@@ -200,49 +199,37 @@ def stale_landed_files(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def processed(t: Landing) -> DataFrame:
+    """Pairs that a schedule has processed, by the files' relative paths."""
+    return t.processed_pairs.select(*GROUP, F.col("old_filename").alias("old_relative"), F.col("new_filename").alias("new_relative")).distinct()
+
+
 def approx_pair_candidates(spark: SparkSession, base: str, max_block_pairs: int = 10_000) -> DataFrame:
-    """Candidate old/new pairs for schedules too large to score every pair.
-
-    Blocking key: lower-cased alphanumeric tokens of a filename, of any length.
-    Pairs sharing a token whose block holds at most max_block_pairs old x new
-    pairs are scored exactly; tokens shared by most files (an extension, a
-    prefix) form no block.  A file left without any candidate is scored against
-    every file of the other side.  A file that has a candidate can still miss
-    its best partner by score, where the two share only tokens without a block.
-    via tells which path produced the pair."""
-    t = Landing(spark, base)
-    files = _files(t)
-    tokens = files.select(
-        *GROUP, "side", "relative", "filename",
-        F.explode(F.array_distinct(F.split(F.lower("filename"), "[^0-9a-z]+"))).alias("token"),
-    ).where("token != ''")
-    sizes = tokens.groupBy(*GROUP, "token").agg(
-        F.count_if(F.col("side") == "old").alias("n_old"), F.count_if(F.col("side") == "new").alias("n_new")
-    ).where((F.col("n_old") * F.col("n_new") <= max_block_pairs) & (F.col("n_old") > 0) & (F.col("n_new") > 0))
-    blocked = tokens.join(sizes.select(*GROUP, "token"), [*GROUP, "token"], "left_semi")
-    o = blocked.where("side = 'old'").select(*GROUP, "token", F.col("relative").alias("old_relative"))
-    n = blocked.where("side = 'new'").select(*GROUP, "token", F.col("relative").alias("new_relative"))
-    cand = o.join(n, [*GROUP, "token"]).select(*GROUP, "old_relative", "new_relative").distinct()
+    """The few old/new pairs worth a closer look in schedules with many files, with their
+    exact scores.
 
-    old = files.where("side = 'old'")
-    new = files.where("side = 'new'")
-    o_bytes = P.byte_counts(old, GROUP, "relative", "filename").withColumnRenamed("relative", "old_relative").withColumnRenamed("m", "m_old")
-    n_bytes = P.byte_counts(new, GROUP, "relative", "filename").withColumnRenamed("relative", "new_relative").withColumnRenamed("m", "m_new")
-    blocked_scores = (
-        cand.join(o_bytes, [*GROUP, "old_relative"])
-        .join(n_bytes, [*GROUP, "new_relative", "byte"])
-        .groupBy(*GROUP, "old_relative", "new_relative")
-        .agg(F.sum(F.least("m_old", "m_new")).cast("bigint").alias("score"))
-        .withColumn("via", F.lit("block"))
-    )
-    covered_old = blocked_scores.select(*GROUP, F.col("old_relative").alias("relative")).distinct()
-    covered_new = blocked_scores.select(*GROUP, F.col("new_relative").alias("relative")).distinct()
-    rest_old = old.join(covered_old, [*GROUP, "relative"], "left_anti")
-    rest_new = new.join(covered_new, [*GROUP, "relative"], "left_anti")
-    rest = P.resemblance_scores(rest_old, new, GROUP).unionByName(P.resemblance_scores(old, rest_new, GROUP))
-    rest = rest.join(blocked_scores.select(*GROUP, "old_relative", "new_relative"), [*GROUP, "old_relative", "new_relative"], "left_anti")
-    rest = rest.dropDuplicates([*GROUP, "old_relative", "new_relative"]).withColumn("via", F.lit("exhaustive"))
-    return blocked_scores.unionByName(rest).where("score > 0")
+    Files that share a lower-cased alphanumeric token of their names are candidates, unless
+    more than max_block_pairs pairs share it, as they do an extension.  Whatever the tokens
+    say, each file's best partner is a candidate too.  Pairs already processed are left out.
+    via tells what made the pair one: 'block' for a token, else 'best'."""
+    t = Landing(spark, base)
+    files = _files(t).select(*GROUP, "side", "relative", "filename").distinct()
+    words = F.array_distinct(F.split(F.lower("filename"), "[^0-9a-z]+"))
+    tokens = files.select(*GROUP, "side", "relative", F.explode(words).alias("token")).where("token != ''")
+    counts = [F.count_if(F.col("side") == s) for s in ("old", "new")]
+    blocks = tokens.groupBy(*GROUP, "token").agg((counts[0] * counts[1]).alias("pairs")).where(F.col("pairs").between(1, max_block_pairs))
+    tokens = tokens.join(blocks.select(*GROUP, "token"), [*GROUP, "token"], "left_semi")
+    ends = [tokens.where(F.col("side") == s).select(*GROUP, "token", F.col("relative").alias(f"{s}_relative")) for s in ("old", "new")]
+    done = processed(t)
+    blocked = ends[0].join(ends[1], [*GROUP, "token"]).select(*GROUP, "old_relative", "new_relative").distinct().join(done, [*GROUP, "old_relative", "new_relative"], "left_anti")
+    for side in ("old", "new"):
+        bytes_of = P.numbered_bytes(F.col("filename")).alias(f"{side}_bytes")
+        blocked = blocked.join(files.where(F.col("side") == side).select(*GROUP, F.col("relative").alias(f"{side}_relative"), bytes_of), [*GROUP, f"{side}_relative"])
+    score = F.size(F.array_intersect("old_bytes", "new_bytes")).cast("bigint").alias("score")
+    blocked = blocked.select(*GROUP, "old_relative", "new_relative", score, F.lit("block").alias("via"))
+    best = P.best_partners(files.where("side = 'old'"), files.where("side = 'new'"), GROUP, exclude=done).withColumn("via", F.lit("best"))
+    both = blocked.unionByName(best).groupBy(*GROUP, "old_relative", "new_relative")
+    return both.agg(F.max("score").alias("score"), F.max("via").alias("via"))
 
 
 # Expected-result SQL (DuckDB) for the ledger and listing queries.
@@ -262,7 +249,7 @@ SELECT file_id, scheduled_id, side, root,
 FROM r"""
 
 FILENAME_RESEMBLANCE_SCORES_SQL = """
-WITH f AS (SELECT DISTINCT ON (file_id) * FROM landed_files ORDER BY file_id),
+WITH f AS (SELECT DISTINCT schedule_id, side, relative, filename FROM landed_files),
 b AS (SELECT schedule_id, side, relative, filename, substr(hex(encode(filename)), 2 * i + 1, 2) AS byte
       FROM f, range(0, octet_length(encode(filename))) t(i)),
 c AS (SELECT schedule_id, side, relative, filename, byte, count(*) AS m FROM b GROUP BY ALL)

@@ -1,10 +1,12 @@
 import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
+from snapdiff.operators import pairing
 from snapdiff.operators.pairing import common_blocks, greedy_pairs, match_by_name, resemblance_scores, run_name
 from snapdiff.plans import pairing as PL
 from tests.bruteforce import byte_score, greedy, table
@@ -45,6 +47,14 @@ def test_scores_match_brute_force(spark, sf01):
     assert got == want
 
 
+def test_a_path_listed_twice_scores_once(spark, sf001, monkeypatch):
+    # Made up: one path under two file_ids.
+    files = [(i, 101, side, f"/{side}/x.dat", "x.dat", "x.dat") for i, side in enumerate(("old", "old", "new"))]
+    listed = spark.createDataFrame(files, "file_id bigint, schedule_id bigint, side string, path string, relative string, filename string")
+    monkeypatch.setattr(PL.Landing, "files", listed.withColumn("modified_at", F.current_timestamp()))
+    assert [r["score"] for r in PL.filename_resemblance_scores(spark, sf001).collect()] == [5]
+
+
 def test_greedy_rounds_equal_sequential_greedy(spark):
     rng = random.Random(7)
     rows, want = [], {}
@@ -63,7 +73,10 @@ def test_greedy_rounds_equal_sequential_greedy(spark):
     assert {g: v for g, v in got.items()} == {g: v for g, v in want.items() if v}
 
 
-def test_equal_names_pair_as_greedy_would(spark):
+@pytest.mark.parametrize("in_task, edges", [(0, 0), (0, 1 << 20), (20, 10), (1 << 20, 0)])
+def test_equal_names_pair_as_greedy_would(spark, monkeypatch, in_task, edges):
+    monkeypatch.setattr(pairing, "PAIRS_IN_TASK", in_task)
+    monkeypatch.setattr(pairing, "EDGES_IN_TASK", edges)
     # Made-up names: many equal ones in different folders, some with the same letters.
     rng = random.Random(12)
     rows, barred, want = {"old": [], "new": []}, [], {}
@@ -92,6 +105,19 @@ def test_thousands_of_equal_names_take_few_rounds(spark, monkeypatch):
     assert len(rounds) <= 4
 
 
+def test_rounds_do_not_grow_with_equal_names(spark, monkeypatch):
+    monkeypatch.setattr(pairing, "PAIRS_IN_TASK", 0)
+    rounds, plain = [], DataFrame.checkpoint
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda self, *a, **k: rounds.append(1) or plain(self, *a, **k))
+    needed = []
+    for n in (20, 1000):
+        files = spark.range(n).selectExpr("format_string('%04d/acct.dat', id) AS relative", "'acct.dat' AS filename")
+        rounds.clear()
+        assert match_by_name(files, files).where("old_relative = new_relative").count() == n
+        needed.append(len(rounds))
+    assert needed[0] == needed[1]
+
+
 def test_pairing_matches_sequential_greedy(spark, sf01):
     files = [f for f in table(sf01, "landed_files")]
     done = {(p["scheduled_id"], p["old_filename"], p["new_filename"]) for p in table(sf01, "processed_pairs")}
@@ -134,15 +160,18 @@ def test_ledger_merge_is_idempotent(spark, sf01):
     assert once.count() == once.select("scheduled_id", "old_filename", "new_filename").distinct().count()
 
 
-def test_blocked_candidates_keep_every_best_pair(spark, sf01):
+@pytest.mark.parametrize("in_task", [0, pairing.PAIRS_IN_TASK])
+def test_candidates_hold_every_best_pair(spark, sf01, monkeypatch, in_task):
+    monkeypatch.setattr(pairing, "PAIRS_IN_TASK", in_task)
+    done = {(p["scheduled_id"], p["old_filename"], p["new_filename"]) for p in table(sf01, "processed_pairs")}
     exact = {(r["scheduled_id"], r["old_relative"], r["new_relative"]): r["score"] for r in PL.filename_resemblance_scores(spark, sf01).collect()}
-    cand = {(r["scheduled_id"], r["old_relative"], r["new_relative"]): r["score"] for r in PL.approx_pair_candidates(spark, sf01).collect()}
+    exact = {k: v for k, v in exact.items() if k not in done}
+    cand = {(r["scheduled_id"], r["old_relative"], r["new_relative"]): r["score"] for r in PL.approx_pair_candidates(spark, sf01, max_block_pairs=4).collect()}
     assert all(exact[k] == v for k, v in cand.items())
-    best_old = {}
-    for (s, o, n), v in exact.items():
-        best_old[(s, o)] = max(best_old.get((s, o), 0), v)
-    for (s, o), v in best_old.items():
-        assert any(k[0] == s and k[1] == o for k in cand)
+    for end in (1, 2):
+        files = {(k[0], k[end]) for k in exact}
+        best = {f: min((-v, k[3 - end]) for k, v in exact.items() if (k[0], k[end]) == f) for f in files}
+        assert all((s, *((f, p) if end == 1 else (p, f))) in cand for (s, f), (_, p) in best.items())
 
 
 def test_short_tokens_form_blocks(spark, sf001, monkeypatch):
@@ -180,7 +209,7 @@ def test_blocking_prunes_large_schedules(spark, sf001):
     assert cand.select("old_relative").distinct().count() == 200
     from snapdiff.operators.pairing import greedy_pairs
 
-    blocked = {(r["old_relative"], r["new_relative"]) for r in greedy_pairs(cand, ["scheduled_id"], "old_relative", "new_relative").collect()}
+    blocked = {(r["old_relative"], r["new_relative"]) for r in greedy_pairs(cand.where("via = 'block'"), ["scheduled_id"], "old_relative", "new_relative").collect()}
     # Pairing over the blocked candidates finds every account's counterpart;
     # byte counts alone confuse accounts whose digits are permutations.
     assert len(blocked) == 200
