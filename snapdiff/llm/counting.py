@@ -2,8 +2,9 @@
 
 A document's text is cut into leaves at places where the tokenizer always starts a
 new word, so the leaves' counts add up to the whole.  A segment tree keeps the sums.
-An edit replaces the leaves it touches, with a leaf of context at either side, and
-only the sums above them change."""
+Edits replace the leaves they touch, with a leaf of context where they reach a border.
+Edits that meet in a leaf are made together, so no text is encoded again twice, and only
+the sums above changed leaves are updated."""
 
 from __future__ import annotations
 
@@ -19,8 +20,9 @@ from snapdiff.llm.tokens import ranked
 
 #: Least characters of a leaf.
 LEAF = 400
-#: A single space between visible characters: byte-level vocabularies start a word there.
-BREAK = re.compile(r"(?<=[!-~]) (?=[!-~])")
+#: Where byte-level vocabularies always start a word: at a single blank or line end between
+#: other characters, and at punctuation behind a letter or digit.
+BREAK = re.compile(r"(?<=\S)[ \t\n\r](?=\S)|(?<=[^\W_])(?=[.,;:!?()。，、！？；：])")
 RESULT = "doc_id bigint, n_tokens bigint, n_edits bigint, n_tokens_after bigint, n_chars bigint, n_encoded_again bigint"
 
 Edit = tuple[int, int, str]  # start, end and what takes their place
@@ -39,7 +41,7 @@ class CountTree:
     """Token and character counts of a text's leaves, with sums of both above them."""
 
     def __init__(self, parts: list[str], tokens: list[int]):
-        self.parts: list[list[str]] = [[p] for p in parts]
+        self.parts = list(parts)
         self.width = 1 << max(0, len(parts) - 1).bit_length()
         pad = self.width - len(parts)
         self.tokens = [0] * self.width + tokens + [0] * pad
@@ -65,32 +67,44 @@ class CountTree:
         """Put one text in the place of leaves first to last."""
         for leaf in range(first, last + 1):
             node = leaf + self.width
-            self.parts[leaf] = [text] if leaf == first else [""]
+            self.parts[leaf] = text if leaf == first else ""
             self.tokens[node], self.chars[node] = (tokens, len(text)) if leaf == first else (0, 0)
             while node := node // 2:
                 self._add_up(node)
 
     def text(self, first: int, last: int) -> str:
-        return "".join(p for leaf in self.parts[first : last + 1] for p in leaf)
+        return "".join(self.parts[first : last + 1])
 
 
 def recount(tree: CountTree, edits: list[Edit], count) -> int:
-    """Apply edits, given by places in the text before any of them and not
-    overlapping, and return how many characters were encoded again."""
-    again = 0
-    for start, end, new in sorted(edits, reverse=True):
+    """Apply edits to a new tree, given by places in its text and not overlapping, and
+    return how many characters were encoded again."""
+    groups: list[tuple[int, int, int, list[Edit]]] = []  # first leaf, last leaf, start, edits
+    for edit in sorted(edits):
+        start, end, _ = edit
         first, at = tree.leaf_at(start)
-        last, _ = tree.leaf_at(max(start, end - 1))
-        while first and (at == start or not tree.text(first, first)):  # the word before may go on
-            first -= 1
-            at -= len(tree.text(first, first))
-        while last + 1 < len(tree.parts) and at + len(tree.text(first, last)) <= end + 1:
+        last, last_at = tree.leaf_at(max(start, end - 1))
+        if last + 1 < len(tree.parts) and end + 1 >= last_at + len(tree.parts[last]):
             last += 1
-        old = tree.text(first, last)
-        text = old[: start - at] + new + old[end - at :]
-        tree.replace(first, last, text, count([text])[0])
-        again += len(text)
-    return again
+        if first and at == start:  # the word before may go on
+            first -= 1
+            at -= len(tree.parts[first])
+        if groups and first <= groups[-1][1]:
+            first, before, at, held = groups.pop()
+            held.append(edit)
+            groups.append((first, max(before, last), at, held))
+        else:
+            groups.append((first, last, at, [edit]))
+    texts = []
+    for first, last, at, held in groups:
+        old, done, out = tree.text(first, last), 0, []
+        for start, end, new in held:
+            out += [old[done : start - at], new]
+            done = end - at
+        texts.append("".join([*out, old[done:]]))
+    for (first, last, _, _), text, tokens in zip(groups, texts, count(texts)):
+        tree.replace(first, last, text, tokens)
+    return sum(map(len, texts))
 
 
 def count_after_edits(docs: DataFrame, rank_file: str, edits_of=masks) -> DataFrame:

@@ -7,6 +7,7 @@ share as well count only where a word nearby says what they are."""
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -113,12 +114,22 @@ def personal_spans(text: str | None) -> list[tuple[str, int, int, float]]:
     if not text:
         return []
     spans = [(*s, 1.0) for s in certain(text)]
+    starts, ends = [], []  # of what is taken, in order and apart
+    for _, a, b, _ in spans:
+        if ends and a < ends[-1]:
+            ends[-1] = max(b, ends[-1])
+        else:
+            starts.append(a)
+            ends.append(b)
     for kind, find, score, words in LIKELY if DIGIT.search(text) else ():
         for a, b in find(text):
             near = words.search(text[max(0, a - NEARBY) : a]) or words.search(text[b : b + NEARBY])
             total = min(1.0, score + CONTEXT * bool(near))
-            if total >= LEAST and all(b <= s[1] or s[2] <= a for s in spans):
+            place = bisect_left(starts, b)
+            if total >= LEAST and (not place or ends[place - 1] <= a):
                 spans.append((kind, a, b, total))
+                starts.insert(place, a)
+                ends.insert(place, b)
     order = [*CERTAIN, "iban", "ssn"]
     return sorted(spans, key=lambda s: (s[1], order.index(s[0])))
 

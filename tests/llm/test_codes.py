@@ -10,7 +10,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from snapdiff.llm import bpe, counting, tokens, vectors
-from snapdiff.llm.personal import masked
+from snapdiff.llm.personal import masked, masks
 from tests.llm.texts import SCHEMA, corpus, rows
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -60,7 +60,7 @@ def test_counts_after_edits_equal_a_fresh_count():
     r = random.Random(1)
     library = Tokenizer.from_file(BYTES)
     count = lambda texts: [len(e) for e in library.encode_batch(texts, add_special_tokens=False)]
-    pieces = ["word", " ", " and", "\n", "  ", "é", ".", " 12", "don't", " x", " the"]
+    pieces = ["word", " ", " and", "\n", "  ", "é", ".", " 12", "don't", " x", " the", "，", "語", "\r\n", "\t", "(", "\xa0", "_", "\x1c"]
     for _ in range(300):
         text = "".join(r.choice(pieces) for _ in range(r.randint(0, 900)))
         cuts = sorted(r.sample(range(len(text) + 1), min(len(text) + 1, 2 * r.randint(0, 4)) // 2 * 2))
@@ -75,6 +75,20 @@ def test_counts_after_edits_equal_a_fresh_count():
         assert tree.tokens[1] == count([text])[0]
 
 
+def test_many_edits_encode_a_text_about_once():
+    # Made-up lists without spaces: an address per line, and sentences in Chinese.
+    library = Tokenizer.from_file(BYTES)
+    count = lambda texts: [len(e) for e in library.encode_batch(texts, add_special_tokens=False)]
+    for text in ("".join(f"user{i}@mail.example\n" for i in range(3000)), "写信给user1@mail.example，谢谢。" * 2000):
+        parts = counting.leaves(text)
+        assert max(map(len, parts)) < 2 * counting.LEAF
+        tree = counting.CountTree(parts, count(parts))
+        edits = masks(text)
+        again = counting.recount(tree, edits, count)
+        assert len(edits) >= 2000 and again <= 2 * len(text)
+        assert tree.text(0, len(parts)) == masked(text) and tree.tokens[1] == count([masked(text)])[0]
+
+
 def test_counts_of_a_table(spark):
     # The address is made up for the test.
     docs = rows(["write to jane.doe@mail.example today " * 60, None, "", "plain"])
