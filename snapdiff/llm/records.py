@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapdiff.llm.blocks import part_count
@@ -58,6 +58,11 @@ def unframe(content: bytes, offset: int = 0) -> tuple[int | None, np.ndarray, in
     return None if doc_id == NO_ID else doc_id, np.frombuffer(data, f"<u{width}", offset=SEQUENCE.size), start + length + 5
 
 
+def file_number(name: Column) -> Column:
+    """The place of a file in the whole; names alone stop sorting at the 100,000th."""
+    return F.regexp_extract(name, "^part-([0-9]+)", 1).cast("bigint")
+
+
 def write_sequences(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 2) -> None:
     """Write the ids of every text, with end_id behind them, to folder/data, and the
     index to folder/index: file, offset, size, doc_id, n_tokens and start (tokens of
@@ -79,27 +84,55 @@ def write_sequences(docs: DataFrame, folder: str, tokenizer_file: str, end_id: i
     spark = docs.sparkSession
     found = _records(spark, folder).drop("ids")
     totals = found.groupBy("file").agg(F.sum("n_tokens").alias("tokens"))
-    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)  # a row for each file
+    earlier = Window.orderBy(file_number(F.col("file"))).rowsBetween(Window.unboundedPreceding, -1)  # a row for each file
     starts = totals.select("file", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("first"))
     index = found.join(starts, "file").withColumn("start", F.col("first") + F.col("before")).drop("first", "before")
     index.write.parquet(f"{folder}/index")
 
 
-def _records(spark: SparkSession, folder: str) -> DataFrame:
+def _files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    files = spark.read.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary").load(paths)
+    return files.select(F.element_at(F.split("path", "/"), -1).alias("file"), "content")
+
+
+def _decoded(files: DataFrame) -> DataFrame:
+    """The records of files: all of them, or those at `offsets` where there is such a column.
+    `before` counts the tokens of the records decoded before one."""
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for file, content in zip(batch["file"].to_pylist(), batch["content"]):
-                content, offset, before, out = content.as_py(), 0, 0, []
-                while offset < len(content):
+            chosen = batch["offsets"].to_pylist() if "offsets" in batch.schema.names else [None] * len(batch)
+            for file, content, offsets in zip(batch["file"].to_pylist(), batch["content"], chosen):
+                content, before, out = content.as_py(), 0, []
+                left = iter(offsets or ())
+                offset = next(left, None) if offsets else 0
+                while offset is not None and offset < len(content):
                     doc_id, ids, end = unframe(content, offset)
                     out.append((file, offset, end - offset, doc_id, len(ids), before, ids.astype("<u4").tobytes()))
-                    offset, before = end, before + len(ids)
+                    offset, before = next(left, None) if offsets else end, before + len(ids)
                 types = (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
                 names = [c.split()[0] for c in RECORDS.split(", ")]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [()] * 7, types)], names)
 
-    files = spark.read.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary").load(f"{folder}/data")
-    return files.select(F.element_at(F.split("path", "/"), -1).alias("file"), "content").mapInArrow(read, RECORDS)
+    return files.mapInArrow(read, RECORDS)
+
+
+def _records(spark: SparkSession, folder: str) -> DataFrame:
+    return _decoded(_files(spark, f"{folder}/data"))
+
+
+def fetch_sequences(spark: SparkSession, folder: str, wanted: DataFrame) -> DataFrame:
+    """The records of the doc_ids in `wanted`, for shuffled or partial reads: doc_id, start,
+    n_tokens and ids.  The index names their files and offsets, so no other file is opened
+    and no other record decoded.  A doc_id without a record gives no row, a repeated one its
+    records once."""
+    index = spark.read.parquet(f"{folder}/index").join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
+    places = index.groupBy("file").agg(F.sort_array(F.collect_list("offset")).alias("offsets"))
+    names = [r.file for r in places.select("file").collect()]
+    if not names:
+        return read_sequences(spark, folder).limit(0)
+    found = _decoded(_files(spark, [f"{folder}/data/{n}" for n in names]).join(places, "file"))
+    return found.join(index.select("file", "offset", "start"), ["file", "offset"]).select("doc_id", "start", "n_tokens", "ids")
 
 
 def read_sequences(spark: SparkSession, folder: str) -> DataFrame:

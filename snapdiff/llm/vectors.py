@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Rows in a block of the index, and queries that meet a block in one task.
-BLOCK, QUERIES = 1 << 16, 256
+#: Rows in a block of the index, components in a block, and queries that meet a block in
+#: one task.
+BLOCK, COMPONENTS, QUERIES = 1 << 16, 1 << 22, 256
 INDEX = "ids binary, slices binary, least binary, bits int, dims int"
 FOUND = "query_id bigint, vec_id bigint, score bigint"
 
@@ -40,9 +41,10 @@ def sliced(table: pa.Table) -> pa.Table:
     least = values.min(axis=0)
     above = (values - least).T
     bits = max(1, int(above.max()).bit_length())
-    planes = (above[:, None, :] >> np.arange(bits)[:, None] & 1).astype(np.uint8)
-    planes = np.pad(planes, ((0, 0), (0, 0), (0, -planes.shape[2] % 64)))
-    slices = np.packbits(planes, axis=2, bitorder="little")
+    slices = np.zeros((len(above), bits, -(-above.shape[1] // 64) * 8), np.uint8)
+    for j in range(bits):
+        plane = np.packbits((above >> j & 1).astype(np.uint8), axis=1, bitorder="little")
+        slices[:, j, : plane.shape[1]] = plane
     row = (table["vec_id"].to_numpy().tobytes(), slices.tobytes(), least.tobytes(), bits, len(least))
     return pa.table([[v] for v in row], schema=pa.schema([("ids", pa.binary()), ("slices", pa.binary()), ("least", pa.binary()), ("bits", pa.int32()), ("dims", pa.int32())]))
 
@@ -151,7 +153,8 @@ def top_k(vectors: DataFrame, every: int = 20, k: int = 20, scale: int = 64) ->
     columns are ignored, and an empty table gives no rows."""
     rows = quantised(vectors, scale)
     n = vectors.count()  # from file metadata where there is any
-    blocks, groups = n // BLOCK + 1, n // (every * QUERIES) + 1
+    longest = max(1, vectors.agg(F.max(F.size("embedding"))).first()[0] or 1)
+    blocks, groups = n // max(1, min(BLOCK, COMPONENTS // longest)) + 1, n // (every * QUERIES) + 1
     index = rows.groupBy(F.expr(f"pmod(xxhash64(vec_id), {blocks})").alias("block")).applyInArrow(sliced, INDEX)
     queries = rows.where(F.col("vec_id") % every == 0).groupBy(F.expr(f"pmod(xxhash64(vec_id), {groups})").alias("group"))
     queries = queries.agg(F.collect_list("vec_id").alias("query_ids"), F.collect_list("vector").alias("vectors"))

@@ -96,6 +96,16 @@ def test_records_come_back_in_order(spark):
         ids = ids_of(text)
         assert (got[doc_id].start, got[doc_id].n_tokens, bytes(got[doc_id].ids)) == (start, len(ids), np.array(ids, "<u4").tobytes())
         start += len(ids)
+    wanted = spark.createDataFrame([(3,), (3,), (11,), (-5,), (7,)], "doc_id bigint")
+    fetched = {r.doc_id: r for r in records.fetch_sequences(spark, folder, wanted).collect()}
+    assert fetched == {i: got[i] for i in (3, 7, 11)}
+    assert records.fetch_sequences(spark, folder, wanted.where("doc_id < 0")).count() == 0
+
+
+def test_files_keep_their_order_past_the_hundred_thousandth(spark):
+    names = [f"part-{i:05d}-made-up.txt" for i in (7, 99_999, 100_000, 1_000_000)]
+    files = spark.createDataFrame([(n,) for n in reversed(names)], "file string")
+    assert [r.file for r in files.orderBy(records.file_number(files.file)).collect()] == names
 
 
 def test_damage_is_noticed():
