@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from snapdiff.sources.storage import Storage
+
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by=()) -> None:
     """Write one micro-batch to <path>/batch_id=<n>; a replay of the same batch
@@ -36,18 +38,12 @@ def latest_per_key(df: DataFrame, keys, order: str = "batch_id") -> DataFrame:
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All batch folders of an output (empty when no batch wrote yet)."""
-    from snapdiff.plans.jobs import path_exists
-
-    if not path_exists(spark, path):
+    if not Storage(spark).exists(path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("basePath", path).parquet(f"{path}/batch_id=*")
 
 
 def latest_batch(spark: SparkSession, path: str) -> int | None:
     """The highest batch id that an output has a folder for."""
-    from snapdiff.plans.jobs import _list, path_exists
-
-    if not path_exists(spark, path):
-        return None
-    names = [f.getPath().getName() for f in _list(spark, path)]
+    names = Storage(spark).names(path)
     return max((int(n.removeprefix("batch_id=")) for n in names if n.startswith("batch_id=")), default=None)
