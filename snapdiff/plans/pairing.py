@@ -58,7 +58,7 @@ def filename_resemblance_scores(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def _paths(t: Landing | DataFrame) -> DataFrame:
+def listed_paths(t: Landing | DataFrame) -> DataFrame:
     """One row per path below a schedule's root: a path is one file, however often it
     is listed, and holds what was written there last (ties: the smallest file_id)."""
     last = F.struct("modified_at", -F.col("file_id"))
@@ -72,7 +72,7 @@ def _paths(t: Landing | DataFrame) -> DataFrame:
 def accepted_pairs(t: Landing, files: DataFrame | None = None, ledger: DataFrame | None = None) -> DataFrame:
     """scheduled_id, step, old_relative, new_relative, score of the greedy
     one-to-one pairing, without pairs the schedule has already processed."""
-    files = _paths(t if files is None else files)
+    files = listed_paths(t if files is None else files)
     done = processed(t) if ledger is None else ledger.select(*GROUP, F.col("old_filename").alias("old_relative"), F.col("new_filename").alias("new_relative")).distinct()
     return P.match_by_name(files.where("side = 'old'"), files.where("side = 'new'"), GROUP, exclude=done).select(
         *GROUP, "step", "old_relative", "new_relative", "score"
@@ -86,7 +86,7 @@ def filename_pairing(spark: SparkSession, base: str) -> DataFrame:
 
 def with_file_names(t: Landing | DataFrame, pairs: DataFrame) -> DataFrame:
     """Accepted pairs with both files' names, paths and ids."""
-    files = _paths(t)
+    files = listed_paths(t)
     o = files.where("side = 'old'").select(*GROUP, F.col("relative").alias("old_relative"), F.col("filename").alias("old_filename"), F.col("path").alias("old_path"), F.col("file_id").alias("old_file_id"), F.col("downloaded_at").alias("old_downloaded_at"))
     n = files.where("side = 'new'").select(*GROUP, F.col("relative").alias("new_relative"), F.col("filename").alias("new_filename"), F.col("path").alias("new_path"), F.col("file_id").alias("new_file_id"), F.col("modified_at").alias("new_modified_at"), F.col("downloaded_at").alias("new_downloaded_at"))
     return pairs.join(o, [*GROUP, "old_relative"]).join(n, [*GROUP, "new_relative"])

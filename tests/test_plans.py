@@ -3,7 +3,7 @@ row-at-a-time Python, filters and column pruning reaching the scan."""
 
 import pytest
 
-from snapdiff.plans import checks, layouts, pairing, reconcile, records, runs
+from snapdiff.plans import checks, controls, conversion, history, layouts, pairing, reconcile, records, runs
 
 JOBS = [
     records.frame_records, records.parse_records, records.record_rejects, records.row_fingerprints,
@@ -24,6 +24,9 @@ JOBS = [
     layouts.layout_validation, layouts.create_layouts, layouts.layout_name_conflicts,
     layouts.infer_layout_from_header, layouts.layout_field_diff,
     checks.layout_references, checks.domain_checks, checks.run_name_validation, checks.ledger_references,
+    records.field_profile, records.layout_fit, runs.record_versions, layouts.layout_catalog_usage,
+    controls.content_partners, controls.pair_control_totals, conversion.convert_old_files,
+    history.net_changes, history.expire_runs,
 ]
 
 
