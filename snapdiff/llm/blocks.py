@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 #: Symbols (words or bytes) that are hashed together; bounds a task's memory.
@@ -27,6 +27,12 @@ def part_count(df: DataFrame) -> int:
     return max(int(conf.get("spark.sql.shuffle.partitions")), 2 * df.rdd.getNumPartitions())
 
 
+def gathered(rows: DataFrame, column: str, parts: int) -> GroupedData:
+    """Rows grouped by a column of numbers below `parts`, with a task for each number, so
+    that a task's share does not grow with the input."""
+    return rows.repartitionById(parts, F.col(column)).groupBy(column)
+
+
 def identified(docs: DataFrame, parts: int, *carried: Column) -> DataFrame:
     """doc_id, text (null: empty), a row id that tells apart rows of one doc_id
     with different texts, and the partition where facts about the row meet it."""
@@ -168,7 +174,7 @@ def answer(parts: int):
 def repeated_seeds(seeds: DataFrame, parts: int) -> DataFrame:
     """Of packed seeds those that occur at least twice (a shortened hash may add a
     few others), packed by the home partition of their rows."""
-    return seeds.groupBy("part").applyInArrow(answer(parts), FOUND_COLUMNS)
+    return gathered(seeds, "part", parts).applyInArrow(answer(parts), FOUND_COLUMNS)
 
 
 def by_row(table: pa.Table, **types) -> dict[int, tuple[np.ndarray, ...]]:

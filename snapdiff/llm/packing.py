@@ -157,9 +157,10 @@ def complete(counts: dict[int, int], capacity: int, nodes: int = NODES) -> Plan:
     return best
 
 
-def pieces(docs: DataFrame, path: str, capacity: int, end_id: int) -> DataFrame:
+def pieces(docs: DataFrame, path: str, capacity: int, end_id: int, with_ids: bool = False) -> DataFrame:
     """The tokens of each document, cut where they are longer than a sequence; the
     first piece takes what is left over."""
+    columns = PIECES + ", ids binary" * with_ids
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,12 +169,13 @@ def pieces(docs: DataFrame, path: str, capacity: int, end_id: int) -> DataFrame:
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(texts, path, end_id)):
                 ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
                 for i, (a, b) in enumerate(zip([0, *ends], ends)):
-                    out.append((doc_id, i, a, b - a, zlib.crc32(ids[a:b].tobytes())))
-            types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
-            names = [c.split()[0] for c in PIECES.split(", ")]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [()] * 5, types)], names)
+                    data = ids[a:b].tobytes()
+                    out.append((doc_id, i, a, b - a, zlib.crc32(data), data)[: len(names)])
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [()] * len(names), types)], names)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
+    names = [c.split()[0] for c in columns.split(", ")]
+    types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, columns)
 
 
 def placed(items: DataFrame, capacity: int) -> DataFrame:
@@ -201,15 +203,25 @@ def placed(items: DataFrame, capacity: int) -> DataFrame:
     return ranked.join(F.broadcast(plan), here).select(*items.columns, (F.col("rank") + F.col("shift")).alias("sequence_id"), "offset")
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int = 2, with_ids: bool = False) -> DataFrame:
     """Pack the tokens of all documents, each with end_id behind it, into as few
     sequences of at most `capacity` tokens as the search finds.
 
     Returns a row per piece: doc_id, piece (from 0), start (its document's tokens
     before it), length, ids_crc32 (of its ids as little-endian 32-bit integers),
-    sequence_id and offset (its place there; pieces leave no gaps).
+    sequence_id and offset (its place there; pieces leave no gaps); and with_ids=True its
+    ids, which `joined_sequences` puts together.
 
     A null or empty text is one token long.  Repeated rows are packed each time.
     Other columns are ignored, and an empty table gives no rows."""
     checkpoint_root(docs.sparkSession)
-    return placed(pieces(docs, tokenizer_file, capacity, end_id).checkpoint(), capacity)
+    return placed(pieces(docs, tokenizer_file, capacity, end_id, with_ids).checkpoint(), capacity)
+
+
+def joined_sequences(packed: DataFrame) -> DataFrame:
+    """The training sequences of documents packed with their ids: sequence_id, doc_ids of
+    its pieces in order, and ids (little-endian 32-bit integers).  A sequence has at most
+    as many pieces as tokens.  An empty table gives no rows."""
+    held = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    joined = F.aggregate("held.ids", F.lit(b""), lambda whole, ids: F.concat(whole, ids))
+    return packed.groupBy("sequence_id").agg(held.alias("held")).select("sequence_id", F.col("held.doc_id").alias("doc_ids"), joined.alias("ids"))

@@ -178,16 +178,16 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     parts = blocks.part_count(docs)
     others = [c for c in docs.columns if c not in RESULT.names]
     rows = blocks.identified(docs, parts, F.struct(*others).alias("row"))
-    homes = rows.groupBy("home")
+    homes = blocks.gathered(rows, "home", parts)
     lengths = levels(window)
     seeds = rows.select("row_id", "doc_id", "text").mapInArrow(first_parts(window, lengths[0], parts), blocks.SEED_COLUMNS)
     found = blocks.repeated_seeds(seeds, parts)
     for before, length in zip(lengths, lengths[1:]):
-        seeds = homes.cogroup(found.groupBy("home")).applyInArrow(longer_parts(window, before, length, parts), blocks.SEED_COLUMNS)
+        seeds = homes.cogroup(blocks.gathered(found, "home", parts)).applyInArrow(longer_parts(window, before, length, parts), blocks.SEED_COLUMNS)
         found = blocks.repeated_seeds(seeds, parts)
-    windows = homes.cogroup(found.groupBy("home")).applyInArrow(whole_windows(window, lengths[-1], parts), WINDOW_COLUMNS)
-    repeats = windows.groupBy("part").applyInArrow(later_windows(parts), blocks.FOUND_COLUMNS)
+    windows = homes.cogroup(blocks.gathered(found, "home", parts)).applyInArrow(whole_windows(window, lengths[-1], parts), WINDOW_COLUMNS)
+    repeats = blocks.gathered(windows, "part", parts).applyInArrow(later_windows(parts), blocks.FOUND_COLUMNS)
     schema = T.StructType([*RESULT.fields, T.StructField("row", rows.schema["row"].dataType)])
-    cut = homes.cogroup(repeats.groupBy("home")).applyInArrow(without(window), schema)
+    cut = homes.cogroup(blocks.gathered(repeats, "home", parts)).applyInArrow(without(window), schema)
     names = [*docs.columns, *(c for c in RESULT.names if c not in docs.columns)]
     return cut.select(*(F.col("row").getField(c).alias(c) if c in others else c for c in names))

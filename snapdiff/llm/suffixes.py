@@ -281,9 +281,9 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
     ignored, and an empty table gives no rows."""
     parts = blocks.part_count(docs)
     rows = blocks.identified(docs, parts)
-    homes = rows.groupBy("home")
+    homes = blocks.gathered(rows, "home", parts)
     seeds = rows.select("row_id", "text").mapInArrow(all_seeds(length, parts), blocks.SEED_COLUMNS)
     found = blocks.repeated_seeds(seeds, parts)
-    runs = homes.cogroup(found.groupBy("home")).applyInArrow(sorted_runs(length, parts), RUN_COLUMNS)
-    spans = runs.groupBy("part").applyInArrow(repeated_strings(length, parts), SPAN_COLUMNS)
-    return homes.cogroup(spans.groupBy("home")).applyInArrow(without(), RESULT)
+    runs = homes.cogroup(blocks.gathered(found, "home", parts)).applyInArrow(sorted_runs(length, parts), RUN_COLUMNS)
+    spans = blocks.gathered(runs, "part", parts).applyInArrow(repeated_strings(length, parts), SPAN_COLUMNS)
+    return homes.cogroup(blocks.gathered(spans, "home", parts)).applyInArrow(without(), RESULT)

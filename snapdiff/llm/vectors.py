@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Rows in a block of the index, components in a block, and queries that meet a block in
-#: one task.
+#: Rows in a block of the index, components in a block, and the fewest queries for which a
+#: block is copied to one more task, where there are more tasks than blocks.
 BLOCK, COMPONENTS, QUERIES = 1 << 16, 1 << 22, 256
-INDEX = "ids binary, slices binary, least binary, bits int, dims int"
+INDEX = "block bigint, ids binary, slices binary, least binary, bits int, dims int"
 FOUND = "query_id bigint, vec_id bigint, score bigint"
 
 
@@ -45,8 +45,8 @@ def sliced(table: pa.Table) -> pa.Table:
     for j in range(bits):
         plane = np.packbits((above >> j & 1).astype(np.uint8), axis=1, bitorder="little")
         slices[:, j, : plane.shape[1]] = plane
-    row = (table["vec_id"].to_numpy().tobytes(), slices.tobytes(), least.tobytes(), bits, len(least))
-    return pa.table([[v] for v in row], schema=pa.schema([("ids", pa.binary()), ("slices", pa.binary()), ("least", pa.binary()), ("bits", pa.int32()), ("dims", pa.int32())]))
+    row = (table["block"][0].as_py(), table["vec_id"].to_numpy().tobytes(), slices.tobytes(), least.tobytes(), bits, len(least))
+    return pa.table([[v] for v in row], schema=pa.schema([("block", pa.int64()), ("ids", pa.binary()), ("slices", pa.binary()), ("least", pa.binary()), ("bits", pa.int32()), ("dims", pa.int32())]))
 
 
 def total(maps: dict[int, list[np.ndarray]]) -> list[np.ndarray | None]:
@@ -117,16 +117,22 @@ def search_block(ids: np.ndarray, slices: np.ndarray, least: np.ndarray, query_i
 
 
 def searched(k: int):
+    """Function that finds each query's best rows of a block.  A task's rows come in order
+    of their meeting, each block right before the queries that meet it."""
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, block = None, ()
         for batch in batches:
-            for row in batch.to_pylist():
-                ids, least = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["least"], np.int64)
-                slices = np.frombuffer(row["slices"], np.uint64).reshape(row["dims"], row["bits"], -1)
-                out = []
-                for query_id, vector in zip(row["query_ids"], row["vectors"]):
-                    found, scores = search_block(ids, slices, least, query_id, np.array(vector, np.int64), k)
+            out = [[np.zeros(0, np.int64)] * 3]
+            for i, (meeting, query_id) in enumerate(zip(batch["meeting"].to_pylist(), batch["query_id"].to_pylist())):
+                if query_id is None:
+                    ids, slices, least = (np.frombuffer(batch[c][i].as_py(), t) for c, t in (("ids", np.int64), ("slices", np.uint64), ("least", np.int64)))
+                    held, block = meeting, (ids, slices.reshape(batch["dims"][i].as_py(), batch["bits"][i].as_py(), -1), least)
+                elif meeting == held:  # else no row fell into that block
+                    query = batch["vector"][i].values.to_numpy()
+                    found, scores = search_block(*block, query_id, query, k)
                     out.append((np.full(len(found), query_id), found, scores))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["query_id", "vec_id", "score"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["query_id", "vec_id", "score"])
 
     return search
 
@@ -154,12 +160,19 @@ def top_k(vectors: DataFrame, every: int = 20, k: int = 20, scale: int = 64) ->
     rows = quantised(vectors, scale)
     n = vectors.count()  # from file metadata where there is any
     longest = max(1, vectors.agg(F.max(F.size("embedding"))).first()[0] or 1)
-    blocks, groups = n // max(1, min(BLOCK, COMPONENTS // longest)) + 1, n // (every * QUERIES) + 1
-    index = rows.groupBy(F.expr(f"pmod(xxhash64(vec_id), {blocks})").alias("block")).applyInArrow(sliced, INDEX)
-    queries = rows.where(F.col("vec_id") % every == 0).groupBy(F.expr(f"pmod(xxhash64(vec_id), {groups})").alias("group"))
-    queries = queries.agg(F.collect_list("vec_id").alias("query_ids"), F.collect_list("vector").alias("vectors"))
-    # The stated queries against all rows: each group of them meets each block once.
-    pairs = index.withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long")))).join(queries, "group")
-    found = pairs.repartition(min(blocks * groups, 10_000)).mapInArrow(searched(k), FOUND)
+    blocks = n // max(1, min(BLOCK, COMPONENTS // longest)) + 1
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = max(1, min(tasks // blocks, n // (every * QUERIES) + 1))
+    index = rows.withColumn("block", F.expr(f"pmod(xxhash64(vec_id), {blocks})")).groupBy("block").applyInArrow(sliced, INDEX)
+    # The stated queries against all rows: each query goes to every block, and a block
+    # moves once, or to a few tasks where there are more of these than blocks.
+    index = index.withColumn("meeting", F.explode(F.expr(f"transform(sequence(0, {copies - 1}), c -> block * {copies} + c)")))
+    queries = rows.where(F.col("vec_id") % every == 0).select(
+        F.col("vec_id").alias("query_id"), "vector",
+        F.explode(F.expr(f"transform(sequence(0, {blocks - 1}), b -> b * {copies} + pmod(xxhash64(vec_id), {copies}))")).alias("meeting"),
+    )
+    met = index.drop("block").unionByName(queries, allowMissingColumns=True)
+    met = met.repartitionById(min(blocks * copies, 10_000), F.col("meeting").cast("int")).sortWithinPartitions("meeting", F.asc_nulls_first("query_id"))
+    found = met.mapInArrow(searched(k), FOUND)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

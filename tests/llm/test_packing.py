@@ -86,6 +86,19 @@ def test_documents_fill_sequences_without_gaps(spark):
     assert len(by_sequence) <= packing.fewest_possible(Counter(p.length for p in got), 256) + 1
 
 
+def test_joined_sequences_hold_the_ids_of_their_documents(spark):
+    docs = [*rows(corpus(3)), (None, *rows(["no id"])[0][1:])]
+    packed = packing.pack_documents(spark.createDataFrame(docs, SCHEMA).repartition(4), VOCABULARY, 256, with_ids=True).checkpoint()
+    whole = {r.sequence_id: r for r in packing.joined_sequences(packed).collect()}
+    found = {}
+    for p in packed.orderBy("doc_id", "piece").collect():
+        held = np.frombuffer(whole[p.sequence_id].ids, "<u4")[p.offset : p.offset + p.length].tolist()
+        assert len(held) == p.length and p.doc_id in whole[p.sequence_id].doc_ids
+        found.setdefault(p.doc_id, []).extend(held)
+    assert found == {doc_id: ids_of(text) for doc_id, text, *_ in docs}
+    assert sum(len(r.doc_ids) for r in whole.values()) == packed.count()
+
+
 def test_records_come_back_in_order(spark):
     docs = rows([*corpus(4), "hello <|endoftext|> there"])
     random.Random(0).shuffle(docs)
