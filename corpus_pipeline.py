@@ -52,8 +52,9 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of each document's tokens in sequences of 1024."""
-    return pack_documents(docs, vocabulary("byte_bpe_50k.json"))
+    """Each document's tokens with their place in sequences of 1024;
+    `packing.joined_sequences` makes whole sequences of them."""
+    return pack_documents(docs, vocabulary("byte_bpe_50k.json"), with_ids=True)
 
 
 STAGES = [
