@@ -4,10 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.window import Window
 
 from snapdiff.sources.storage import Storage
 
+#: New input that one micro-batch takes up.  A batch has a fixed cost, so many small part
+#: files share one, while a long backlog still arrives in pieces of bounded size.
+BATCH_BYTES = 512 * 1024 * 1024
+
+
+def stream_reader(spark: SparkSession, schema: str, max_files_per_trigger: int | None = None) -> DataStreamReader:
+    """Reader of a table's part files: up to BATCH_BYTES a batch, or a number of files."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        return reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES)
+
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by=()) -> None:
     """Write one micro-batch to <path>/batch_id=<n>; a replay of the same batch

@@ -69,14 +69,14 @@ def test_ingest_over_several_batches_and_a_restart(spark, sf001):
 
     base = _landing_copy(spark, sf001, {"landed_lines": ["file_id % 3 = 0", "file_id % 3 = 1"]})
     out = tempfile.mkdtemp(prefix="snapdiff-stream-")
-    first = ingest.directory_ingest_stream(spark, base, out_dir=out).count()
+    first = ingest.directory_ingest_stream(spark, base, out_dir=out, max_files_per_trigger=1).count()
     # Lines of the remaining files land later; the restarted stream takes
     # exactly those.
     late = tempfile.mkdtemp(prefix="snapdiff-late-")
     spark.read.parquet(f"{sf001}/landed_lines.parquet").where("file_id % 3 = 2").coalesce(1).write.parquet(late + "/x")
     f = [x for x in os.listdir(late + "/x") if x.endswith(".parquet")][0]
     shutil.copy(f"{late}/x/{f}", f"{base}/landed_lines.parquet/part-9.parquet")
-    got = ingest.directory_ingest_stream(spark, base, out_dir=out)
+    got = ingest.directory_ingest_stream(spark, base, out_dir=out, max_files_per_trigger=1)
     want = records.parse_records(spark, sf001)
     cols = ["file_id", "line_no", "composite_primary_key", "data"]
     assert first < want.count()
@@ -130,3 +130,12 @@ def test_pairs_without_a_layout_are_not_recorded(spark, sf001):
     recorded = spark.read.parquet(f"{out}/ledger")
     assert broken.count() and recorded.count()
     assert recorded.join(broken, recorded.scheduled_id == broken.id, "left_semi").count() == 0
+
+
+def test_waiting_lines_are_stored_once(spark, sf001):
+    base = _landing_copy(spark, sf001, {"landed_lines": ["line_no % 2 = 0", "line_no % 2 = 1"], "landed_files": ["file_id % 2 = 0"]})
+    out = tempfile.mkdtemp(prefix="snapdiff-stream-")
+    ingest.directory_ingest_stream(spark, base, out_dir=out, max_files_per_trigger=1)
+    waiting = spark.read.parquet(f"{out}/pending")
+    assert waiting.select("batch_id").distinct().count() == 2
+    assert waiting.count() == waiting.select("file_id", "line_no").distinct().count()
