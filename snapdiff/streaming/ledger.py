@@ -13,17 +13,15 @@ from pyspark.sql import functions as F
 from snapdiff.operators import ledger as L
 from snapdiff.session import new_work_dir
 from snapdiff.sources.tables import COMPARISON_RUNS_SCHEMA, DELTA_ROWS_SCHEMA, stream_path
-from snapdiff.streaming.common import latest_per_key, read_batches, run_available, write_batch
+from snapdiff.streaming.common import latest_per_key, read_batches, run_available, stream_reader, write_batch
 
 STATE_COLUMNS = [
     "run_index", "run_name", "processing_started_at", "processing_duration_ms", "old_row_count", "new_row_count",
 ]
 
 
-def start_run_state(spark: SparkSession, base: str, out_dir: str, max_files_per_trigger: int | None = 1):
-    runs = spark.readStream.schema(COMPARISON_RUNS_SCHEMA)
-    if max_files_per_trigger:
-        runs = runs.option("maxFilesPerTrigger", max_files_per_trigger)
+def start_run_state(spark: SparkSession, base: str, out_dir: str, max_files_per_trigger: int | None = None):
+    runs = stream_reader(spark, COMPARISON_RUNS_SCHEMA, max_files_per_trigger)
     parts = L.state_parts(runs.parquet(stream_path(base, "comparison_runs")), STATE_COLUMNS)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -45,10 +43,12 @@ def current_run_state(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest_per_key(read_batches(spark, f"{out_dir}/state", STATE_SCHEMA), ["id"])
 
 
-def stream_run_ledger_state(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+def stream_run_ledger_state(
+    spark: SparkSession, base: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Current state of every run, maintained from the ledger read as a stream."""
     out_dir = out_dir or new_work_dir(spark, "run-state")
-    run_available(start_run_state(spark, base, out_dir), spark)
+    run_available(start_run_state(spark, base, out_dir, max_files_per_trigger), spark)
     return current_run_state(spark, out_dir).select("id", *STATE_COLUMNS, "last_recorded_at")
 
 
