@@ -52,10 +52,8 @@ def stream_run_ledger_state(
     return current_run_state(spark, out_dir).select("id", *STATE_COLUMNS, "last_recorded_at")
 
 
-def start_delta_counts(spark: SparkSession, base: str, out_dir: str, max_files_per_trigger: int | None = 1):
-    rows = spark.readStream.schema(DELTA_ROWS_SCHEMA)
-    if max_files_per_trigger:
-        rows = rows.option("maxFilesPerTrigger", max_files_per_trigger)
+def start_delta_counts(spark: SparkSession, base: str, out_dir: str, max_files_per_trigger: int | None = None):
+    rows = stream_reader(spark, DELTA_ROWS_SCHEMA, max_files_per_trigger)
     counts = L.delta_type_counts(rows.parquet(stream_path(base, "delta_rows")))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -64,9 +62,11 @@ def start_delta_counts(spark: SparkSession, base: str, out_dir: str, max_files_p
     return counts.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", f"{out_dir}/_checkpoint")
 
 
-def stream_delta_counts(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+def stream_delta_counts(
+    spark: SparkSession, base: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Running added, removed and modified counts per run from the delta stream."""
     out_dir = out_dir or new_work_dir(spark, "delta-counts")
-    run_available(start_delta_counts(spark, base, out_dir), spark)
+    run_available(start_delta_counts(spark, base, out_dir, max_files_per_trigger), spark)
     cur = latest_per_key(read_batches(spark, f"{out_dir}/counts", COUNTS_SCHEMA), ["comparison_id"])
     return cur.select("comparison_id", *[F.col(c).cast("bigint").alias(c) for c in ("added", "removed", "modified")])
