@@ -18,7 +18,7 @@ from snapdiff.plans.pairing import accepted_pairs
 from snapdiff.plans.reconcile import _landing_rows, usable_pairs
 from snapdiff.session import checkpoint_root, new_work_dir
 from snapdiff.sources.tables import LANDED_FILES_SCHEMA, stream_path
-from snapdiff.streaming.common import read_batches, run_available, write_batch
+from snapdiff.streaming.common import read_batches, run_available, stream_reader, write_batch
 
 LEDGER_SCHEMA = "scheduled_id BIGINT, old_filename STRING, new_filename STRING, batch_id BIGINT"
 DELTA_SCHEMA = (
@@ -32,12 +32,9 @@ def _earlier(spark: SparkSession, path: str, batch_id: int, schema: str) -> Data
     return read_batches(spark, path, schema).where(F.col("batch_id") < batch_id)
 
 
-def start_pair_reconcile(spark: SparkSession, base: str, out_dir: str, max_files_per_trigger: int | None = 1):
+def start_pair_reconcile(spark: SparkSession, base: str, out_dir: str, max_files_per_trigger: int | None = None):
     checkpoint_root(spark)
-    reader = spark.readStream.schema(LANDED_FILES_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    arrivals = reader.parquet(stream_path(base, "landed_files"))
+    arrivals = stream_reader(spark, LANDED_FILES_SCHEMA, max_files_per_trigger).parquet(stream_path(base, "landed_files"))
     files_schema = LANDED_FILES_SCHEMA + ", batch_id BIGINT"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
@@ -68,8 +65,10 @@ def start_pair_reconcile(spark: SparkSession, base: str, out_dir: str, max_files
     return arrivals.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{out_dir}/_checkpoint")
 
 
-def stream_pair_reconcile(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+def stream_pair_reconcile(
+    spark: SparkSession, base: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Delta rows of every pair formed while files arrive, with the pair."""
     out_dir = out_dir or new_work_dir(spark, "pair-stream")
-    run_available(start_pair_reconcile(spark, base, out_dir), spark)
+    run_available(start_pair_reconcile(spark, base, out_dir, max_files_per_trigger), spark)
     return read_batches(spark, f"{out_dir}/delta", DELTA_SCHEMA).drop("batch_id")

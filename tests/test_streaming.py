@@ -85,7 +85,7 @@ def test_ingest_over_several_batches_and_a_restart(spark, sf001):
 
 def test_pair_stream_with_new_files_arriving_later(spark, sf001):
     base = _landing_copy(spark, sf001, {"landed_files": ["side = 'old'", "side = 'new'"]})
-    got = pairs.stream_pair_reconcile(spark, base)
+    got = pairs.stream_pair_reconcile(spark, base, max_files_per_trigger=1)
     want = reconcile.reconcile_landing_zone(spark, sf001)
     key = ["scheduled_id", "old_relative", "new_relative", "composite_primary_key", "change_type"]
     assert sorted(map(tuple, got.select(*key).collect())) == sorted(map(tuple, want.select(*key).collect()))
@@ -132,6 +132,31 @@ def test_pairs_without_a_layout_are_not_recorded(spark, sf001):
     assert recorded.join(broken, recorded.scheduled_id == broken.id, "left_semi").count() == 0
 
 
+def _batches(out):
+    import os
+
+    return sorted(n for n in os.listdir(out) if n.startswith("batch_id="))
+
+
+def test_small_part_files_share_a_batch(spark, sf001):
+    thirds = lambda c: [f"pmod(hash({c}), 3) = {i}" for i in range(3)]
+    base = _landing_copy(spark, sf001, {
+        "landed_lines": thirds("line_no"), "landed_files": thirds("file_id"),
+        "comparison_runs": thirds("recorded_at"), "delta_rows": thirds("id"),
+    })
+    runs_of = {
+        "source": ingest.directory_ingest_stream, "state": ledger.stream_run_ledger_state,
+        "counts": ledger.stream_delta_counts, "delta": pairs.stream_pair_reconcile,
+    }
+    for table, run in runs_of.items():
+        one, each = (tempfile.mkdtemp(prefix="snapdiff-stream-") for _ in range(2))
+        got = _norm(run(spark, base, out_dir=one))
+        assert _batches(f"{one}/{table}") == ["batch_id=0"]
+        if table != "delta":  # the pairs formed depend on the order of arrival
+            assert got == _norm(run(spark, base, out_dir=each, max_files_per_trigger=1))
+            assert len(_batches(f"{each}/{table}")) == 3
+
+
 def test_waiting_lines_are_stored_once(spark, sf001):
     base = _landing_copy(spark, sf001, {"landed_lines": ["line_no % 2 = 0", "line_no % 2 = 1"], "landed_files": ["file_id % 2 = 0"]})
     out = tempfile.mkdtemp(prefix="snapdiff-stream-")
