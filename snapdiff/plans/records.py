@@ -188,14 +188,15 @@ def layout_fit(spark: SparkSession, base: str) -> DataFrame:
     plan = ParsePlan(collect_layouts(accepted_catalog(t.layouts)).values())
     ends = [(i, layout.id, max(f.end for f in layout.fields)) for i, layout in enumerate(plan.layouts)]
     every = F.explode(F.array(*[F.lit(i) for i, _, _ in ends]).cast("array<int>")).alias("layout_idx")
+    widths = F.array(*[F.lit(width) for _, _, width in ends]).cast("array<int>")
     layouts = spark.createDataFrame(ends, "layout_idx int, layout_id string, width int")
     files = t.files.select("file_id", every)
-    known = spread(frame(t.landed_lines)).select("file_id", "record", every)
+    known = spread(frame(t.landed_lines), t.lines_bound, by=["file_id", "line_no"]).select("file_id", "record", every)
     parsed = plan.parse(known).withColumn("ok", F.col("error").isNull())
     # Equal keys meet first, so distinct keys are a count of rows.
-    by_key = parsed.groupBy("file_id", "layout_idx", "ok", F.expr("if(ok, composite_primary_key, NULL) AS key"), F.octet_length("record").alias("size"))
-    by_key = by_key.agg(F.count("*").alias("n")).join(layouts, "layout_idx").groupBy("file_id", "layout_idx", "ok", "key")
-    by_key = by_key.agg(F.sum("n").alias("n"), F.expr("sum(if(ok AND size = width, n, 0L)) AS exact"))
+    exact = F.col("ok") & (F.octet_length("record") == F.get(widths, F.col("layout_idx")))
+    by_key = parsed.groupBy("file_id", "layout_idx", "ok", F.expr("if(ok, composite_primary_key, NULL) AS key"))
+    by_key = by_key.agg(F.count("*").alias("n"), F.count_if(exact).alias("exact"))
     found = by_key.groupBy("file_id", "layout_idx").agg(
         F.sum("n").alias("records"), F.expr("sum(if(ok, n, 0L)) AS accepted"), F.sum("exact").alias("exact_width"),
         F.count_if("ok").alias("distinct_keys"),

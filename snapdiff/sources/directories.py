@@ -35,6 +35,9 @@ class Directories(Landing):
     as files are read in blocks side by side; `numbered` turns that into a line number.
     Spark hides files whose names start with '_' or '.', so those are read from copies."""
 
+    #: Not known without reading the files.
+    lines_bound = 0
+
     @property
     def landed_lines(self) -> DataFrame:
         if "landed_lines" not in self._cache:

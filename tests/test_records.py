@@ -197,3 +197,13 @@ def test_layout_fit_matches_parsing_by_every_layout(spark, sf001):
             good = [(r, p[1]) for r in held if (p := parse_record(r, layout["fields"]))[0] == "ok"]
             want[file_id, layout["id"]] = (len(held), len(good), sum(len(r) == end for r, _ in good), len({k for _, k in good}))
     assert {(r[0], r[1]): tuple(r[2:]) for r in R.layout_fit(spark, sf001).collect()} == want
+
+
+def test_a_task_parses_a_bounded_number_of_lines(spark, sf001, monkeypatch, capsys):
+    monkeypatch.setattr("snapdiff.session.TASK_ROWS", 100)
+    lines = spark.read.parquet(f"{sf001}/landed_lines.parquet").count()
+    tasks = -(-lines // 100)
+    assert tasks > spark.sparkContext.defaultParallelism
+    for query in (R.layout_fit,):
+        query(spark, sf001).explain()
+        assert f", {tasks}), REPARTITION_BY_NUM" in capsys.readouterr().out
