@@ -39,15 +39,16 @@ def parse_files(
     file_ids: Sequence[int] | None = None,
     raw: bool = False,
     tags_bound: int | None = None,
+    lines_bound: int = 0,
 ) -> DataFrame:
     """Frame and parse the lines of the files in tagged_files (file_id,
     layout_idx and the carry columns).  Explicit file_ids are pushed to the
     scan as a filter.  tags_bound is a known upper limit of tagged_files'
     rows (one row per file, and at most two per file when files are tagged
-    by pair side)."""
+    by pair side), lines_bound one of the lines, where known."""
     if file_ids is not None:
         lines = lines.where(F.col("file_id").isin(list(file_ids)))
-    recs = spread(frame_records(lines))
+    recs = spread(frame_records(lines), lines_bound, by=["file_id", "line_no"])
     tags = tagged_files.select("file_id", "layout_idx", *carry)
     recs = recs.join(broadcast_if_small(tags, bound=None if tags_bound is None else 2 * tags_bound), "file_id")
     return plan.parse(recs, raw=raw)

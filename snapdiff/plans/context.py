@@ -56,5 +56,6 @@ class Context:
         if span is not None:
             lines = lines.where(F.col("file_id").between(*span))
         return parse_files(
-            lines, tagged, self.plan, carry=carry, file_ids=file_ids, raw=raw, tags_bound=self.files_bound
+            lines, tagged, self.plan, carry=carry, file_ids=file_ids, raw=raw, tags_bound=self.files_bound,
+            lines_bound=self.t.lines_bound,
         )

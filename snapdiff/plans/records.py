@@ -69,7 +69,8 @@ def load_row_counts(spark: SparkSession, base: str) -> DataFrame:
     lines = ctx.t.landed_lines
     # Parse every line; empty records are flagged instead of dropped so the
     # same scan also counts lines.
-    recs = spread(lines.select("file_id", "line_no", strip_one_cr(F.col("value")).alias("record"))).join(
+    recs = lines.select("file_id", "line_no", strip_one_cr(F.col("value")).alias("record"))
+    recs = spread(recs, ctx.t.lines_bound, by=["file_id", "line_no"]).join(
         broadcast_if_small(files.select("file_id", "layout_idx"), bound=ctx.files_bound), "file_id"
     )
     p = ctx.plan.parse(recs).withColumn("is_record", F.octet_length("record") > 0)

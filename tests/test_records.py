@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from snapdiff.operators.layouts import Layout
 from snapdiff.operators.records import ParsePlan, accepted, frame_records, rejected
-from snapdiff.plans import records as R
+from snapdiff.plans import reconcile, records as R
 from tests.bruteforce import frame, parse_record, parsed_lines, table
 
 # Made-up framing sample: CRLF, a lone CR inside a record, an empty line, an
@@ -204,6 +204,6 @@ def test_a_task_parses_a_bounded_number_of_lines(spark, sf001, monkeypatch, caps
     lines = spark.read.parquet(f"{sf001}/landed_lines.parquet").count()
     tasks = -(-lines // 100)
     assert tasks > spark.sparkContext.defaultParallelism
-    for query in (R.layout_fit,):
+    for query in (R.duplicate_keys, R.load_row_counts, R.layout_fit, reconcile.formatting_only_changes):
         query(spark, sf001).explain()
         assert f", {tasks}), REPARTITION_BY_NUM" in capsys.readouterr().out
