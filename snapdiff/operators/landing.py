@@ -48,7 +48,8 @@ def parse_files(
     by pair side), lines_bound one of the lines, where known."""
     if file_ids is not None:
         lines = lines.where(F.col("file_id").isin(list(file_ids)))
-    recs = spread(frame_records(lines), lines_bound, by=["file_id", "line_no"])
+    # The lines of a few named files go round, so the scan needs no line numbers.
+    recs = spread(frame_records(lines), lines_bound, by=["file_id", "line_no"] if file_ids is None else [])
     tags = tagged_files.select("file_id", "layout_idx", *carry)
     recs = recs.join(broadcast_if_small(tags, bound=None if tags_bound is None else 2 * tags_bound), "file_id")
     return plan.parse(recs, raw=raw)

@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -206,4 +207,4 @@ def test_a_task_parses_a_bounded_number_of_lines(spark, sf001, monkeypatch, caps
     assert tasks > spark.sparkContext.defaultParallelism
     for query in (R.duplicate_keys, R.load_row_counts, R.layout_fit, reconcile.formatting_only_changes):
         query(spark, sf001).explain()
-        assert f", {tasks}), REPARTITION_BY_NUM" in capsys.readouterr().out
+        assert re.search(rf"\b{tasks}\), REPARTITION_BY_NUM", capsys.readouterr().out)
