@@ -123,3 +123,15 @@ def test_top_k_equals_all_inner_products(spark, monkeypatch):
     assert sorted(map(tuple, vectors.top_k(df).collect())) == sorted(want)
     assert vectors.top_k(df.limit(0)).count() == 0
     assert vectors.top_k(df.where("vec_id in (0, 3)")).count() == 1
+
+
+def test_the_model_merges_each_remembered_word_once(monkeypatch):
+    words, merged = tokens.WordIds(BYTES), []
+    merge = words.merge
+    monkeypatch.setattr(words, "merge", lambda piece: merged.append(piece) or merge(piece))
+    # Made-up text: a word at the end of a sentence is the one within it.
+    text = "The river rose. The river, the river! Été été. " * 20
+    assert np.frombuffer(words.encode(text), "<u4").tolist() == Tokenizer.from_file(BYTES).encode(text, add_special_tokens=False).ids
+    assert merged.count("Ġriver") == 1 and len(merged) <= 12
+    words.forget()
+    assert not words and not words.size
