@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapdiff.llm.tokens import encode
+from snapdiff.llm.tokens import encode, word_ids
 from snapdiff.session import checkpoint_root
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
@@ -32,6 +32,9 @@ STEPS = 300
 #: Fillings of one longest piece that are tried.
 WIDTH = 4
 
+#: Documents whose pieces a task hands on together.
+ROWS = 500
+
 Plan = list[tuple[tuple[int, ...], int]]  # lengths in a sequence, number of such sequences
 
 
@@ -164,14 +167,16 @@ def pieces(docs: DataFrame, path: str, capacity: int, end_id: int, with_ids: boo
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            texts = (t.as_py() or "" for t in batch["text"])
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(texts, path, end_id)):
-                ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
-                for i, (a, b) in enumerate(zip([0, *ends], ends)):
-                    data = ids[a:b].tobytes()
-                    out.append((doc_id, i, a, b - a, zlib.crc32(data), data)[: len(names)])
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [()] * len(names), types)], names)
+            for first in range(0, batch.num_rows, ROWS):  # ids take more room than their text
+                part, out = batch.slice(first, ROWS), []
+                texts = (t.as_py() or "" for t in part["text"])
+                for doc_id, ids in zip(part["doc_id"].to_pylist(), encode(texts, path, end_id)):
+                    ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
+                    for i, (a, b) in enumerate(zip([0, *ends], ends)):
+                        data = ids[a:b].tobytes()
+                        out.append((doc_id, i, a, b - a, zlib.crc32(data), data)[: len(names)])
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
+        word_ids(path).forget()
 
     names = [c.split()[0] for c in columns.split(", ")]
     types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary())

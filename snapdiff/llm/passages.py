@@ -51,8 +51,9 @@ def levels(window: int) -> list[int]:
 
 def _hashed(table, hashes: WordHashes) -> Iterator[tuple]:
     """(row id, doc id, hashes of the words) of each row."""
-    for row_id, doc_id, text in zip(*(table.column(c).to_pylist() for c in ("row_id", "doc_id", "text"))):
-        yield row_id, LAST if doc_id is None else doc_id, hashes.of(text.encode().split())
+    for row_id, doc_id, text in zip(*map(table.column, ("row_id", "doc_id", "text"))):  # one text at a time
+        doc_id = doc_id.as_py()
+        yield row_id.as_py(), LAST if doc_id is None else doc_id, hashes.of(text.as_py().encode().split())
 
 
 def _live(anchors: blocks.Anchors, rows: list, starts: np.ndarray, found: dict) -> np.ndarray:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapdiff.llm.blocks import part_count
-from snapdiff.llm.tokens import encode
+from snapdiff.llm.tokens import encode, word_ids
 
 HEAD = struct.Struct("<QI")
 SEQUENCE = struct.Struct("<qB")
@@ -76,6 +76,7 @@ def write_sequences(docs: DataFrame, folder: str, tokenizer_file: str, end_id: i
             texts = (t.as_py() or "" for t in batch["text"])
             found = [frame(i, ids)[:-1] for i, ids in zip(batch["doc_id"].to_pylist(), encode(texts, tokenizer_file, end_id))]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["value"])
+        word_ids(tokenizer_file).forget()
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     ordered = rows.repartitionByRange(part_count(docs), "doc_id").sortWithinPartitions("doc_id", "text")

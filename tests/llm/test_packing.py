@@ -9,10 +9,11 @@ from collections import Counter
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from snapdiff.llm import packing, records
+from snapdiff.llm import packing, records, tokens
 from snapdiff.session import new_work_dir
 from tests.llm.texts import SCHEMA, corpus, rows
 
@@ -135,3 +136,19 @@ def test_empty_tables(spark):
     folder = new_work_dir(spark, f"test-{uuid.uuid4().hex}")
     records.write_sequences(df, folder, VOCABULARY)
     assert records.read_sequences(spark, folder).count() == 0
+
+
+def test_a_task_hands_on_few_documents_and_keeps_no_words(spark):
+    handed = []
+
+    class Docs:  # runs what a task would run, to see its batches
+        def select(self, *columns):
+            return self
+
+        def mapInArrow(self, cut, schema):
+            texts = pa.RecordBatch.from_pydict({"doc_id": range(1200), "text": ["a few words"] * 1200})
+            handed.extend(cut(iter([texts])))
+
+    packing.pieces(Docs(), VOCABULARY, 1024, 2, with_ids=True)
+    assert [b.num_rows for b in handed] == [500, 500, 200]
+    assert not tokens.word_ids(VOCABULARY)
