@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from snapdiff.llm.blocks import part_count
 from snapdiff.llm.tokens import encode, word_ids
+from snapdiff.session import checkpoint_root
 
 HEAD = struct.Struct("<QI")
 SEQUENCE = struct.Struct("<qB")
@@ -78,12 +79,13 @@ def write_sequences(docs: DataFrame, folder: str, tokenizer_file: str, end_id: i
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["value"])
         word_ids(tokenizer_file).forget()
 
+    checkpoint_root(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     ordered = rows.repartitionByRange(part_count(docs), "doc_id").sortWithinPartitions("doc_id", "text")
     # The text writer puts out the bytes as they are, with a line end behind each row.
     ordered.mapInArrow(framed, "value binary").select(F.col("value").cast("string")).write.text(f"{folder}/data")
     spark = docs.sparkSession
-    found = _records(spark, folder).drop("ids")
+    found = _records(spark, folder, with_ids=False).drop("ids").checkpoint()  # read twice below
     totals = found.groupBy("file").agg(F.sum("n_tokens").alias("tokens"))
     earlier = Window.orderBy(file_number(F.col("file"))).rowsBetween(Window.unboundedPreceding, -1)  # a row for each file
     starts = totals.select("file", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("first"))
@@ -96,9 +98,10 @@ def _files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return files.select(F.element_at(F.split("path", "/"), -1).alias("file"), "content")
 
 
-def _decoded(files: DataFrame) -> DataFrame:
+def _decoded(files: DataFrame, with_ids: bool = True) -> DataFrame:
     """The records of files: all of them, or those at `offsets` where there is such a column.
-    `before` counts the tokens of the records decoded before one."""
+    `before` counts the tokens of the records decoded before one.  The ids are null unless
+    asked for."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,7 +112,7 @@ def _decoded(files: DataFrame) -> DataFrame:
                 offset = next(left, None) if offsets else 0
                 while offset is not None and offset < len(content):
                     doc_id, ids, end = unframe(content, offset)
-                    out.append((file, offset, end - offset, doc_id, len(ids), before, ids.astype("<u4").tobytes()))
+                    out.append((file, offset, end - offset, doc_id, len(ids), before, ids.astype("<u4").tobytes() if with_ids else None))
                     offset, before = next(left, None) if offsets else end, before + len(ids)
                 types = (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
                 names = [c.split()[0] for c in RECORDS.split(", ")]
@@ -118,8 +121,8 @@ def _decoded(files: DataFrame) -> DataFrame:
     return files.mapInArrow(read, RECORDS)
 
 
-def _records(spark: SparkSession, folder: str) -> DataFrame:
-    return _decoded(_files(spark, f"{folder}/data"))
+def _records(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
+    return _decoded(_files(spark, f"{folder}/data"), with_ids)
 
 
 def fetch_sequences(spark: SparkSession, folder: str, wanted: DataFrame) -> DataFrame:

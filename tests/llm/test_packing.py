@@ -152,3 +152,11 @@ def test_a_task_hands_on_few_documents_and_keeps_no_words(spark):
     packing.pieces(Docs(), VOCABULARY, 1024, 2, with_ids=True)
     assert [b.num_rows for b in handed] == [500, 500, 200]
     assert not tokens.word_ids(VOCABULARY)
+
+
+def test_the_index_is_made_without_moving_ids(spark):
+    folder = new_work_dir(spark, "sequences")
+    records.write_sequences(spark.createDataFrame(rows(["a few words", None]), SCHEMA), folder, VOCABULARY)
+    slim = records._records(spark, folder, with_ids=False).orderBy("doc_id").collect()
+    assert [(r.ids, r.n_tokens) for r in slim] == [(None, len(ids_of("a few words"))), (None, 1)]
+    assert [r.start for r in spark.read.parquet(f"{folder}/index").orderBy("doc_id").collect()] == [0, slim[0].n_tokens]
