@@ -3,12 +3,14 @@
 Framing turns raw lines into records (one trailing CR removed, empty records
 dropped, blank ones kept).  Parsing slices each record by the byte ranges of its
 file's layout.  All layouts of a job are known when it is planned, so the parse
-is a single projection: a CASE over the layout index picks the expressions of
-the record's layout.  No shuffle, no Python, one pass over the lines."""
+is a single projection: a constant holds the fields of every layout, and the layout
+index picks those to slice.  Its expressions stay short however many layouts there are,
+as code too long for the JVM to compile runs several times slower.  Error, key and values
+are columns of their own, so a job computes those that it uses.  No shuffle, no Python."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from pyspark.sql import types as T
 
 from snapdiff.functions.sqltext import array_sql, ident, lit_sql
 from snapdiff.functions.text import KEY_SEPARATOR, UNICODE_WHITE_SPACE, strip_one_cr
-from snapdiff.operators.layouts import Layout
+from snapdiff.operators.layouts import Field, Layout
 
 ERROR_TYPE = T.StructType(
     [
@@ -29,6 +31,8 @@ SHORT = "short"
 INVALID_UTF8 = "invalid_utf8"
 INVALID_UTF8_MESSAGE = "fixed-width input must be UTF-8"
 WS_SQL = lit_sql(UNICODE_WHITE_SPACE)
+#: Type of a field's place in a record.
+SLOT = "struct<name: string, start: int, end: int>"
 
 
 def frame_records(lines: DataFrame, value_col: str = "value", keep: Sequence[str] = ("file_id", "line_no")) -> DataFrame:
@@ -71,46 +75,44 @@ class ParsePlan:
     def names_column(self) -> Column:
         return F.expr(self.names_sql())
 
-    def _branch_sql(self, layout: Layout, rec: str, raw: bool) -> str:
-        n = f"octet_length({rec})"
-        checks = []
-        texts = {}
-        for f in layout.fields:
-            text = f"cast(substring({rec}, {f.start}, {f.end - f.start + 1}) as string)"
-            texts[f.name] = text
-            name = lit_sql(f.name)
-            checks.append(
-                f"WHEN {n} < {f.end} THEN named_struct('error', '{SHORT}', 'field', {name}, 'field_end', {f.end}) "
-                f"WHEN NOT is_valid_utf8({text}) THEN named_struct('error', '{INVALID_UTF8}', 'field', {name}, 'field_end', {f.end})"
-            )
-        err = "CASE " + " ".join(checks) + " END"
-        # Spaces go first with the byte-level trim; the set trim then looks
-        # at one character per end instead of every padding byte.
-        trimmed = {k: f"btrim(trim({v}), {WS_SQL})" for k, v in texts.items()}
-        key = f"concat_ws({lit_sql(KEY_SEPARATOR)}, " + ", ".join(trimmed[f.name] for f in layout.key_fields) + ")"
-        none = "cast(null as string)"
-        vals = array_sql([trimmed.get(name, none) for name in self.names])
-        parts = f"'error', {err}, 'key', {key}, 'vals', {vals}"
-        if raw:
-            parts += ", 'raw', " + array_sql([texts.get(name, none) for name in self.names])
-        return f"named_struct({parts})"
+    def _slots(self, fields: Callable[[Layout], Iterable[Field | None]], layout_idx: str) -> str:
+        """SQL: name, start and end of fields of the record's layout, taken from a constant."""
+        slot = lambda f: f"named_struct('name', {lit_sql(f.name)}, 'start', {f.start}, 'end', {f.end})" if f else f"CAST(NULL AS {SLOT})"
+        return f"get(array({', '.join(array_sql([slot(f) for f in fields(l)], SLOT) for l in self.layouts)}), {layout_idx})"
 
     def parse(self, records: DataFrame, layout_idx: str = "layout_idx", record: str = "record", raw: bool = False) -> DataFrame:
         """Add error (struct error/field/field_end, null when accepted),
         composite_primary_key and vals (and raw untrimmed slices if asked)."""
-        rec = ident(record)
-        branches = " ".join(
-            f"WHEN {ident(layout_idx)} = {i} THEN {self._branch_sql(l, rec, raw)}" for i, l in enumerate(self.layouts)
-        )
-        if not branches:
+        if not self.layouts:
             # No usable layout: no record can be parsed, the columns stay null.
-            empty = "named_struct('error', CAST(NULL AS STRUCT<error: STRING, field: STRING, field_end: INT>), 'key', CAST(NULL AS STRING), 'vals', CAST(array() AS ARRAY<STRING>)"
-            empty += ", 'raw', CAST(array() AS ARRAY<STRING>))" if raw else ")"
-            branches = f"WHEN false THEN {empty}"
-        cols = [F.col("_p.error").cast(ERROR_TYPE).alias("error"), F.col("_p.key").alias("composite_primary_key"), F.col("_p.vals").alias("vals")]
+            null = lambda kind, name: F.lit(None).cast(kind).alias(name)
+            slices = [null("array<string>", name) for name in ("vals", "raw")[: 1 + raw]]
+            return records.select(*records.columns, null(ERROR_TYPE, "error"), null("string", "composite_primary_key"), *slices)
+        rec, idx = ident(record), ident(layout_idx)
+        named = {l.id: {f.name: f for f in l.fields} for l in self.layouts}
+        aligned = self._slots(lambda l: [named[l.id].get(n) for n in self.names], idx)
+        text = f"cast(substring({rec}, f.start, f.end - f.start + 1) as string)"
+        # Printable ASCII is valid UTF-8 wherever it is cut, and has only spaces to trim.
+        plain = f"NOT (cast({rec} as string) RLIKE '[^ -~]')"
+
+        def trimmed(slots: str) -> str:
+            # Elsewhere spaces go first with the byte-level trim; the set trim then looks
+            # at one character per end instead of every padding byte.
+            return f"CASE WHEN {plain} THEN transform({slots}, f -> trim({text})) ELSE transform({slots}, f -> btrim(trim({text}), {WS_SQL})) END"
+
+        ends = ", ".join(str(max(f.end for f in l.fields)) for l in self.layouts)
+        kind = f"CASE WHEN octet_length({rec}) < f.end THEN '{SHORT}' WHEN NOT is_valid_utf8({text}) THEN '{INVALID_UTF8}' END"
+        errors = f"transform({self._slots(lambda l: l.fields, idx)}, f -> named_struct('error', {kind}, 'field', f.name, 'field_end', f.end))"
+        error = f"CASE WHEN octet_length({rec}) < get(array({ends}), {idx}) OR NOT {plain} THEN get(filter({errors}, e -> e.error IS NOT NULL), 0) END"
+        key = f"concat_ws({lit_sql(KEY_SEPARATOR)}, {trimmed(self._slots(lambda l: l.key_fields, idx))})"
+        columns = [
+            F.expr(error).cast(ERROR_TYPE).alias("error"),
+            F.expr(f"CASE WHEN {idx} IS NOT NULL THEN {key} END").alias("composite_primary_key"),
+            F.expr(trimmed(aligned)).alias("vals"),
+        ]
         if raw:
-            cols.append(F.col("_p.raw").alias("raw"))
-        return records.withColumn("_p", F.expr(f"CASE {branches} END")).select(*records.columns, *cols)
+            columns.append(F.expr(f"transform({aligned}, f -> {text})").alias("raw"))
+        return records.select(*records.columns, *columns)
 
     def data_map(self, vals: Column) -> Column:
         """Field name -> value map of the fields a record's layout has (any

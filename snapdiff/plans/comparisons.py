@@ -19,7 +19,7 @@ from snapdiff.operators.records import accepted, reject_message
 from snapdiff.plans.context import Context
 from snapdiff.plans.pairing import accepted_pairs, with_file_names
 from snapdiff.plans.store import BLOCK, TABLES, Store
-from snapdiff.session import broadcast_if_small, new_work_dir
+from snapdiff.session import broadcast_if_small, new_work_dir, spread
 from snapdiff.sources.directories import Directories
 from snapdiff.sources.tables import COMPARISON_RUNS_SCHEMA, LANDED_FILES_SCHEMA, LAYOUTS_SCHEMA, SCHEDULES_SCHEMA, Landing
 
@@ -37,7 +37,7 @@ def planned_runs(ctx: Context, store: Store, pairs: DataFrame, started: dt.datet
     index that no other writer gets, greater than `above` and growing with the pairing
     step, and the name.  A file without a download date counts as fetched now."""
     schedules = ctx.t.schedules.select(F.col("id").alias("scheduled_id"), "old_layout_id", "new_layout_id")
-    named = with_file_names(ctx.t, pairs).join(schedules, "scheduled_id").checkpoint()
+    named = spread(with_file_names(ctx.t, pairs).join(schedules, "scheduled_id").checkpoint())
     offsets, total = [], 0
     for schedule, n in named.groupBy("scheduled_id").agg(F.max("step")).orderBy("scheduled_id").collect():
         offsets.append((schedule, total))
@@ -89,7 +89,8 @@ def bad_records(ctx: Context, tags: DataFrame, compared: DataFrame, planned: Dat
         F.coalesce(message, F.concat(F.lit("duplicate key "), KEY)).alias("message"),
     ))
     paths = ctx.t.files.select("file_id", "path")
-    return found.join(planned.select("pair_key", F.col("id").alias("comparison_id")), "pair_key").join(paths, "file_id")
+    found = found.join(planned.select("pair_key", F.col("id").alias("comparison_id")), "pair_key").join(paths, "file_id")
+    return found.repartition("comparison_id")  # or each task would write a file for each run
 
 
 def in_stored_order(ctx: Context, delta: DataFrame, planned: DataFrame) -> DataFrame:
@@ -133,7 +134,8 @@ def record_runs(ctx: Context, store: Store, part: str, planned: DataFrame, stric
 
     def delta():
         changed = compared.where("change_type IS NOT NULL").join(runs, "pair_key")
-        return in_stored_order(ctx, changed.select("run_index", "comparison_id", KEY, "change_type", *delta_json(changed, ctx.plan)), planned)
+        ordered = in_stored_order(ctx, changed.select("run_index", "comparison_id", KEY, "change_type", "old_vals", "new_vals"), planned)
+        return ordered.select("id", "comparison_id", KEY, "change_type", *delta_json(ordered, ctx.plan))  # text is made once, after the sort
 
     def counted():
         rows = compared.groupBy("pair_key").agg(F.sum("o_n").alias("old_row_count"), F.sum("n_n").alias("new_row_count"))

@@ -167,3 +167,18 @@ def test_landing_zone_is_recorded_as_runs(spark, sf001):
     assert found == {tuple(r[:3]): r[3] for r in delta}
     indexes = [r.run_index for r in runs]
     assert len(set(indexes)) == len(runs) and min(indexes) > spark.read.parquet(f"{sf001}/comparison_runs.parquet").agg({"run_index": "max"}).first()[0]
+
+
+def test_bad_records_of_a_run_share_a_file(spark, tmp_path):
+    layouts = spark.createDataFrame([("L", "lay", FIELDS, NOW)], T.LAYOUTS_SCHEMA)
+    schedule = (1, "s", "daily", NOW, "/old", "/new", "L", "L", "/archive", "pending", NOW, None, None)
+    files = [(i, 1, side, f"/{side}/a.dat", "a.dat", "a.dat", NOW, NOW) for i, side in ((1, "old"), (2, "new"))]
+    lines = [(i, n, bytearray(b"short"[: n % 5 + 1])) for i in (1, 2) for n in range(1, 101)]
+    tables = T.Landing(
+        spark, "", layouts=layouts, schedules=spark.createDataFrame([schedule], T.SCHEDULES_SCHEMA), landed_files=spark.createDataFrame(files, T.LANDED_FILES_SCHEMA),
+        landed_lines=spark.createDataFrame(lines, T.LANDED_LINES_SCHEMA), processed_pairs=spark.createDataFrame([], T.PROCESSED_PAIRS_SCHEMA),
+        comparison_runs=spark.createDataFrame([], T.COMPARISON_RUNS_SCHEMA),
+    )
+    assert comparisons.record_landing_zone(spark, tables, str(tmp_path)).count() == 1
+    assert Store(spark, str(tmp_path)).read("quarantine").count() == len(lines)
+    assert len(list(tmp_path.glob("quarantine/part=*/comparison_id=*/*.parquet"))) == 1

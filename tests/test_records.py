@@ -208,3 +208,21 @@ def test_a_task_parses_a_bounded_number_of_lines(spark, sf001, monkeypatch, caps
     for query in (R.duplicate_keys, R.load_row_counts, R.layout_fit, reconcile.formatting_only_changes):
         query(spark, sf001).explain()
         assert re.search(rf"\b{tasks}\), REPARTITION_BY_NUM", capsys.readouterr().out)
+
+
+def test_accepting_a_record_does_not_slice_its_values(spark, capsys):
+    plan = ParsePlan([Layout.of(name, [("id", 1, 2, True), ("tail", 3, end, False)]) for name, end in (("s", 5), ("t", 9))])
+    parsed = accepted(plan.parse(frame_records(_lines(spark, FRAMING)).withColumn("layout_idx", (F.col("line_no") % 2).cast("int"))))
+    parsed.explain(True)
+    optimized = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    filters = [line for line in optimized.splitlines() if re.match(r"\W*Filter ", line)]
+    assert filters and not any("trim(" in line for line in filters)
+
+
+def test_white_space_is_trimmed_beside_plain_text(spark):
+    plan = ParsePlan([Layout.of("t", [("id", 1, 4, True), ("tail", 5, 9, False)])])
+    records = [b" 01    ab", b"\t02 \x0bab\r ", b"03\xc2\xa0 x\xe3\x80\x80", b"04 \x1fa b\x00c", b"05 \xc3\xa9 abc"]
+    rows = plan.parse(frame_records(_lines(spark, records)).withColumn("layout_idx", F.lit(0))).orderBy("line_no").collect()
+    assert [r.composite_primary_key for r in rows] == ["01", "02", "03", "04 \x1f", rows[4].composite_primary_key]
+    assert [r.vals[1] for r in rows[:4]] == ["ab", "ab", "x", "a b\x00c"]
+    assert [r.error and r.error.error for r in rows] == [None, None, None, None, "invalid_utf8"]
