@@ -186,7 +186,7 @@ def run_name(schedule_id: Column, chunks: Column) -> Column:
 
 
 #: Old times new files of a group that one task scores and matches.
-PAIRS_IN_TASK = 1 << 22
+PAIRS_IN_TASK = 1 << 24
 #: Scored pairs of classes that one task matches.
 EDGES_IN_TASK = 1 << 21
 
@@ -196,13 +196,16 @@ def greedy_in_task(scores: np.ndarray, at_least: int) -> Iterator[tuple[int, int
     order = np.argsort(-scores, axis=None, kind="stable")
     free = [np.ones(n, bool) for n in scores.shape]
     left = min(scores.shape)
-    for old, new in zip(*np.unravel_index(order, scores.shape)):
-        if not left or scores[old, new] < at_least:
-            return
-        if free[0][old] and free[1][new]:
-            free[0][old] = free[1][new] = False
-            left -= 1
-            yield old, new
+    for start in range(0, order.size, 1 << 16):
+        places = np.unravel_index(order[start : start + (1 << 16)], scores.shape)
+        still = free[0][places[0]] & free[1][places[1]]
+        for old, new in zip(places[0][still], places[1][still]):
+            if not left or scores[old, new] < at_least:
+                return
+            if free[0][old] and free[1][new]:
+                free[0][old] = free[1][new] = False
+                left -= 1
+                yield old, new
 
 
 def scored_in_task(table: pa.Table) -> tuple[list[str], list[str], np.ndarray]:

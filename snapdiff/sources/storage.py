@@ -18,11 +18,12 @@ class Storage:
 
     def __init__(self, spark: SparkSession):
         self.jvm = spark.sparkContext._jvm
+        self.path = self.jvm.org.apache.hadoop.fs.Path  # looked up once, as each look-up asks the JVM
         self.conf = spark.sparkContext._jsc.hadoopConfiguration()
 
     def at(self, path: str):
         """The file system of a path, and the path in its full form."""
-        plain = self.jvm.org.apache.hadoop.fs.Path(path)
+        plain = self.path(path)
         system = plain.getFileSystem(self.conf)
         return system, system.makeQualified(plain)
 
@@ -56,7 +57,7 @@ class Storage:
 
     def url(self, path: str) -> str:
         """A path as Spark's file metadata spells it."""
-        return self.jvm.org.apache.hadoop.fs.Path(self.at(path)[1].toString()).toUri().toString()
+        return self.path(self.at(path)[1].toString()).toUri().toString()
 
     def rename(self, source: str, target: str) -> bool:
         """Give a file or folder another path, unless that is taken or lies elsewhere."""
